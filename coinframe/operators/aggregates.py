@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coinframe.functions.rounding import duckdb_round_sql as _duck_round
 from coinframe.functions.rounding import maybe_round
@@ -46,6 +47,11 @@ def avg_price(
     return result
 
 
+def avg_price_schema(name: str = "avg_price_usd", by: str = "crypto_type") -> T.StructType:
+    """Schema of ``avg_price`` results, for reading them back from files."""
+    return T.StructType([T.StructField(by, T.StringType()), T.StructField(name, T.DoubleType())])
+
+
 def flag_counts(df: DataFrame, flag: str = "is_anomaly") -> DataFrame:
     """One row, ``anomalies`` and ``normal``: rows whose flag is true and
     false, in one pass. A null flag counts in neither."""

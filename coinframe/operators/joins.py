@@ -48,3 +48,7 @@ ENRICH_EXCHANGE_SQL = """
 SELECT m.record_id, m.exchange, e.founded_year, e.hq, e.regulated
 FROM market_records m LEFT JOIN exchange_profiles e ON m.exchange = e.exchange
 """
+ENRICHED_RECORDS_SQL = """
+SELECT m.*, e.founded_year, e.hq, e.regulated
+FROM market_records m LEFT JOIN exchange_profiles e ON m.exchange = e.exchange
+"""
