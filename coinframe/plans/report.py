@@ -108,42 +108,50 @@ def _count(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(0))
 
 
-def stack_report(cells: DataFrame, profile: str = BASELINE, digits: int = 2) -> DataFrame:
-    """The six analyses over ``cells`` as stacked rows.
+def _grouped(cells: DataFrame) -> DataFrame:
+    """Cells merged per coin, per region and overall, in one aggregate.
 
-    ``baseline``: a coin is averaged over its non-null prices and has no row
-    when all are null; means and totals are rounded to ``digits`` places,
-    halves away from zero; the region metric is ``record_count``.
-    ``cached``: nothing is rounded, a coin whose prices are all null keeps a
-    row with a null mean, and the region metric is ``count``.
+    A single all-zero padding row (its own ``pad`` group) guarantees the
+    overall row also for empty input, where a grouped aggregate would give
+    no rows; grouping by ``pad`` keeps it out of the coin and region groups.
+    ``gid`` tells the sets apart: 2 per coin, 4 per region, 7 overall.
     """
+    spark = cells.sparkSession
+    zero = [F.lit(None).cast("string").alias(k) for k in CELL_KEYS]
+    for field in cells.schema.fields:
+        if field.name in CELL_KEYS:
+            continue
+        is_count = field.name in ("n", "anomalies", "normal") or field.name.endswith("_n")
+        zero.append((F.lit(0) if is_count else F.lit(None)).cast(field.dataType).alias(field.name))
+    pad = spark.range(1).select(*zero, F.lit(True).alias("pad"))
+    padded = cells.withColumn("pad", F.lit(False)).unionByName(pad)
+    grouped = padded.groupingSets(
+        [["crypto_type", "pad"], ["region", "pad"], []], "crypto_type", "region", "pad"
+    ).agg(F.grouping_id().alias("gid"), *_merged())
+    return grouped.where((F.col("gid") == F.lit(_OVERALL)) | ~F.col("pad"))
+
+
+_BY_COIN = 2
+_BY_REGION = 4
+_OVERALL = 7
+
+
+def _stack(grouped: DataFrame, profile: str, digits: int) -> DataFrame:
     if profile not in PROFILES:
         raise ValueError(f"unknown report profile {profile!r}")
     baseline = profile == BASELINE
     places = digits if baseline else None
-
-    overall = cells.agg(*_merged()).select(
-        F.inline(
-            F.array(
-                _row("row_count", None, "row_count", _count("n")),
-                _row("anomaly_counts", None, "anomalies", _count("anomalies")),
-                _row("anomaly_counts", None, "normal", _count("normal")),
-                _row("energy_fees", None, "avg_energy_kw", maybe_round(_mean("energy_sum", "energy_n"), places)),
-                _row("energy_fees", None, "avg_fees_usd", maybe_round(_mean("fees_sum", "fees_n"), places)),
-                _row("energy_fees", None, "total_fees_usd", maybe_round(F.col("fees_sum"), places)),
-                _row("volume_stats", None, "avg_volume", maybe_round(_mean("volume_sum", "volume_n"), places)),
-                _row("volume_stats", None, "min_volume", maybe_round(F.col("volume_min"), places)),
-                _row("volume_stats", None, "max_volume", maybe_round(F.col("volume_max"), places)),
-            )
-        )
-    )
-
-    grouped = cells.groupingSets([["crypto_type"], ["region"]], *CELL_KEYS).agg(
-        F.grouping_id().alias("gid"), *_merged()
+    overall_rows = F.array(
+        _row("row_count", None, "row_count", _count("n")),
+        _row("anomaly_counts", None, "anomalies", _count("anomalies")),
+        _row("anomaly_counts", None, "normal", _count("normal")),
+        _row("energy_fees", None, "avg_energy_kw", maybe_round(_mean("energy_sum", "energy_n"), places)),
+        _row("energy_fees", None, "avg_fees_usd", maybe_round(_mean("fees_sum", "fees_n"), places)),
+        _row("energy_fees", None, "total_fees_usd", maybe_round(F.col("fees_sum"), places)),
+        _row("volume_stats", None, "avg_volume", maybe_round(_mean("volume_sum", "volume_n"), places)),
+        _row("volume_stats", None, "min_volume", maybe_round(F.col("volume_min"), places)),
+        _row("volume_stats", None, "max_volume", maybe_round(F.col("volume_max"), places)),
     )
-    by_coin = F.col("gid") == F.lit(1)
-    if baseline:
-        grouped = grouped.where(~by_coin | (F.col("price_n") > F.lit(0)))
     coin_row = _row(
         "avg_price_by_crypto",
         F.col("crypto_type"),
@@ -151,8 +159,28 @@ def stack_report(cells: DataFrame, profile: str = BASELINE, digits: int = 2) ->
         maybe_round(_mean("price_sum", "price_n"), places),
     )
     region_row = _row("region_counts", F.col("region"), "record_count" if baseline else "count", F.col("n"))
-    per_group = grouped.select(F.inline(F.array(F.when(by_coin, coin_row).otherwise(region_row))))
-    return overall.unionByName(per_group)
+    gid = F.col("gid")
+    if baseline:
+        # The baseline drops null prices first: a coin without any has no row.
+        grouped = grouped.where((gid != F.lit(_BY_COIN)) | (F.col("price_n") > F.lit(0)))
+    rows = (
+        F.when(gid == F.lit(_OVERALL), overall_rows)
+        .when(gid == F.lit(_BY_COIN), F.array(coin_row))
+        .otherwise(F.array(region_row))
+    )
+    return grouped.select(F.inline(rows))
+
+
+def stack_report(cells: DataFrame, profile: str = BASELINE, digits: int = 2) -> DataFrame:
+    """The six analyses over ``cells`` as stacked rows.
+
+    ``baseline``: a coin is averaged over its non-null prices and has no row
+    when all are null; means and totals are rounded to ``digits`` places,
+    halves away from zero; the region metric is ``record_count``.
+    ``cached``: nothing is rounded, a coin whose prices are all null keeps a
+    row with a null mean, and the region metric is ``count``.
+    """
+    return _stack(_grouped(cells), profile, digits)
 
 
 def market_report(df: DataFrame, profile: str = BASELINE, digits: int = 2) -> DataFrame:
@@ -231,11 +259,11 @@ def compare_profiles(records: DataFrame, digits: int = 2) -> DataFrame:
     differs from the baseline value (NaN equals NaN, null equals null).
     Both reports come from one set of cells, so the records are read once.
     """
-    cells = report_cells(records.select(*ANALYSIS_COLUMNS))
-    base = stack_report(cells, BASELINE, digits).select(
+    grouped = _grouped(report_cells(records.select(*ANALYSIS_COLUMNS)))
+    base = _stack(grouped, BASELINE, digits).select(
         "analysis", "group_key", "metric", F.col("value").alias("baseline_value"), F.lit(True).alias("in_base")
     )
-    other = stack_report(cells, CACHED, digits).select(
+    other = _stack(grouped, CACHED, digits).select(
         F.col("analysis").alias("c_analysis"),
         F.col("group_key").alias("c_group_key"),
         F.when(F.col("metric") == F.lit("count"), F.lit("record_count")).otherwise(F.col("metric")).alias("c_metric"),
