@@ -30,24 +30,37 @@ TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Marks an export file may carry: a byte-order mark at the start of a line
 # and a carriage return at its end.
-_LINE_MARKS = "\\A\ufeff|\\r\\z"
+BYTE_ORDER_MARK = "\ufeff"
+CARRIAGE_RETURN = "\r"
 
 
 def strip_line_marks(line: Column) -> Column:
-    """Remove one leading U+FEFF and one trailing carriage return."""
-    return F.regexp_replace(line, F.lit(_LINE_MARKS), F.lit(""))
+    """Remove one leading U+FEFF and one trailing carriage return.
 
+    Plain string functions, no pattern matching: this runs on every line.
+    """
+    no_bom = F.when(line.startswith(BYTE_ORDER_MARK), F.substring(line, 2, 2**31 - 1)).otherwise(line)
+    return F.when(
+        no_bom.endswith(CARRIAGE_RETURN), no_bom.substr(F.lit(1), F.length(no_bom) - F.lit(1))
+    ).otherwise(no_bom)
 
-def is_well_formed(line: Column) -> Column:
-    """True when the line splits into cells with no quote left open."""
-    return line.rlike(WELL_FORMED_LINE)
 
+def has_quote(line: Column) -> Column:
+    """True when the line holds a double quote anywhere."""
+    return F.instr(line, '"') > F.lit(0)
 
-def raw_cells(line: Column) -> Column:
-    """Array of the line's cells as written, quotes included.
 
-    Only meaningful for a well-formed line.
+def is_well_formed(line: Column) -> Column:
+    """True when the line splits into cells with no quote left open.
+
+    A line without any quote is always well formed; only quoted lines pay
+    for the full pattern match.
     """
+    return ~has_quote(line) | line.rlike(WELL_FORMED_LINE)
+
+
+def raw_cells(line: Column) -> Column:
+    """Array of the cells of a well-formed line as written, quotes included."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_AFTER_COMMA), 1)
 
 
@@ -68,6 +81,26 @@ def split_cells(line: Column) -> Column:
     return F.transform(raw_cells(line), unquote)
 
 
+def line_cells(line: Column) -> Column:
+    """Cells of a line for binding, or null when a quote is left open.
+
+    A line without quotes is a plain split on commas, so its empty cells
+    stay empty strings (``bound_cell`` turns them into nulls); a quoted line
+    is cut by the cell pattern and its cells unquoted.
+    """
+    return (
+        F.when(~has_quote(line), F.split(line, ",", -1))
+        .when(line.rlike(WELL_FORMED_LINE), split_cells(line))
+    )
+
+
+def bound_cell(cells: Column, quoted: Column, position: Column) -> Column:
+    """Value at a 0-based ``position`` of ``line_cells``; null when the
+    position is missing (-1) or the cell is empty."""
+    cell = F.get(cells, position)
+    return F.when(quoted, cell).otherwise(F.nullif(cell, F.lit("")))
+
+
 def has_text(cell: Column) -> Column:
     """True for a cell that holds a value; empty cells count as absent."""
     return cell.isNotNull() & (cell != F.lit(""))

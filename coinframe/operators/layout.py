@@ -21,6 +21,17 @@ def rebalance(df: DataFrame, partitions: int = 4) -> tuple[DataFrame, int]:
     return spread, spread.rdd.getNumPartitions()
 
 
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over all cores when it has fewer partitions.
+
+    A small input stored as one file is read by one task; CPU-heavy work on
+    it (such as parsing text) would then use one core. Large inputs already
+    have many partitions and are returned as they are, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def fill_cache(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
     """Mark ``df`` for caching and fill the cache at once with one pass.
 

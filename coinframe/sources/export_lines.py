@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coinframe.functions.csv_cells import (
+    bound_cell,
+    has_quote,
     has_text,
     is_well_formed,
+    line_cells,
     parse_as,
     parse_boolean,
     parse_double,
@@ -35,6 +38,7 @@ from coinframe.functions.csv_cells import (
     strip_line_marks,
 )
 from coinframe.operators.joins import BROADCAST_ROW_LIMIT
+from coinframe.operators.layout import spread_small_input
 from coinframe.schema import EXPORT_SCHEMA
 
 LINE_KEYS = ["file_name", "line_no"]
@@ -60,11 +64,13 @@ def _headers(lines: DataFrame, max_broadcast_files: int) -> DataFrame:
     0-based cell position (-1 when the header lacks it)."""
     first = lines.where(F.col("line_no") == F.lit(1))
     text = strip_line_marks(F.col("line"))
+    # Copies of a header line are identical rows, so a hash-based distinct
+    # collapses them.
     headers = (
         first.select("file_name", text.alias("text"))
+        .distinct()
         .where(is_well_formed(F.col("text")))
         .select("file_name", split_cells(F.col("text")).alias("header"))
-        .dropDuplicates(["file_name"])
     )
     headers = headers.select(
         "file_name",
@@ -88,39 +94,39 @@ def checked_lines(
     """Every non-blank data line with its file's header attached.
 
     Columns: ``file_name, line_no, line`` (as stored), ``header`` (names),
-    ``n_cols``, ``pos__<column>`` per known column, ``well_formed`` (no quote
-    left open), ``cells`` (values; null when not well formed) and
-    ``fits`` (well formed with as many cells as the header).
-    Lines of files without a readable header are left out.
+    ``n_cols``, ``pos__<column>`` per known column, ``quoted`` and
+    ``cells`` (see ``line_cells``; null when a quote is left open) and
+    ``fits`` (as many cells as the header). Lines of files without a readable header
+    are left out. ``dedupe`` collapses copies of a line: they are identical
+    rows, so a hash-based ``distinct`` does it without sorting.
     """
     data = lines.where(F.col("line_no") > F.lit(1)).select("file_name", "line_no", "line")
-    if dedupe:
-        data = data.dropDuplicates(LINE_KEYS)
-    text = strip_line_marks(F.col("line"))
-    data = data.select("*", text.alias("__text")).where(F.col("__text") != F.lit(""))
+    # Parsing is CPU-heavy: make sure it runs on every core. The distinct
+    # shuffles the lines anyway; without it a small input is spread.
+    data = data.distinct() if dedupe else spread_small_input(data)
+    data = data.select("*", strip_line_marks(F.col("line")).alias("__text")).where(F.col("__text") != F.lit(""))
+    # A line with a quote left open gets no cells, so it can never fit.
     data = data.select(
         "file_name",
         "line_no",
         "line",
-        is_well_formed(F.col("__text")).alias("well_formed"),
-        "__text",
-    ).select(
-        "file_name",
-        "line_no",
-        "line",
-        "well_formed",
-        F.when(F.col("well_formed"), split_cells(F.col("__text"))).alias("cells"),
+        has_quote(F.col("__text")).alias("quoted"),
+        line_cells(F.col("__text")).alias("cells"),
     )
     headers = _headers(lines, max_broadcast_files)
     joined = data.join(headers, "file_name", "inner")
-    return joined.withColumn(
-        "fits", F.col("well_formed") & (F.size("cells") == F.col("n_cols"))
-    )
+    return joined.select("*", F.coalesce(F.size("cells") == F.col("n_cols"), F.lit(False)).alias("fits"))
+
+
+def cell_of(position: Column) -> Column:
+    """Value of the cell at a 0-based position of a checked line; null when
+    the position is missing (-1) or the cell is empty."""
+    return bound_cell(F.col("cells"), F.col("quoted"), position)
 
 
 def _bound(name: str) -> Column:
     """Cell of known column ``name`` on a checked line (null if absent)."""
-    return F.get(F.col("cells"), F.col(f"pos__{name}"))
+    return cell_of(F.col(f"pos__{name}"))
 
 
 def _typed_columns(keep: Column | None = None) -> list[Column]:
@@ -147,62 +153,52 @@ def scan_export_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW
     return checked.where(F.col("fits")).select("file_name", "line_no", *_typed_columns())
 
 
-def _cell_fails(cell: Column, type_name: Column) -> Column:
-    """True when a non-empty cell does not parse as the named type."""
-    parses = (
-        F.when(type_name == F.lit("bigint"), parse_long(cell).isNotNull())
-        .when(type_name == F.lit("int"), parse_int(cell).isNotNull())
-        .when(type_name == F.lit("double"), parse_double(cell).isNotNull())
-        .when(type_name == F.lit("timestamp"), parse_timestamp(cell).isNotNull())
-        .when(type_name == F.lit("boolean"), parse_boolean(cell).isNotNull())
-        .otherwise(F.lit(True))
-    )
-    return has_text(cell) & ~parses
-
-
-def _header_types(header: Column) -> Column:
-    """Cell type name per header position; unknown columns are text."""
-
-    def type_of(name: Column) -> Column:
-        chain = None
-        for column, type_name in EXPORT_CELL_TYPES.items():
-            chain = (F.when if chain is None else chain.when)(name == F.lit(column), F.lit(type_name))
-        return chain.otherwise(F.lit("string"))
-
-    return F.transform(header, type_of)
-
-
 def classify_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Every checked data line once, with ``status`` 'valid' or 'quarantined'.
 
     A line fails with reason ``field_count`` when a quote is left open or its
     cell count differs from its header's, else with ``bad_value`` when a
     non-empty cell does not parse as its column's type; ``bad_column`` names
-    the first such column in header order. Valid lines carry the typed export
+    the first such column in header order (columns the export format does
+    not know are text and never fail). Valid lines carry the typed export
     columns, quarantined ones the reason and the line text as stored.
     """
     checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files)
-    fails = F.zip_with(F.col("cells"), _header_types(F.col("header")), _cell_fails)
-    first_bad = F.array_position(fails, F.lit(True))
-    with_reason = checked.select(
+    typed = checked.select(
+        "file_name",
+        "line_no",
+        "line",
+        "header",
+        "fits",
+        *_typed_columns(keep=F.col("fits")),
+        *[
+            F.when(has_text(_bound(name)), F.col(f"pos__{name}")).alias(f"given__{name}")
+            for name, kind in EXPORT_CELL_TYPES.items()
+            if kind != "string"
+        ],
+    )
+    # A cell that holds text but came out null failed its type.
+    failed = [
+        F.when(F.col(name).isNull(), F.col(f"given__{name}"))
+        for name, kind in EXPORT_CELL_TYPES.items()
+        if kind != "string"
+    ]
+    first_bad = F.least(*failed)
+    reason = F.when(~F.col("fits"), F.lit(FIELD_COUNT)).when(first_bad.isNotNull(), F.lit(BAD_VALUE))
+    with_reason = typed.select(
         "*",
-        F.when(~F.col("fits"), F.lit(FIELD_COUNT))
-        .when(first_bad > F.lit(0), F.lit(BAD_VALUE))
-        .alias("reason"),
-        F.when(F.col("fits") & (first_bad > F.lit(0)), F.element_at(F.col("header"), first_bad.cast("int"))).alias(
-            "bad_column"
-        ),
+        reason.alias("reason"),
+        F.when(F.col("fits"), F.get(F.col("header"), first_bad)).alias("bad_column"),
     )
+    keep = F.col("reason").isNull()
     return with_reason.select(
-        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined")).alias("status"),
+        F.when(keep, F.lit("valid")).otherwise(F.lit("quarantined")).alias("status"),
         "file_name",
         "line_no",
         "reason",
         "bad_column",
         "line",
-        *_typed_columns(keep=F.col("reason").isNull()),
-    ).select(
-        "status", "file_name", "line_no", "reason", "bad_column", "line", *EXPORT_SCHEMA.fieldNames()
+        *[F.when(keep, F.col(name)).alias(name) for name in EXPORT_SCHEMA.fieldNames()],
     )
 
 
@@ -263,20 +259,31 @@ def infer_export_schema(lines: DataFrame, max_broadcast_files: int = BROADCAST_R
     aggregate combines map-side into one small row per column.
     """
     checked = checked_lines(lines, dedupe=False, max_broadcast_files=max_broadcast_files)
-    pairs = checked.where(F.col("fits")).select(F.inline(F.arrays_zip(F.col("header"), F.col("cells"))))
-    cell = F.col("cells")
-    present = has_text(cell)
-
-    def all_parse(parsed: Column) -> Column:
-        return F.bool_and(F.when(present, parsed.isNotNull()))
-
-    stats = pairs.groupBy(F.col("header").alias("column_name")).agg(
-        F.count_if(present).alias("n"),
-        all_parse(parse_int(cell)).alias("is_int"),
-        all_parse(parse_long(cell)).alias("is_bigint"),
-        all_parse(parse_double(cell, special_words=True)).alias("is_double"),
-        all_parse(parse_timestamp(cell)).alias("is_timestamp"),
-        all_parse(parse_boolean(cell)).alias("is_boolean"),
+    pairs = checked.where(F.col("fits")).select("quoted", F.inline(F.arrays_zip(F.col("header"), F.col("cells"))))
+    values = pairs.select(
+        F.col("header").alias("column_name"),
+        F.when(F.col("quoted"), F.col("cells")).otherwise(F.nullif(F.col("cells"), F.lit(""))).alias("value"),
+    )
+    value = F.col("value")
+    # One flag per type, computed once per cell; null for empty cells so
+    # that bool_and passes over them.
+    flags = values.select(
+        "column_name",
+        has_text(value).alias("present"),
+        *[
+            F.when(has_text(value), parsed.isNotNull()).alias(name)
+            for name, parsed in (
+                ("is_int", parse_int(value)),
+                ("is_bigint", parse_long(value)),
+                ("is_double", parse_double(value, special_words=True)),
+                ("is_timestamp", parse_timestamp(value)),
+                ("is_boolean", parse_boolean(value)),
+            )
+        ],
+    )
+    stats = flags.groupBy("column_name").agg(
+        F.count_if("present").alias("n"),
+        *[F.bool_and(name).alias(name) for name in ("is_int", "is_bigint", "is_double", "is_timestamp", "is_boolean")],
     )
     data_type = (
         F.when(F.coalesce(F.col("n"), F.lit(0)) == F.lit(0), F.lit("string"))
@@ -326,7 +333,7 @@ def scan_export_lines_inferred(lines: DataFrame, max_broadcast_files: int = BROA
     checked = checked.where(F.col("fits"))
     columns = []
     for row in inferred:
-        cell = F.get(F.col("cells"), (F.array_position("header", F.lit(row.column_name)) - F.lit(1)).cast("int"))
+        cell = cell_of((F.array_position("header", F.lit(row.column_name)) - F.lit(1)).cast("int"))
         if row.data_type == "double":
             typed = parse_double(cell, special_words=True)
         else:
