@@ -1,18 +1,20 @@
-"""Column expressions that split and type the cells of comma-separated lines.
+"""Spark SQL expressions that split and type the cells of comma-separated lines.
 
 Cells follow RFC 4180: a cell is either quoted, where commas are literal and a
 doubled quote stands for one quote, or unquoted without commas or quotes. A
 line is well formed when it is a comma-separated sequence of such cells.
-All matching runs in the JVM through Spark's regular-expression functions.
-The quoted-cell pattern is written as an unrolled loop so that cells of
-thousands of characters never make the regex engine recurse deeply.
+
+Each function takes SQL expression text (a column name or a larger
+expression) and returns SQL expression text, to be used with ``selectExpr``,
+``F.expr`` or ``where``. Building expressions as text costs one call into the
+JVM per column instead of one per operator, which keeps plan construction
+fast; all evaluation runs in the JVM. The quoted-cell pattern is written as
+an unrolled loop with possessive quantifiers, so cells of thousands of
+characters never make the regex engine recurse deeply or backtrack.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _PLAIN = r'[^,"]*+'
 _CELL = rf"(?:{_QUOTED}|{_PLAIN})"
@@ -33,55 +35,65 @@ TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 BYTE_ORDER_MARK = "\ufeff"
 CARRIAGE_RETURN = "\r"
 
+CELL_TYPES = ("int", "bigint", "double", "timestamp", "boolean", "string")
 
-def strip_line_marks(line: Column) -> Column:
+
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    escaped = (
+        text.replace("\\", "\\\\")
+        .replace("'", "\\'")
+        .replace("\r", "\\r")
+        .replace("\n", "\\n")
+        .replace("\ufeff", "\\uFEFF")
+    )
+    return f"'{escaped}'"
+
+
+def strip_line_marks(line: str) -> str:
     """Remove one leading U+FEFF and one trailing carriage return.
 
     Plain string functions, no pattern matching: this runs on every line.
     """
-    no_bom = F.when(line.startswith(BYTE_ORDER_MARK), F.substring(line, 2, 2**31 - 1)).otherwise(line)
-    return F.when(
-        no_bom.endswith(CARRIAGE_RETURN), no_bom.substr(F.lit(1), F.length(no_bom) - F.lit(1))
-    ).otherwise(no_bom)
+    no_bom = f"(CASE WHEN startswith({line}, {sql_string(BYTE_ORDER_MARK)}) THEN substring({line}, 2) ELSE {line} END)"
+    return (
+        f"(CASE WHEN endswith({no_bom}, {sql_string(CARRIAGE_RETURN)}) "
+        f"THEN substring({no_bom}, 1, length({no_bom}) - 1) ELSE {no_bom} END)"
+    )
 
 
-def has_quote(line: Column) -> Column:
+def has_quote(line: str) -> str:
     """True when the line holds a double quote anywhere."""
-    return F.instr(line, '"') > F.lit(0)
+    return f"(instr({line}, '\"') > 0)"
 
 
-def is_well_formed(line: Column) -> Column:
+def is_well_formed(line: str) -> str:
     """True when the line splits into cells with no quote left open.
 
     A line without any quote is always well formed; only quoted lines pay
     for the full pattern match.
     """
-    return ~has_quote(line) | line.rlike(WELL_FORMED_LINE)
-
-
-def raw_cells(line: Column) -> Column:
-    """Array of the cells of a well-formed line as written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_AFTER_COMMA), 1)
+    return f"(NOT {has_quote(line)} OR {line} RLIKE {sql_string(WELL_FORMED_LINE)})"
 
 
-def unquote(cell: Column) -> Column:
-    """Value of one cell: an empty unquoted cell is null; a quoted cell loses
-    its outer quotes and has doubled quotes collapsed; ``""`` is an empty string.
-    """
-    inner = cell.substr(F.lit(2), F.length(cell) - F.lit(2))
+def unquote(cell: str) -> str:
+    """Value of one raw cell: an empty unquoted cell is null; a quoted cell
+    loses its outer quotes and has doubled quotes collapsed, so ``""`` is an
+    empty string."""
     return (
-        F.when(cell == F.lit(""), F.lit(None).cast("string"))
-        .when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(cell)
+        f"(CASE WHEN {cell} = '' THEN CAST(NULL AS STRING) "
+        f"WHEN startswith({cell}, '\"') THEN replace(substring({cell}, 2, length({cell}) - 2), '\"\"', '\"') "
+        f"ELSE {cell} END)"
     )
 
 
-def split_cells(line: Column) -> Column:
+def split_cells(line: str) -> str:
     """Array of cell values of a well-formed line (see ``unquote``)."""
-    return F.transform(raw_cells(line), unquote)
+    raw = f"regexp_extract_all(concat(',', {line}), {sql_string(CELL_AFTER_COMMA)}, 1)"
+    return f"transform({raw}, c -> {unquote('c')})"
 
 
-def line_cells(line: Column) -> Column:
+def line_cells(line: str) -> str:
     """Cells of a line for binding, or null when a quote is left open.
 
     A line without quotes is a plain split on commas, so its empty cells
@@ -89,66 +101,67 @@ def line_cells(line: Column) -> Column:
     is cut by the cell pattern and its cells unquoted.
     """
     return (
-        F.when(~has_quote(line), F.split(line, ",", -1))
-        .when(line.rlike(WELL_FORMED_LINE), split_cells(line))
+        f"(CASE WHEN NOT {has_quote(line)} THEN split({line}, ',', -1) "
+        f"WHEN {line} RLIKE {sql_string(WELL_FORMED_LINE)} THEN {split_cells(line)} END)"
     )
 
 
-def bound_cell(cells: Column, quoted: Column, position: Column) -> Column:
+def bound_cell(cells: str, quoted: str, position: str) -> str:
     """Value at a 0-based ``position`` of ``line_cells``; null when the
     position is missing (-1) or the cell is empty."""
-    cell = F.get(cells, position)
-    return F.when(quoted, cell).otherwise(F.nullif(cell, F.lit("")))
+    return f"(CASE WHEN {quoted} THEN get({cells}, {position}) ELSE nullif(get({cells}, {position}), '') END)"
 
 
-def has_text(cell: Column) -> Column:
+def has_text(cell: str) -> str:
     """True for a cell that holds a value; empty cells count as absent."""
-    return cell.isNotNull() & (cell != F.lit(""))
+    return f"({cell} IS NOT NULL AND {cell} != '')"
 
 
-def parse_long(cell: Column) -> Column:
+def parse_long(cell: str) -> str:
     """bigint from an optionally signed integer; null when it is not one."""
-    return F.when(cell.rlike(INTEGER_TEXT), cell.try_cast("bigint"))
+    return f"(CASE WHEN {cell} RLIKE {sql_string(INTEGER_TEXT)} THEN try_cast({cell} AS BIGINT) END)"
 
 
-def parse_int(cell: Column) -> Column:
+def parse_int(cell: str) -> str:
     """int from an optionally signed integer within 32 bits; else null."""
-    return F.when(cell.rlike(INTEGER_TEXT), cell.try_cast("int"))
+    return f"(CASE WHEN {cell} RLIKE {sql_string(INTEGER_TEXT)} THEN try_cast({cell} AS INT) END)"
 
 
-def parse_double(cell: Column, special_words: bool = False) -> Column:
+def parse_double(cell: str, special_words: bool = False) -> str:
     """double from a decimal number with optional sign, fraction and exponent.
 
     With ``special_words`` the words NaN, Infinity and -Infinity are accepted
     as well. Anything else is null.
     """
-    accepted = cell.rlike(DECIMAL_TEXT)
+    accepted = f"{cell} RLIKE {sql_string(DECIMAL_TEXT)}"
     if special_words:
-        accepted = accepted | cell.isin(*SPECIAL_DOUBLE_WORDS)
-    return F.when(accepted, cell.try_cast("double"))
+        words = ", ".join(sql_string(w) for w in SPECIAL_DOUBLE_WORDS)
+        accepted = f"({accepted} OR {cell} IN ({words}))"
+    return f"(CASE WHEN {accepted} THEN try_cast({cell} AS DOUBLE) END)"
 
 
-def parse_timestamp(cell: Column) -> Column:
+def parse_timestamp(cell: str) -> str:
     """timestamp_ntz from 'YYYY-MM-DD HH:MM:SS' (space or T); null when the
     text has another shape or names no real calendar time."""
-    return F.when(cell.rlike(TIMESTAMP_TEXT), cell.try_cast("timestamp_ntz"))
+    return f"(CASE WHEN {cell} RLIKE {sql_string(TIMESTAMP_TEXT)} THEN try_cast({cell} AS TIMESTAMP_NTZ) END)"
 
 
-def parse_boolean(cell: Column) -> Column:
+def parse_boolean(cell: str) -> str:
     """true or false in any letter case; anything else is null."""
-    lowered = F.lower(cell)
-    return F.when(lowered == F.lit("true"), F.lit(True)).when(lowered == F.lit("false"), F.lit(False))
+    return f"(CASE lower({cell}) WHEN 'true' THEN true WHEN 'false' THEN false END)"
+
 
+def parse_as(cell: str, type_name: str, special_words: bool = False) -> str:
+    """Typed value of a cell for one of the names in ``CELL_TYPES``.
 
-def parse_as(cell: Column, type_name: str) -> Column:
-    """Typed value of a cell for one of the names int, bigint, double,
-    timestamp, boolean or string."""
+    ``special_words`` lets doubles take NaN, Infinity and -Infinity.
+    """
     if type_name == "int":
         return parse_int(cell)
     if type_name == "bigint":
         return parse_long(cell)
     if type_name == "double":
-        return parse_double(cell)
+        return parse_double(cell, special_words)
     if type_name == "timestamp":
         return parse_timestamp(cell)
     if type_name == "boolean":

@@ -9,34 +9,22 @@ Plan shape. Headers are one row per file, about 1/2000 of the lines. They are
 broadcast when a cheap count of files shows they are few; otherwise the
 lines and headers meet in a sort-merge join on ``file_name``, where adaptive
 execution splits a file that holds a large share of all lines. Copies of a
-line (equal ``file_name`` and ``line_no``) collapse in a hash aggregate keyed
-on both columns, which spreads evenly however large one file is. All
-splitting and typing are JVM expressions; no Python runs per line.
+line (equal ``file_name`` and ``line_no``, hence equal rows) collapse in a
+hash aggregate keyed on the whole row, which spreads evenly however large one
+file is; the parsing runs after that shuffle, on every core. All splitting
+and typing are Spark SQL expressions (see ``coinframe.functions.csv_cells``);
+no Python runs per line.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coinframe.functions.csv_cells import (
-    bound_cell,
-    has_quote,
-    has_text,
-    is_well_formed,
-    line_cells,
-    parse_as,
-    parse_boolean,
-    parse_double,
-    parse_int,
-    parse_long,
-    parse_timestamp,
-    split_cells,
-    strip_line_marks,
-)
+from coinframe.functions import csv_cells as C
 from coinframe.operators.joins import BROADCAST_ROW_LIMIT
 from coinframe.operators.layout import spread_small_input
 from coinframe.schema import EXPORT_SCHEMA
@@ -55,34 +43,51 @@ _CELL_TYPE_NAMES = {
 # Cell type of each known export column, by name.
 EXPORT_CELL_TYPES = {f.name: _CELL_TYPE_NAMES[f.dataType] for f in EXPORT_SCHEMA.fields}
 
+_SPARK_TYPES = {
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "timestamp": T.TimestampNTZType(),
+    "boolean": T.BooleanType(),
+    "string": T.StringType(),
+}
+
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
+QUARANTINE_COLUMNS = ["file_name", "line_no", "reason", "bad_column", "line"]
 
 
-def _headers(lines: DataFrame, max_broadcast_files: int) -> DataFrame:
-    """One row per file: its header's column names, and per known column its
-    0-based cell position (-1 when the header lacks it)."""
-    first = lines.where(F.col("line_no") == F.lit(1))
-    text = strip_line_marks(F.col("line"))
-    # Copies of a header line are identical rows, so a hash-based distinct
-    # collapses them.
-    headers = (
-        first.select("file_name", text.alias("text"))
+def _position_column(name: str) -> str:
+    return f"`pos__{name}`"
+
+
+def _header_names(lines: DataFrame) -> DataFrame:
+    """``(file_name, header)``: the column names of every file's readable
+    header line. Copies of a header line are identical rows and collapse."""
+    text = C.strip_line_marks("line")
+    return (
+        lines.where(F.col("line_no") == F.lit(1))
+        .selectExpr("file_name", f"{text} AS text")
         .distinct()
-        .where(is_well_formed(F.col("text")))
-        .select("file_name", split_cells(F.col("text")).alias("header"))
+        .where(C.is_well_formed("text"))
+        .selectExpr("file_name", f"{C.split_cells('text')} AS header")
     )
-    headers = headers.select(
+
+
+def _headers(lines: DataFrame, max_broadcast_files: int) -> DataFrame:
+    """One row per file: its header's column names, their count, and per
+    known column its 0-based cell position (-1 when the header lacks it)."""
+    headers = _header_names(lines).selectExpr(
         "file_name",
         "header",
-        F.size("header").alias("n_cols"),
+        "size(header) AS n_cols",
         *[
-            (F.array_position("header", F.lit(name)) - F.lit(1)).cast("int").alias(f"pos__{name}")
+            f"CAST(array_position(header, {C.sql_string(name)}) - 1 AS INT) AS {_position_column(name)}"
             for name in EXPORT_CELL_TYPES
         ],
     )
     # Count files from two narrow columns before deciding to broadcast.
-    files = first.select("file_name").limit(max_broadcast_files + 1).count()
+    files = lines.where(F.col("line_no") == F.lit(1)).select("file_name").limit(max_broadcast_files + 1).count()
     return F.broadcast(headers) if files <= max_broadcast_files else headers
 
 
@@ -95,49 +100,45 @@ def checked_lines(
 
     Columns: ``file_name, line_no, line`` (as stored), ``header`` (names),
     ``n_cols``, ``pos__<column>`` per known column, ``quoted`` and
-    ``cells`` (see ``line_cells``; null when a quote is left open) and
-    ``fits`` (as many cells as the header). Lines of files without a readable header
-    are left out. ``dedupe`` collapses copies of a line: they are identical
-    rows, so a hash-based ``distinct`` does it without sorting.
+    ``cells`` (see ``csv_cells.line_cells``; null when a quote is left open)
+    and ``fits`` (as many cells as the header). Lines of files without a
+    readable header are left out. ``dedupe`` collapses copies of a line.
     """
     data = lines.where(F.col("line_no") > F.lit(1)).select("file_name", "line_no", "line")
     # Parsing is CPU-heavy: make sure it runs on every core. The distinct
     # shuffles the lines anyway; without it a small input is spread.
     data = data.distinct() if dedupe else spread_small_input(data)
-    data = data.select("*", strip_line_marks(F.col("line")).alias("__text")).where(F.col("__text") != F.lit(""))
-    # A line with a quote left open gets no cells, so it can never fit.
-    data = data.select(
-        "file_name",
-        "line_no",
-        "line",
-        has_quote(F.col("__text")).alias("quoted"),
-        line_cells(F.col("__text")).alias("cells"),
+    text = C.strip_line_marks("line")
+    data = (
+        data.selectExpr("*", f"{text} AS text")
+        .where(F.col("text") != F.lit(""))
+        .selectExpr(
+            "file_name",
+            "line_no",
+            "line",
+            f"{C.has_quote('text')} AS quoted",
+            # A line with a quote left open gets no cells, so it never fits.
+            f"{C.line_cells('text')} AS cells",
+        )
     )
-    headers = _headers(lines, max_broadcast_files)
-    joined = data.join(headers, "file_name", "inner")
-    return joined.select("*", F.coalesce(F.size("cells") == F.col("n_cols"), F.lit(False)).alias("fits"))
-
-
-def cell_of(position: Column) -> Column:
-    """Value of the cell at a 0-based position of a checked line; null when
-    the position is missing (-1) or the cell is empty."""
-    return bound_cell(F.col("cells"), F.col("quoted"), position)
+    joined = data.join(_headers(lines, max_broadcast_files), "file_name", "inner")
+    return joined.selectExpr("*", "coalesce(size(cells) = n_cols, false) AS fits")
 
 
-def _bound(name: str) -> Column:
-    """Cell of known column ``name`` on a checked line (null if absent)."""
-    return cell_of(F.col(f"pos__{name}"))
+def bound_value(name: str) -> str:
+    """SQL text of the cell of known column ``name`` on a checked line."""
+    return C.bound_cell("cells", "quoted", _position_column(name))
 
 
-def _typed_columns(keep: Column | None = None) -> list[Column]:
-    """The fourteen export columns parsed from a checked line's cells; null
-    on lines where ``keep`` is false."""
+def _typed_columns(keep: str | None = None) -> list[str]:
+    """SQL of the fourteen export columns parsed from a checked line's cells;
+    null on lines where ``keep`` is false."""
     columns = []
     for f in EXPORT_SCHEMA.fields:
-        typed = parse_as(_bound(f.name), EXPORT_CELL_TYPES[f.name]).cast(f.dataType)
+        typed = f"CAST({C.parse_as(bound_value(f.name), EXPORT_CELL_TYPES[f.name])} AS {f.dataType.simpleString()})"
         if keep is not None:
-            typed = F.when(keep, typed)
-        columns.append(typed.alias(f.name))
+            typed = f"CASE WHEN {keep} THEN {typed} END"
+        columns.append(f"{typed} AS `{f.name}`")
     return columns
 
 
@@ -150,7 +151,7 @@ def scan_export_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW
     cells that fail their column's type are null; text is kept exactly.
     """
     checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files)
-    return checked.where(F.col("fits")).select("file_name", "line_no", *_typed_columns())
+    return checked.where(F.col("fits")).selectExpr("file_name", "line_no", *_typed_columns())
 
 
 def classify_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -164,41 +165,31 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LI
     columns, quarantined ones the reason and the line text as stored.
     """
     checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files)
-    typed = checked.select(
+    typed_names = [name for name, kind in EXPORT_CELL_TYPES.items() if kind != "string"]
+    typed = checked.selectExpr(
         "file_name",
         "line_no",
         "line",
         "header",
         "fits",
-        *_typed_columns(keep=F.col("fits")),
+        *_typed_columns(keep="fits"),
         *[
-            F.when(has_text(_bound(name)), F.col(f"pos__{name}")).alias(f"given__{name}")
-            for name, kind in EXPORT_CELL_TYPES.items()
-            if kind != "string"
+            f"CASE WHEN {C.has_text(bound_value(name))} THEN {_position_column(name)} END AS `given__{name}`"
+            for name in typed_names
         ],
     )
-    # A cell that holds text but came out null failed its type.
-    failed = [
-        F.when(F.col(name).isNull(), F.col(f"given__{name}"))
-        for name, kind in EXPORT_CELL_TYPES.items()
-        if kind != "string"
-    ]
-    first_bad = F.least(*failed)
-    reason = F.when(~F.col("fits"), F.lit(FIELD_COUNT)).when(first_bad.isNotNull(), F.lit(BAD_VALUE))
-    with_reason = typed.select(
+    # A cell that holds text but came out null failed its type; the failing
+    # cell that comes first in the header names the line's bad column.
+    first_bad = "least(" + ", ".join(f"CASE WHEN `{n}` IS NULL THEN `given__{n}` END" for n in typed_names) + ")"
+    with_reason = typed.selectExpr(
         "*",
-        reason.alias("reason"),
-        F.when(F.col("fits"), F.get(F.col("header"), first_bad)).alias("bad_column"),
+        f"CASE WHEN NOT fits THEN '{FIELD_COUNT}' WHEN {first_bad} IS NOT NULL THEN '{BAD_VALUE}' END AS reason",
+        f"CASE WHEN fits THEN get(header, {first_bad}) END AS bad_column",
     )
-    keep = F.col("reason").isNull()
-    return with_reason.select(
-        F.when(keep, F.lit("valid")).otherwise(F.lit("quarantined")).alias("status"),
-        "file_name",
-        "line_no",
-        "reason",
-        "bad_column",
-        "line",
-        *[F.when(keep, F.col(name)).alias(name) for name in EXPORT_SCHEMA.fieldNames()],
+    return with_reason.selectExpr(
+        "CASE WHEN reason IS NULL THEN 'valid' ELSE 'quarantined' END AS status",
+        *QUARANTINE_COLUMNS,
+        *[f"CASE WHEN reason IS NULL THEN `{name}` END AS `{name}`" for name in EXPORT_SCHEMA.fieldNames()],
     )
 
 
@@ -211,9 +202,6 @@ class ValidatedExport:
     path: str
 
 
-QUARANTINE_COLUMNS = ["file_name", "line_no", "reason", "bad_column", "line"]
-
-
 def validate_export_lines(
     lines: DataFrame, output_dir: str, max_broadcast_files: int = BROADCAST_ROW_LIMIT
 ) -> ValidatedExport:
@@ -247,6 +235,9 @@ def validate_export_lines(
     return ValidatedExport(valid=valid, quarantined=quarantined, path=path)
 
 
+_TYPE_FLAGS = ("is_int", "is_bigint", "is_double", "is_timestamp", "is_boolean")
+
+
 def infer_export_schema(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Each header column's 1-based ``position`` (in the first file, by name
     order, whose header names it), ``column_name`` and the ``data_type`` its
@@ -254,89 +245,74 @@ def infer_export_schema(lines: DataFrame, max_broadcast_files: int = BROADCAST_R
 
     ``data_type`` is the first of int, bigint, double, timestamp, boolean that
     every non-empty cell of the column parses as, in all files; else string.
-    Only lines with as many cells as their header count. Every test is an
-    idempotent ``bool_and``, so copies of a line need no deduplication and the
-    aggregate combines map-side into one small row per column.
+    Doubles take NaN, Infinity and -Infinity too. Only lines with as many
+    cells as their header count. Every test is an idempotent ``bool_and``, so
+    copies of a line need no deduplication, and the aggregate combines
+    map-side into one small row per column and task.
     """
     checked = checked_lines(lines, dedupe=False, max_broadcast_files=max_broadcast_files)
-    pairs = checked.where(F.col("fits")).select("quoted", F.inline(F.arrays_zip(F.col("header"), F.col("cells"))))
-    values = pairs.select(
-        F.col("header").alias("column_name"),
-        F.when(F.col("quoted"), F.col("cells")).otherwise(F.nullif(F.col("cells"), F.lit(""))).alias("value"),
+    pairs = checked.where(F.col("fits")).selectExpr("quoted", "inline(arrays_zip(header, cells))")
+    values = pairs.selectExpr(
+        "header AS column_name",
+        "CASE WHEN quoted THEN cells ELSE nullif(cells, '') END AS value",
     )
-    value = F.col("value")
     # One flag per type, computed once per cell; null for empty cells so
     # that bool_and passes over them.
-    flags = values.select(
+    present = C.has_text("value")
+    flags = values.selectExpr(
         "column_name",
-        has_text(value).alias("present"),
+        f"{present} AS present",
         *[
-            F.when(has_text(value), parsed.isNotNull()).alias(name)
-            for name, parsed in (
-                ("is_int", parse_int(value)),
-                ("is_bigint", parse_long(value)),
-                ("is_double", parse_double(value, special_words=True)),
-                ("is_timestamp", parse_timestamp(value)),
-                ("is_boolean", parse_boolean(value)),
+            f"CASE WHEN {present} THEN {parsed} IS NOT NULL END AS {name}"
+            for name, parsed in zip(
+                _TYPE_FLAGS,
+                (
+                    C.parse_int("value"),
+                    C.parse_long("value"),
+                    C.parse_double("value", special_words=True),
+                    C.parse_timestamp("value"),
+                    C.parse_boolean("value"),
+                ),
             )
         ],
     )
     stats = flags.groupBy("column_name").agg(
-        F.count_if("present").alias("n"),
-        *[F.bool_and(name).alias(name) for name in ("is_int", "is_bigint", "is_double", "is_timestamp", "is_boolean")],
-    )
-    data_type = (
-        F.when(F.coalesce(F.col("n"), F.lit(0)) == F.lit(0), F.lit("string"))
-        .when(F.col("is_int"), F.lit("int"))
-        .when(F.col("is_bigint"), F.lit("bigint"))
-        .when(F.col("is_double"), F.lit("double"))
-        .when(F.col("is_timestamp"), F.lit("timestamp"))
-        .when(F.col("is_boolean"), F.lit("boolean"))
-        .otherwise(F.lit("string"))
+        F.count_if("present").alias("n"), *[F.bool_and(name).alias(name) for name in _TYPE_FLAGS]
     )
-    text = strip_line_marks(F.col("line"))
-    names = (
-        lines.where(F.col("line_no") == F.lit(1))
-        .select("file_name", text.alias("text"))
-        .where(is_well_formed(F.col("text")))
-        .select("file_name", F.posexplode(split_cells(F.col("text"))).alias("pos", "column_name"))
+    positions = (
+        _header_names(lines)
+        .selectExpr("file_name", "posexplode(header) AS (pos, column_name)")
         .groupBy("column_name")
         .agg(F.min_by(F.col("pos") + F.lit(1), F.col("file_name")).cast("int").alias("position"))
     )
+    data_type = (
+        "CASE WHEN coalesce(n, 0) = 0 THEN 'string' WHEN is_int THEN 'int' WHEN is_bigint THEN 'bigint' "
+        "WHEN is_double THEN 'double' WHEN is_timestamp THEN 'timestamp' WHEN is_boolean THEN 'boolean' "
+        "ELSE 'string' END"
+    )
     return (
-        names.join(stats, "column_name", "left")
-        .select("position", "column_name", data_type.alias("data_type"))
+        positions.join(stats, "column_name", "left")
+        .selectExpr("position", "column_name", f"{data_type} AS data_type")
         .orderBy("position", "column_name")
     )
 
 
-_SPARK_TYPES = {
-    "int": T.IntegerType(),
-    "bigint": T.LongType(),
-    "double": T.DoubleType(),
-    "timestamp": T.TimestampNTZType(),
-    "boolean": T.BooleanType(),
-    "string": T.StringType(),
-}
-
-
 def scan_export_lines_inferred(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Export rows with column types inferred from the data.
 
     Runs ``infer_export_schema`` first (one pass, like a CSV reader's type
-    inference) and then reads every well-formed line of the right length,
-    binding cells by header name. Columns follow the first file's header
-    order after ``file_name, line_no``; doubles accept NaN and infinities.
+    inference; its result has one small row per column name) and then reads
+    every well-formed line of the right length, binding cells by header
+    name. Columns follow the first file's header order after
+    ``file_name, line_no``; doubles accept NaN and infinities.
     """
     inferred = infer_export_schema(lines, max_broadcast_files).collect()
     checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files)
-    checked = checked.where(F.col("fits"))
     columns = []
     for row in inferred:
-        cell = cell_of((F.array_position("header", F.lit(row.column_name)) - F.lit(1)).cast("int"))
-        if row.data_type == "double":
-            typed = parse_double(cell, special_words=True)
-        else:
-            typed = parse_as(cell, row.data_type)
-        columns.append(typed.cast(_SPARK_TYPES[row.data_type]).alias(row.column_name))
-    return checked.select("file_name", "line_no", *columns)
+        position = f"CAST(array_position(header, {C.sql_string(row.column_name)}) - 1 AS INT)"
+        cell = C.bound_cell("cells", "quoted", position)
+        typed = C.parse_as(cell, row.data_type, special_words=True)
+        name = row.column_name.replace("`", "``")
+        columns.append(f"CAST({typed} AS {_SPARK_TYPES[row.data_type].simpleString()}) AS `{name}`")
+    return checked.where(F.col("fits")).selectExpr("file_name", "line_no", *columns)
