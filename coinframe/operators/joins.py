@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from coinframe.schema import EXCHANGE_ATTRIBUTES
 
-# A dimension is broadcast to every task only below this many rows; above it
-# the join falls back to a shuffled sort-merge join, where adaptive execution
-# splits skewed keys.
-BROADCAST_ROW_LIMIT = 1_000_000
+# A small side is broadcast to every executor only up to this many rows
+# (tens of MB for rows of a few hundred bytes); above it the join falls back
+# to a shuffled sort-merge join, where adaptive execution splits skewed keys.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

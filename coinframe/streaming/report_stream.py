@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from coinframe.operators.joins import BROADCAST_ROW_LIMIT
+from coinframe.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from coinframe.plans.report import BASELINE, report_cells, stack_report
 from coinframe.schema import ANALYSIS_COLUMNS, RECORD_SCHEMA
 from coinframe.sources.export_lines import scan_export_lines
@@ -97,11 +97,14 @@ class ReportStream:
         """Fold one micro-batch of landed lines into the running totals."""
         batch.persist()
         try:
-            names = batch.select("file_name").distinct()
+            names = broadcast_if_small(batch.select("file_name").distinct(), self.max_broadcast_files)
             earlier = self._read_state(self.seen_dir, self._seen_schema()).where(
                 F.col("batch_id") < F.lit(batch_id)
             )
-            fresh = names.join(earlier.select("file_name"), "file_name", "left_anti")
+            # Probe the growing table of taken names with this batch's few
+            # names (broadcast), so it is scanned but never shuffled.
+            taken = earlier.select("file_name").join(names, "file_name", "left_semi").distinct()
+            fresh = names.join(taken, "file_name", "left_anti")
             lines = batch.join(fresh, "file_name", "left_semi")
             records = scan_export_lines(lines, self.max_broadcast_files).select(*ANALYSIS_COLUMNS)
             report_cells(records).write.mode("overwrite").parquet(f"{self.cells_dir}/batch_id={batch_id}")
