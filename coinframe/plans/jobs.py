@@ -274,3 +274,10 @@ def generate_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
     run = report.run_report(_generated(spark, base_dir), fresh_dir(spark, "generate_and_report"), report.BASELINE)
     return run.results
 
+
+
+# DuckDB statements stating the composite jobs over the table views.
+MARKET_REPORT_FROM_CSV_SQL = (
+    f"WITH records AS ({export_lines.EXPORT_LINES_SCAN_SQL}) {report.report_sql(True, 'records')}"
+)
+GENERATE_AND_REPORT_SQL = f"WITH records AS ({generate.GENERATED_MARKET_SQL}) {report.report_sql(True, 'records')}"

@@ -289,7 +289,9 @@ def compare_profiles(records: DataFrame, digits: int = 2) -> DataFrame:
     )
 
 
-def _report_sql(baseline: bool) -> str:
+def report_sql(baseline: bool, source: str = "market_records") -> str:
+    """DuckDB statement of the stacked report over the relation ``source``."""
+
     def r(expr: str) -> str:
         return duckdb_round_sql(expr, 2) if baseline else expr
 
@@ -297,24 +299,24 @@ def _report_sql(baseline: bool) -> str:
     price_filter = "WHERE price_usd IS NOT NULL" if baseline else ""
     return f"""
 SELECT 'row_count' AS analysis, CAST(NULL AS VARCHAR) AS group_key, 'row_count' AS metric,
-       CAST(count(*) AS DOUBLE) AS value FROM market_records
+       CAST(count(*) AS DOUBLE) AS value FROM {source}
 UNION ALL SELECT 'avg_price_by_crypto', crypto_type, 'avg_price_usd', {r("avg(price_usd)")}
-  FROM market_records {price_filter} GROUP BY crypto_type
-UNION ALL SELECT 'anomaly_counts', NULL, 'anomalies', CAST(count(*) FILTER (WHERE is_anomaly) AS DOUBLE) FROM market_records
-UNION ALL SELECT 'anomaly_counts', NULL, 'normal', CAST(count(*) FILTER (WHERE NOT is_anomaly) AS DOUBLE) FROM market_records
-UNION ALL SELECT 'region_counts', region, '{region_metric}', CAST(count(*) AS DOUBLE) FROM market_records GROUP BY region
-UNION ALL SELECT 'energy_fees', NULL, 'avg_energy_kw', {r("avg(energy_consumption_kw)")} FROM market_records
-UNION ALL SELECT 'energy_fees', NULL, 'avg_fees_usd', {r("avg(blockchain_fees_usd)")} FROM market_records
-UNION ALL SELECT 'energy_fees', NULL, 'total_fees_usd', {r("sum(blockchain_fees_usd)")} FROM market_records
-UNION ALL SELECT 'volume_stats', NULL, 'avg_volume', {r("avg(volume_usd)")} FROM market_records
-UNION ALL SELECT 'volume_stats', NULL, 'min_volume', {r("min(volume_usd) FILTER (WHERE NOT isnan(volume_usd))")} FROM market_records
-UNION ALL SELECT 'volume_stats', NULL, 'max_volume', {r("max(volume_usd)")} FROM market_records
+  FROM {source} {price_filter} GROUP BY crypto_type
+UNION ALL SELECT 'anomaly_counts', NULL, 'anomalies', CAST(count(*) FILTER (WHERE is_anomaly) AS DOUBLE) FROM {source}
+UNION ALL SELECT 'anomaly_counts', NULL, 'normal', CAST(count(*) FILTER (WHERE NOT is_anomaly) AS DOUBLE) FROM {source}
+UNION ALL SELECT 'region_counts', region, '{region_metric}', CAST(count(*) AS DOUBLE) FROM {source} GROUP BY region
+UNION ALL SELECT 'energy_fees', NULL, 'avg_energy_kw', {r("avg(energy_consumption_kw)")} FROM {source}
+UNION ALL SELECT 'energy_fees', NULL, 'avg_fees_usd', {r("avg(blockchain_fees_usd)")} FROM {source}
+UNION ALL SELECT 'energy_fees', NULL, 'total_fees_usd', {r("sum(blockchain_fees_usd)")} FROM {source}
+UNION ALL SELECT 'volume_stats', NULL, 'avg_volume', {r("avg(volume_usd)")} FROM {source}
+UNION ALL SELECT 'volume_stats', NULL, 'min_volume', {r("min(volume_usd) FILTER (WHERE NOT isnan(volume_usd))")} FROM {source}
+UNION ALL SELECT 'volume_stats', NULL, 'max_volume', {r("max(volume_usd)")} FROM {source}
 """
 
 
 # DuckDB statements stating the stacked reports over the market_records view.
-MARKET_REPORT_SQL = _report_sql(baseline=True)
-MARKET_REPORT_CACHED_SQL = _report_sql(baseline=False)
+MARKET_REPORT_SQL = report_sql(baseline=True)
+MARKET_REPORT_CACHED_SQL = report_sql(baseline=False)
 REPORT_PROFILES_DIFF_SQL = f"""
 WITH b AS ({MARKET_REPORT_SQL}),
 c AS (SELECT analysis, group_key, CASE WHEN metric = 'count' THEN 'record_count' ELSE metric END AS metric, value

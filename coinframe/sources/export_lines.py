@@ -316,3 +316,128 @@ def scan_export_lines_inferred(lines: DataFrame, max_broadcast_files: int = BROA
         name = row.column_name.replace("`", "``")
         columns.append(f"CAST({typed} AS {_SPARK_TYPES[row.data_type].simpleString()}) AS `{name}`")
     return checked.where(F.col("fits")).selectExpr("file_name", "line_no", *columns)
+
+
+# DuckDB statements stating what the export-line jobs return over the
+# market_csv_lines view. DuckDB's regular expressions (RE2) take the same
+# grammar without possessive quantifiers.
+_DUCK_CELL = '"[^"]*(?:""[^"]*)*"|[^,"]*'
+_DUCK_LINE = f"({_DUCK_CELL})(,({_DUCK_CELL}))*"
+
+
+def _duck_strip(line: str) -> str:
+    no_bom = f"(CASE WHEN starts_with({line}, chr(65279)) THEN substr({line}, 2) ELSE {line} END)"
+    return f"(CASE WHEN ends_with({no_bom}, chr(13)) THEN substr({no_bom}, 1, length({no_bom}) - 1) ELSE {no_bom} END)"
+
+
+def _duck_cells(text: str) -> str:
+    unquoted = """CASE WHEN c = '' THEN NULL WHEN starts_with(c, '"') THEN replace(substr(c, 2, length(c) - 2), '""', '"') ELSE c END"""
+    return (
+        f"(CASE WHEN regexp_full_match({text}, '{_DUCK_LINE}') "
+        f"THEN list_transform(regexp_extract_all(',' || {text}, ',({_DUCK_CELL})', 1), lambda c: {unquoted}) END)"
+    )
+
+
+def _duck_parse(value: str, type_name: str, special_words: bool = False) -> str:
+    if type_name in ("int", "bigint"):
+        target = "INTEGER" if type_name == "int" else "BIGINT"
+        return f"(CASE WHEN regexp_full_match({value}, '[+-]?[0-9]+') THEN TRY_CAST({value} AS {target}) END)"
+    if type_name == "double":
+        accepted = f"regexp_full_match({value}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+        if special_words:
+            accepted = f"({accepted} OR {value} IN ('NaN', 'Infinity', '-Infinity'))"
+        return f"(CASE WHEN {accepted} THEN TRY_CAST({value} AS DOUBLE) END)"
+    if type_name == "timestamp":
+        shape = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
+        return (
+            f"(CASE WHEN regexp_full_match({value}, '{shape}') "
+            f"THEN try_strptime(replace({value}, 'T', ' '), '%Y-%m-%d %H:%M:%S') END)"
+        )
+    if type_name == "boolean":
+        return f"(CASE lower({value}) WHEN 'true' THEN true WHEN 'false' THEN false END)"
+    return value
+
+
+def _duck_value(name: str) -> str:
+    return f"cells[list_position(header, '{name}')]"
+
+
+_DUCK_CHECKED = f"""
+WITH lines AS (SELECT DISTINCT file_name, line_no, line FROM market_csv_lines),
+marked AS (SELECT file_name, line_no, line, {_duck_strip("line")} AS text FROM lines),
+headers AS (
+  SELECT file_name, {_duck_cells("text")} AS header FROM marked
+  WHERE line_no = 1 AND {_duck_cells("text")} IS NOT NULL
+),
+checked AS (
+  SELECT m.file_name, m.line_no, m.line, {_duck_cells("m.text")} AS cells, h.header
+  FROM marked m JOIN headers h ON m.file_name = h.file_name
+  WHERE m.line_no > 1 AND m.text <> ''
+)"""
+
+_DUCK_TYPED = ",\n  ".join(
+    f"CAST({_duck_parse(_duck_value(f.name), EXPORT_CELL_TYPES[f.name])} AS {f.dataType.simpleString().replace('timestamp_ntz', 'TIMESTAMP')}) AS {f.name}"
+    for f in EXPORT_SCHEMA.fields
+)
+
+# Typed rows of the export lines.
+EXPORT_LINES_SCAN_SQL = f"""{_DUCK_CHECKED}
+SELECT file_name, line_no,
+  {_DUCK_TYPED}
+FROM checked WHERE len(cells) = len(header)
+"""
+
+_DUCK_FIRST_BAD = "least(" + ", ".join(
+    f"CASE WHEN {_duck_value(n)} IS NOT NULL AND {_duck_value(n)} <> '' "
+    f"AND {_duck_parse(_duck_value(n), kind)} IS NULL THEN list_position(header, '{n}') END"
+    for n, kind in EXPORT_CELL_TYPES.items()
+    if kind != "string"
+) + ")"
+
+# Quarantined export lines with their reason.
+EXPORT_LINES_QUARANTINE_SQL = f"""{_DUCK_CHECKED},
+judged AS (
+  SELECT *, coalesce(len(cells) = len(header), false) AS fits, {_DUCK_FIRST_BAD} AS first_bad FROM checked
+)
+SELECT file_name, line_no,
+  CASE WHEN NOT fits THEN 'field_count' ELSE 'bad_value' END AS reason,
+  CASE WHEN fits THEN header[first_bad] END AS bad_column,
+  line
+FROM judged WHERE NOT fits OR first_bad IS NOT NULL
+"""
+
+# Position, name and supported type of every export column.
+EXPORT_LINES_SCHEMA_SQL = f"""{_DUCK_CHECKED},
+pairs AS (
+  SELECT unnest(header) AS column_name, unnest(cells) AS value FROM checked WHERE len(cells) = len(header)
+),
+flags AS (
+  SELECT column_name, value IS NOT NULL AND value <> '' AS present,
+    {_duck_parse("value", "int")} IS NOT NULL AS is_int,
+    {_duck_parse("value", "bigint")} IS NOT NULL AS is_bigint,
+    {_duck_parse("value", "double", special_words=True)} IS NOT NULL AS is_double,
+    {_duck_parse("value", "timestamp")} IS NOT NULL AS is_timestamp,
+    {_duck_parse("value", "boolean")} IS NOT NULL AS is_boolean
+  FROM pairs
+),
+stats AS (
+  SELECT column_name, count(*) FILTER (WHERE present) AS n,
+    bool_and(is_int) FILTER (WHERE present) AS is_int,
+    bool_and(is_bigint) FILTER (WHERE present) AS is_bigint,
+    bool_and(is_double) FILTER (WHERE present) AS is_double,
+    bool_and(is_timestamp) FILTER (WHERE present) AS is_timestamp,
+    bool_and(is_boolean) FILTER (WHERE present) AS is_boolean
+  FROM flags GROUP BY column_name
+),
+positions AS (
+  SELECT column_name, CAST(arg_min(pos, file_name) AS INTEGER) AS position
+  FROM (SELECT file_name, unnest(header) AS column_name, unnest(range(1, len(header) + 1)) AS pos FROM headers)
+  GROUP BY column_name
+)
+SELECT p.position, p.column_name,
+  CASE WHEN coalesce(s.n, 0) = 0 THEN 'string' WHEN s.is_int THEN 'int' WHEN s.is_bigint THEN 'bigint'
+       WHEN s.is_double THEN 'double' WHEN s.is_timestamp THEN 'timestamp' WHEN s.is_boolean THEN 'boolean'
+       ELSE 'string' END AS data_type
+FROM positions p LEFT JOIN stats s ON p.column_name = s.column_name
+ORDER BY p.position, p.column_name
+"""
