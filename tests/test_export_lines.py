@@ -10,7 +10,7 @@ from coinframe.sources import export_lines as X
 from coinframe.sources.export_lines import LINE_KEYS
 from coinframe.sources.tables import MARKET_CSV_LINES, read_table
 from coinframe.streaming.report_stream import LINES_SCHEMA
-from tests.conftest import assert_rows_equal, plan_text
+from tests.conftest import assert_rows_equal, duck, plan_text
 from tests.csv_reference import read_lines
 
 DOC_HEADER = (
@@ -176,3 +176,22 @@ def test_scan_without_broadcast_uses_shuffle_join(spark, lines):
 def test_line_keys_are_unique(spark, odd_dir):
     df = X.scan_export_lines(read_table(spark, odd_dir, MARKET_CSV_LINES))
     assert df.count() == df.select(*LINE_KEYS).distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_export_jobs_match_duckdb(spark, request, folder, scratch):
+    base = request.getfixturevalue(folder)
+    table = read_table(spark, base, MARKET_CSV_LINES)
+    con = duck(base)
+    assert_rows_equal(
+        [tuple(r) for r in X.scan_export_lines(table).collect()], con.execute(X.EXPORT_LINES_SCAN_SQL).fetchall()
+    )
+    assert_rows_equal(
+        [tuple(r) for r in X.validate_export_lines(table, scratch).quarantined.collect()],
+        con.execute(X.EXPORT_LINES_QUARANTINE_SQL).fetchall(),
+    )
+    assert_rows_equal(
+        [tuple(r) for r in X.infer_export_schema(table).collect()],
+        con.execute(X.EXPORT_LINES_SCHEMA_SQL).fetchall(),
+        ordered=True,
+    )
