@@ -265,8 +265,10 @@ def gen_market_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 def generate_market_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Synthetic table exported as headed CSV files, read back."""
     path = fresh_dir(spark, "generate_market_export") + "/market"
-    csv_files.write_csv(_generated(spark, base_dir), path, single_file=False, header=True)
-    return csv_files.read_csv(spark, path, EXPORT_SCHEMA, header=True)
+    # Synthetic timestamps are whole minutes: the export dialect keeps them exactly.
+    stamps = csv_files.EXPORT_TIMESTAMPS
+    csv_files.write_csv(_generated(spark, base_dir), path, single_file=False, header=True, timestamp_format=stamps)
+    return csv_files.read_csv(spark, path, EXPORT_SCHEMA, header=True, timestamp_format=stamps)
 
 
 def generate_and_report(spark: SparkSession, base_dir: str) -> DataFrame:

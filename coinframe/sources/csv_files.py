@@ -4,7 +4,8 @@ The options make a write-then-read round trip lossless:
 
 * quotes inside a cell are doubled (RFC 4180), not backslash-escaped;
 * leading and trailing white space is kept on write and on read;
-* timestamps carry all six fraction digits;
+* timestamps carry all six fraction digits (``MICROSECOND_TIMESTAMPS``);
+  tables of whole seconds may use the export dialect ``EXPORT_TIMESTAMPS``;
 * null is written as an empty cell and the empty string as ``""``. On read,
   only an unquoted empty cell becomes null: the null marker is set to U+0000,
   which the reader returns for an unquoted empty cell, while ``""`` reads as
@@ -21,7 +22,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Timestamps with all six fraction digits: lossless for any value.
+MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# The market export dialect, 'YYYY-MM-DD HH:MM:SS': lossless for whole
+# seconds, and what the export-line scan accepts.
+EXPORT_TIMESTAMPS = "yyyy-MM-dd HH:mm:ss"
 
 _COMMON_OPTIONS = {
     "sep": ",",
@@ -29,8 +34,6 @@ _COMMON_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": _TIMESTAMP_FORMAT,
-    "timestampNTZFormat": _TIMESTAMP_FORMAT,
 }
 _WRITE_OPTIONS = {**_COMMON_OPTIONS, "lineSep": "\n", "encoding": "UTF-8"}
 _READ_OPTIONS = {**_COMMON_OPTIONS, "multiLine": "true", "nullValue": "\u0000", "mode": "FAILFAST"}
@@ -45,6 +48,7 @@ def write_csv(
     single_file: bool = False,
     header: bool = True,
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
+    timestamp_format: str = MICROSECOND_TIMESTAMPS,
 ) -> str:
     """Write ``df`` as comma-separated files into ``path``, replacing only that
     folder's contents.
@@ -57,13 +61,20 @@ def write_csv(
     writer = out.write.mode("overwrite").option("header", str(bool(header)).lower())
     for key, value in _WRITE_OPTIONS.items():
         writer = writer.option(key, value)
+    writer = writer.option("timestampFormat", timestamp_format).option("timestampNTZFormat", timestamp_format)
     if not single_file and max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.csv(path)
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    header: bool = True,
+    timestamp_format: str = MICROSECOND_TIMESTAMPS,
+) -> DataFrame:
     """Read files written by ``write_csv`` with a declared schema.
 
     With a header, column names are checked against ``schema`` instead of
@@ -74,4 +85,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
         reader = reader.option("enforceSchema", "false")
     for key, value in _READ_OPTIONS.items():
         reader = reader.option(key, value)
+    reader = reader.option("timestampFormat", timestamp_format).option("timestampNTZFormat", timestamp_format)
     return reader.csv(path)
