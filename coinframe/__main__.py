@@ -1,4 +1,4 @@
-"""Command-line jobs: ``spark-submit -m coinframe`` or ``python -m coinframe``.
+"""Command-line jobs: ``python -m coinframe`` or ``spark-submit coinframe/__main__.py``.
 
 Subcommands:
 
