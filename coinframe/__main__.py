@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     source.add_argument("--csv", help="folder or files of raw export CSV")
     p.add_argument("--output", required=True)
     p.add_argument("--profile", choices=report.PROFILES, default=report.BASELINE)
-    p.add_argument("--partitions", type=int, default=4, help="partitions of the cached profile")
+    p.add_argument("--partitions", type=int, default=None, help="partitions of the cached profile")
     p.set_defaults(run=_report)
 
     p = sub.add_parser("generate", help="write a synthetic market table as CSV")

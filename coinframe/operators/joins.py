@@ -13,13 +13,14 @@ from coinframe.schema import EXCHANGE_ATTRIBUTES
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
     """``dim`` with a broadcast hint when it has at most ``max_rows`` rows.
 
     The size is counted, not assumed, so a dimension that grows with the data
-    is never shipped whole to every executor.
+    is never shipped whole to every executor. ``known_rows`` skips the count
+    for a table whose size is fixed by construction, such as a literal list.
     """
-    rows = dim.limit(max_rows + 1).count()
+    rows = known_rows if known_rows is not None else dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if rows <= max_rows else dim
 
 
@@ -29,16 +30,18 @@ def enrich(
     on: str = "exchange",
     attributes: list[str] | None = None,
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Attach ``attributes`` of ``dim`` to each row of ``df`` by exact ``on`` match.
 
     Many-to-one left join: every row of ``df`` stays once (``dim`` keys are
     unique), and a null or unknown key gets null attributes. Names match
-    exactly; nothing is trimmed or case-folded.
+    exactly; nothing is trimmed or case-folded. ``dim_rows`` states the
+    dimension's size when it is known, so it need not be counted.
     """
     attributes = list(EXCHANGE_ATTRIBUTES if attributes is None else attributes)
     side = dim.select(F.col(on).alias("__dim_key"), *attributes)
-    side = broadcast_if_small(side, max_broadcast_rows)
+    side = broadcast_if_small(side, max_broadcast_rows, dim_rows)
     joined = df.join(side, df[on] == side["__dim_key"], "left")
     return joined.drop("__dim_key")
 

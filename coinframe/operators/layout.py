@@ -9,15 +9,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def rebalance(df: DataFrame, partitions: int = 4) -> tuple[DataFrame, int]:
-    """Spread rows round-robin over ``partitions`` partitions.
+def rebalance(df: DataFrame, partitions: int | None = None) -> tuple[DataFrame, int]:
+    """Spread rows round-robin over ``partitions`` partitions (by default,
+    the cluster's default parallelism).
 
     Rows are assigned without regard to their values, so partitions are near
     equal in size whatever the skew of any column. Spark sorts rows before a
     round-robin exchange, which keeps the assignment deterministic when a lost
     task is recomputed. Returns the table and its partition count.
     """
-    spread = df.repartition(partitions)
+    count = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spread = df.repartition(count)
     return spread, spread.rdd.getNumPartitions()
 
 

@@ -1,6 +1,6 @@
 """Reproducible synthetic market tables of any size.
 
-Each value is a pure function of (seed, stream, record_id) (see
+Each value is a pure function of (seed, record_id) (see
 ``coinframe.functions.draws``), so the table is the same on any cluster
 layout and any partitioning, and generation is a single narrow projection
 over ``spark.range``: no shuffle, no driver-side rows. The exchange
@@ -73,27 +73,46 @@ def random_volume(u: Column, price: Column, digits: int = 2) -> Column:
     return quantize(price * draws.between(u, low, high), digits)
 
 
+# Draw groups: each record's ten draws come from five hashes, two words each.
+# Group name -> the columns drawn from its low and high word.
+DRAW_GROUPS = {
+    "when": ["timestamp", "crypto_type"],
+    "where": ["exchange", "region"],
+    "network": ["is_anomaly", "hash_rate_ths"],
+    "costs": ["blockchain_fees_usd", "energy_consumption_kw"],
+    "market": ["price_usd", "volume_usd"],
+}
+
+
 def synthetic_columns(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The eleven record columns drawn for each ``record_id`` of ``ids``."""
     rid = F.col("record_id")
+    # Hashes first, in their own projection, so each is computed once per row.
+    hashed = ids.select("record_id", *[draws.hash64(seed, g, rid).alias(f"__{g}") for g in DRAW_GROUPS])
 
-    def u(stream: str) -> Column:
-        return draws.uniform(seed, stream, rid)
+    def u(column: str) -> Column:
+        for group, columns in DRAW_GROUPS.items():
+            if column in columns:
+                return draws.word(F.col(f"__{group}"), columns.index(column))
+        raise KeyError(column)
 
-    coin = draws.choice(u("crypto_type"), COINS)
-    drawn = ids.select(
+    drawn = hashed.select(
         "record_id",
         random_minute(u("timestamp")).alias("timestamp"),
-        coin.alias("crypto_type"),
+        draws.choice(u("crypto_type"), COINS).alias("crypto_type"),
         draws.choice(u("exchange"), [e[0] for e in EXCHANGES]).alias("exchange"),
         draws.choice(u("region"), REGIONS).alias("region"),
         (u("is_anomaly") < F.lit(0.5)).alias("is_anomaly"),
         random_measure(u("hash_rate_ths"), *HASH_RATE_RANGE).alias("hash_rate_ths"),
         random_measure(u("blockchain_fees_usd"), *FEE_RANGE).alias("blockchain_fees_usd"),
         random_measure(u("energy_consumption_kw"), *ENERGY_RANGE).alias("energy_consumption_kw"),
+        u("price_usd").alias("__u_price"),
+        u("volume_usd").alias("__u_volume"),
+    )
+    priced = drawn.withColumn("price_usd", random_price(F.col("__u_price"), F.col("crypto_type")))
+    return priced.withColumn("volume_usd", random_volume(F.col("__u_volume"), F.col("price_usd"))).drop(
+        "__u_price", "__u_volume"
     )
-    priced = drawn.withColumn("price_usd", random_price(u("price_usd"), F.col("crypto_type")))
-    return priced.withColumn("volume_usd", random_volume(u("volume_usd"), F.col("price_usd")))
 
 
 def exchange_list(spark: SparkSession) -> DataFrame:
@@ -109,69 +128,9 @@ def generate_market(
 ) -> DataFrame:
     """The fourteen-column synthetic market table with ``n`` records."""
     records = synthetic_columns(record_ids(spark, n, partitions), seed)
-    enriched = enrich(records, exchange_list(spark), max_broadcast_rows=len(EXCHANGES))
+    enriched = enrich(records, exchange_list(spark), dim_rows=len(EXCHANGES))
     return enriched.select(*EXPORT_COLUMNS)
 
 
-def _duck_uniform(stream: str, seed: int = DEFAULT_SEED) -> str:
-    return (
-        f"(CAST(concat('0x', substr(md5(concat_ws(':', '{seed}', '{stream}', CAST(record_id AS VARCHAR))), 1, 8))"
-        " AS BIGINT) / 4294967296e0)"
-    )
-
-
-def _duck_quantize(expr: str, digits: int) -> str:
-    scale = f"{10**digits}e0"
-    return f"(floor(({expr}) * {scale} + 0.5) / {scale})"
-
-
-def _duck_choice(stream: str, values: list[str]) -> str:
-    items = ", ".join("'" + v + "'" for v in values)
-    return f"([{items}])[CAST(floor({_duck_uniform(stream)} * {len(values)}e0) AS INTEGER) + 1]"
-
-
-def _duck_measure(stream: str, low: float, high: float, digits: int) -> str:
-    return _duck_quantize(f"{low}e0 + {_duck_uniform(stream)} * ({high}e0 - {low}e0)", digits)
-
-
-def _duck_price() -> str:
-    lows = " ".join(f"WHEN '{c}' THEN {lo}e0" for c, (lo, _) in PRICE_BANDS.items())
-    highs = " ".join(f"WHEN '{c}' THEN {hi}e0" for c, (_, hi) in PRICE_BANDS.items())
-    u = _duck_uniform("price_usd")
-    return _duck_quantize(f"(CASE crypto_type {lows} END) + {u} * ((CASE crypto_type {highs} END) - (CASE crypto_type {lows} END))", 2)
-
-
-_EXCHANGE_ROWS = ", ".join(f"('{e}', {y}, '{h}', {str(r).lower()})" for e, y, h, r in EXCHANGES)
-
-# DuckDB statement that builds the same synthetic table from the distinct
-# record ids of the market_records view (seed 42).
-GENERATED_MARKET_SQL = f"""
-WITH ids AS (
-  SELECT range + 1 AS record_id FROM range((SELECT count(DISTINCT record_id) FROM market_records))
-), drawn AS (
-  SELECT record_id,
-    CAST(TIMESTAMP '{TIMESTAMP_START}' + to_minutes(CAST(floor({_duck_uniform("timestamp")} * {TIMESTAMP_MINUTES}e0) AS BIGINT)) AS TIMESTAMP) AS timestamp,
-    {_duck_choice("crypto_type", COINS)} AS crypto_type,
-    {_duck_choice("exchange", [e[0] for e in EXCHANGES])} AS exchange,
-    {_duck_choice("region", REGIONS)} AS region,
-    {_duck_uniform("is_anomaly")} < 0.5 AS is_anomaly,
-    {_duck_measure("hash_rate_ths", *HASH_RATE_RANGE)} AS hash_rate_ths,
-    {_duck_measure("blockchain_fees_usd", *FEE_RANGE)} AS blockchain_fees_usd,
-    {_duck_measure("energy_consumption_kw", *ENERGY_RANGE)} AS energy_consumption_kw
-  FROM ids
-), priced AS (
-  SELECT *, {_duck_price()} AS price_usd FROM drawn
-), full_rows AS (
-  SELECT *, {_duck_quantize(f"price_usd * ({VOLUME_FACTOR_RANGE[0]}e0 + {_duck_uniform('volume_usd')} * ({VOLUME_FACTOR_RANGE[1]}e0 - {VOLUME_FACTOR_RANGE[0]}e0))", 2)} AS volume_usd
-  FROM priced
-), exchanges(exchange, founded_year, hq, regulated) AS (VALUES {_EXCHANGE_ROWS})
-SELECT r.record_id, r.timestamp, r.crypto_type, r.exchange, r.region, r.price_usd, r.volume_usd,
-       r.hash_rate_ths, r.blockchain_fees_usd, r.is_anomaly, r.energy_consumption_kw,
-       CAST(e.founded_year AS INTEGER) AS founded_year, e.hq, e.regulated
-FROM full_rows r LEFT JOIN exchanges e USING (exchange)
-"""
-
-
-def generated_columns_sql(columns: list[str]) -> str:
-    """DuckDB statement selecting ``columns`` of the synthetic table."""
-    return f"SELECT {', '.join(columns)} FROM ({GENERATED_MARKET_SQL}) AS generated"
+# DuckDB statement stating the dense record ids sized by market_records.
+RECORD_IDS_SQL = "SELECT range + 1 AS record_id FROM range((SELECT count(DISTINCT record_id) FROM market_records))"

@@ -282,4 +282,3 @@ def generate_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
 MARKET_REPORT_FROM_CSV_SQL = (
     f"WITH records AS ({export_lines.EXPORT_LINES_SCAN_SQL}) {report.report_sql(True, 'records')}"
 )
-GENERATE_AND_REPORT_SQL = f"WITH records AS ({generate.GENERATED_MARKET_SQL}) {report.report_sql(True, 'records')}"

@@ -218,7 +218,7 @@ def run_report(
     records: DataFrame,
     output_dir: str,
     profile: str = BASELINE,
-    partitions: int = 4,
+    partitions: int | None = None,
     digits: int = 2,
 ) -> ReportRun:
     """Run the report job over ``records`` and save its outputs in ``output_dir``.
@@ -228,7 +228,7 @@ def run_report(
     one headed CSV file into ``output_dir/avg_price_by_crypto``.
 
     ``cached``: the analysis columns are spread round-robin over
-    ``partitions`` partitions and cached, the cache is filled, the unrounded
+    ``partitions`` partitions (default: the cluster's parallelism) and cached, the cache is filled, the unrounded
     analyses run from it and are written before the cache is released, and
     the raw per-coin means are saved as headerless CSV part files.
 

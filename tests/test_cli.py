@@ -26,6 +26,6 @@ def test_generate_then_report_from_csv(spark, scratch, capsys):
 
 def test_validate_and_cached_report_from_tables(spark, sf_small, scratch, capsys):
     assert main(["validate", "--tables", sf_small, "--output", f"{scratch}/checked"], spark) == 0
-    assert main(["report", "--tables", sf_small, "--profile", "cached", "--output", f"{scratch}/r"], spark) == 0
+    assert main(["report", "--tables", sf_small, "--profile", "cached", "--partitions", "4", "--output", f"{scratch}/r"], spark) == 0
     out = capsys.readouterr().out
     assert "partitions: 4" in out and "field_count" in out

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import struct
+from datetime import datetime, timedelta
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from coinframe.plans import generate
@@ -81,8 +84,59 @@ def test_generation_has_no_shuffle(spark):
     assert "BroadcastHashJoin" in plan
 
 
-def test_matches_duckdb_statement(spark, sf_small):
-    n = generate.distinct_ids(spark.read.parquet(f"{sf_small}/market_records.parquet"))
-    got = [tuple(r) for r in generate.generate_market(spark, n).collect()]
-    expected = duck(sf_small).execute(generate.GENERATED_MARKET_SQL).fetchall()
-    assert_rows_equal(got, expected, rel=0.0)
+def python_table(n: int, seed: int) -> list[tuple]:
+    """The synthetic table rebuilt row by row in plain Python."""
+    start = datetime(2025, 1, 1)
+    dimension = {e[0]: e[1:] for e in EXCHANGES}
+
+    def uniform(record_id: int, column: str) -> float:
+        group = next(g for g, columns in generate.DRAW_GROUPS.items() if column in columns)
+        h = xxhash.xxh64_intdigest(struct.pack("<i", seed), seed=42)
+        h = xxhash.xxh64_intdigest(group.encode(), seed=h)
+        h = xxhash.xxh64_intdigest(struct.pack("<q", record_id), seed=h)
+        return ((h >> (32 * generate.DRAW_GROUPS[group].index(column))) & 0xFFFFFFFF) / 4294967296.0
+
+    def q(x: float, digits: int) -> float:
+        scale = float(10**digits)
+        return float(math.floor(x * scale + 0.5)) / scale
+
+    def measure(u: float, low: float, high: float, digits: int) -> float:
+        return q(low + u * (high - low), digits)
+
+    rows = []
+    for rid in range(1, n + 1):
+        def u(column: str, rid: int = rid) -> float:
+            return uniform(rid, column)
+
+        coin = COINS[math.floor(u("crypto_type") * len(COINS))]
+        exchange = EXCHANGES[math.floor(u("exchange") * len(EXCHANGES))][0]
+        low, high = PRICE_BANDS[coin]
+        price = measure(u("price_usd"), low, high, 2)
+        volume = q(price * (10.0 + u("volume_usd") * (10000.0 - 10.0)), 2)
+        rows.append(
+            (
+                rid,
+                start + timedelta(minutes=math.floor(u("timestamp") * generate.TIMESTAMP_MINUTES)),
+                coin,
+                exchange,
+                REGIONS[math.floor(u("region") * len(REGIONS))],
+                price,
+                volume,
+                measure(u("hash_rate_ths"), *generate.HASH_RATE_RANGE),
+                measure(u("blockchain_fees_usd"), *generate.FEE_RANGE),
+                u("is_anomaly") < 0.5,
+                measure(u("energy_consumption_kw"), *generate.ENERGY_RANGE),
+                *dimension[exchange],
+            )
+        )
+    return rows
+
+
+def test_matches_row_by_row_python(spark):
+    got = [tuple(r) for r in generate.generate_market(spark, 3000, 42, partitions=5).collect()]
+    assert_rows_equal(got, python_table(3000, 42), rel=0.0)
+
+
+def test_record_ids_match_duckdb(spark, sf_small):
+    got = [tuple(r) for r in generate.record_ids(spark, generate.distinct_ids(spark.read.parquet(f"{sf_small}/market_records.parquet"))).collect()]
+    assert_rows_equal(got, duck(sf_small).execute(generate.RECORD_IDS_SQL).fetchall())

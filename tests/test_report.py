@@ -99,9 +99,8 @@ def test_report_equals_single_analyses(spark, request, folder):
         (jobs.market_report_cached, report.MARKET_REPORT_CACHED_SQL),
         (jobs.report_profiles_diff, report.REPORT_PROFILES_DIFF_SQL),
         (jobs.market_report_from_csv, jobs.MARKET_REPORT_FROM_CSV_SQL),
-        (jobs.generate_and_report, jobs.GENERATE_AND_REPORT_SQL),
     ],
-    ids=["baseline", "cached", "diff", "from_csv", "generated"],
+    ids=["baseline", "cached", "diff", "from_csv"],
 )
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_reports_match_duckdb(spark, request, folder, job, sql):
