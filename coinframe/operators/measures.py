@@ -11,7 +11,7 @@ from coinframe.functions.rounding import duckdb_round_sql, round_half_away
 def round_measures(
     df: DataFrame,
     columns: tuple[str, ...] = ("price_usd", "volume_usd"),
-    digits: int = 1,
+    digits: int = 2,
     keep: tuple[str, ...] = ("record_id",),
 ) -> DataFrame:
     """``keep`` columns plus each of ``columns`` rounded to ``digits`` places,

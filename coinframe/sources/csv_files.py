@@ -71,18 +71,24 @@ def write_csv(
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | None = None,
     header: bool = True,
     timestamp_format: str = MICROSECOND_TIMESTAMPS,
 ) -> DataFrame:
-    """Read files written by ``write_csv`` with a declared schema.
+    """Read comma-separated files, such as those ``write_csv`` writes.
 
-    With a header, column names are checked against ``schema`` instead of
-    trusted by position. A malformed record fails the read.
+    With a declared ``schema`` and a header, column names are checked against
+    the schema instead of trusted by position, and a malformed record fails
+    the read. Without one, column types are inferred from the data in an
+    extra pass over the files; prefer a schema for large inputs.
     """
-    reader = spark.read.schema(schema).option("header", str(bool(header)).lower())
-    if header:
-        reader = reader.option("enforceSchema", "false")
+    reader = spark.read.option("header", str(bool(header)).lower())
+    if schema is not None:
+        reader = reader.schema(schema)
+        if header:
+            reader = reader.option("enforceSchema", "false")
+    else:
+        reader = reader.option("inferSchema", "true")
     for key, value in _READ_OPTIONS.items():
         reader = reader.option(key, value)
     reader = reader.option("timestampFormat", timestamp_format).option("timestampNTZFormat", timestamp_format)

@@ -94,3 +94,11 @@ def test_overwrite_spares_siblings(spark, scratch):
     write_csv(df, f"{scratch}/target", single_file=True)
     assert os.path.exists(os.path.join(local(scratch), "keep"))
     assert len(glob.glob(os.path.join(local(scratch), "target", "part-*"))) == 1
+
+
+def test_read_without_schema_infers_types(spark, scratch):
+    df = spark.createDataFrame([("a", 1.5, 3, True)], "s string, d double, i int, b boolean")
+    write_csv(df, f"{scratch}/infer", single_file=True)
+    back = read_csv(spark, f"{scratch}/infer")
+    assert dict(back.dtypes) == {"s": "string", "d": "double", "i": "int", "b": "boolean"}
+    assert [tuple(r) for r in back.collect()] == [("a", 1.5, 3, True)]
