@@ -100,7 +100,7 @@ def test_sort_desc_matches_duckdb(spark, odd_dir):
 
 def test_round_measures(spark, odd_dir):
     data = [record(1, "A", "B", 0.25, True, -0.25, 1.0, 1.0), record(2, "A", "B", NAN, True, None, 1.0, 1.0)]
-    got = rows(measures.round_measures(spark.createDataFrame(data, RECORD_SCHEMA)))
+    got = rows(measures.round_measures(spark.createDataFrame(data, RECORD_SCHEMA), digits=1))
     assert got[0] == (1, 0.3, -0.3)
     assert math.isnan(got[1][1]) and got[1][2] is None
     expected = duck(odd_dir).execute(measures.ROUND_MEASURES_SQL).fetchall()
