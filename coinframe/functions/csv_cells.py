@@ -169,3 +169,23 @@ def parse_as(cell: str, type_name: str, special_words: bool = False) -> str:
     if type_name == "string":
         return cell
     raise ValueError(f"unknown cell type {type_name!r}")
+
+
+def narrowest_type(cell: str) -> str:
+    """The narrowest type name a non-empty cell supports, in one pass.
+
+    int for integers within 32 bits, bigint within 64 bits, double for other
+    decimal numbers (larger integers included) and the words NaN, Infinity
+    and -Infinity, then timestamp, boolean, else string. Types widen along
+    int, bigint, double; the others only hold their own cells.
+    """
+    words = ", ".join(sql_string(w) for w in SPECIAL_DOUBLE_WORDS)
+    return (
+        f"(CASE WHEN {cell} RLIKE {sql_string(INTEGER_TEXT)} THEN "
+        f"(CASE WHEN try_cast({cell} AS INT) IS NOT NULL THEN 'int' "
+        f"WHEN try_cast({cell} AS BIGINT) IS NOT NULL THEN 'bigint' ELSE 'double' END) "
+        f"WHEN {cell} RLIKE {sql_string(DECIMAL_TEXT)} OR {cell} IN ({words}) THEN 'double' "
+        f"WHEN {parse_timestamp(cell)} IS NOT NULL THEN 'timestamp' "
+        f"WHEN lower({cell}) IN ('true', 'false') THEN 'boolean' "
+        f"ELSE 'string' END)"
+    )

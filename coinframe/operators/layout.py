@@ -24,14 +24,18 @@ def rebalance(df: DataFrame, partitions: int | None = None) -> tuple[DataFrame,
 
 
 def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread round-robin over all cores when it has fewer partitions.
+    """``df`` spread over all cores when it has fewer partitions.
 
     A small input stored as one file is read by one task; CPU-heavy work on
     it (such as parsing text) would then use one core. Large inputs already
     have many partitions and are returned as they are, without a shuffle.
+    Rows are hashed on all their columns: deterministic when a task is
+    retried, and unlike a round-robin exchange it needs no sort first.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[df[c] for c in df.columns])
 
 
 def fill_cache(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:

@@ -235,9 +235,6 @@ def validate_export_lines(
     return ValidatedExport(valid=valid, quarantined=quarantined, path=path)
 
 
-_TYPE_FLAGS = ("is_int", "is_bigint", "is_double", "is_timestamp", "is_boolean")
-
-
 def infer_export_schema(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Each header column's 1-based ``position`` (in the first file, by name
     order, whose header names it), ``column_name`` and the ``data_type`` its
@@ -256,28 +253,20 @@ def infer_export_schema(lines: DataFrame, max_broadcast_files: int = BROADCAST_R
         "header AS column_name",
         "CASE WHEN quoted THEN cells ELSE nullif(cells, '') END AS value",
     )
-    # One flag per type, computed once per cell; null for empty cells so
-    # that bool_and passes over them.
-    present = C.has_text("value")
-    flags = values.selectExpr(
-        "column_name",
-        f"{present} AS present",
-        *[
-            f"CASE WHEN {present} THEN {parsed} IS NOT NULL END AS {name}"
-            for name, parsed in zip(
-                _TYPE_FLAGS,
-                (
-                    C.parse_int("value"),
-                    C.parse_long("value"),
-                    C.parse_double("value", special_words=True),
-                    C.parse_timestamp("value"),
-                    C.parse_boolean("value"),
-                ),
-            )
-        ],
+    # Each non-empty cell's narrowest type, found in one pass; empty cells
+    # have none, so bool_and passes over them.
+    kinds = values.selectExpr(
+        "column_name", f"CASE WHEN {C.has_text('value')} THEN {C.narrowest_type('value')} END AS kind"
     )
-    stats = flags.groupBy("column_name").agg(
-        F.count_if("present").alias("n"), *[F.bool_and(name).alias(name) for name in _TYPE_FLAGS]
+    widening = {
+        "is_int": "('int')",
+        "is_bigint": "('int', 'bigint')",
+        "is_double": "('int', 'bigint', 'double')",
+        "is_timestamp": "('timestamp')",
+        "is_boolean": "('boolean')",
+    }
+    stats = kinds.groupBy("column_name").agg(
+        F.count("kind").alias("n"), *[F.expr(f"bool_and(kind IN {kinds_})").alias(name) for name, kinds_ in widening.items()]
     )
     positions = (
         _header_names(lines)
