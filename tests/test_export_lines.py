@@ -11,7 +11,7 @@ from coinframe.sources.export_lines import LINE_KEYS
 from coinframe.sources.tables import MARKET_CSV_LINES, read_table
 from coinframe.streaming.report_stream import LINES_SCHEMA
 from tests.conftest import assert_rows_equal, duck, plan_text
-from tests.csv_reference import read_lines
+from tests.plain_csv import read_lines
 
 DOC_HEADER = (
     "record_id,timestamp,crypto_type,exchange,region,price_usd,volume_usd,hash_rate_ths,"
