@@ -5,13 +5,16 @@ export files, one row per text line, line 1 being each file's header. Files
 may list their columns in any order, so every data line is bound to the
 header of its own file and cells are picked by column name.
 
-Plan shape. Headers are one row per file, about 1/2000 of the lines. They are
-broadcast when a cheap count of files shows they are few; otherwise the
-lines and headers meet in a sort-merge join on ``file_name``, where adaptive
-execution splits a file that holds a large share of all lines. Copies of a
-line (equal ``file_name`` and ``line_no``, hence equal rows) collapse in a
-hash aggregate keyed on the whole row, which spreads evenly however large one
-file is; the parsing runs after that shuffle, on every core. All splitting
+Plan shape. Headers are one row per file, about 1/2000 of the lines. When a
+cheap count of files shows they are few, they are broadcast, and the one
+shuffle of the lines is the hash aggregate that collapses copies of a line
+(equal ``file_name`` and ``line_no``, hence equal rows), keyed on the whole
+row, so it spreads evenly however large one file is. When files are many,
+the lines are shuffled once by ``(file_name, salt)``, where files larger than
+a threshold are split over several salts and their header rows repeated per
+salt; collapsing copies and the sort-merge join with the headers both reuse
+that one partitioning. Either way the parsing runs after the shuffle, on
+every core. All splitting
 and typing are Spark SQL expressions (see ``coinframe.functions.csv_cells``);
 no Python runs per line.
 """
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coinframe.functions import csv_cells as C
-from coinframe.operators.joins import BROADCAST_ROW_LIMIT
+from coinframe.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from coinframe.operators.layout import spread_small_input
 from coinframe.schema import EXPORT_SCHEMA
 
@@ -74,10 +77,10 @@ def _header_names(lines: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame, max_broadcast_files: int) -> DataFrame:
+def _header_table(lines: DataFrame) -> DataFrame:
     """One row per file: its header's column names, their count, and per
     known column its 0-based cell position (-1 when the header lacks it)."""
-    headers = _header_names(lines).selectExpr(
+    return _header_names(lines).selectExpr(
         "file_name",
         "header",
         "size(header) AS n_cols",
@@ -86,15 +89,69 @@ def _headers(lines: DataFrame, max_broadcast_files: int) -> DataFrame:
             for name in EXPORT_CELL_TYPES
         ],
     )
-    # Count files from two narrow columns before deciding to broadcast.
-    files = lines.where(F.col("line_no") == F.lit(1)).select("file_name").limit(max_broadcast_files + 1).count()
-    return F.broadcast(headers) if files <= max_broadcast_files else headers
+
+
+def _with_cells(data: DataFrame) -> DataFrame:
+    """Non-blank lines with ``quoted`` and ``cells`` (other columns kept)."""
+    text = C.strip_line_marks("line")
+    kept = [c for c in data.columns if c != "line"]
+    return (
+        data.selectExpr("*", f"{text} AS text")
+        .where(F.col("text") != F.lit(""))
+        .selectExpr(
+            *kept,
+            "line",
+            f"{C.has_quote('text')} AS quoted",
+            # A line with a quote left open gets no cells, so it never fits.
+            f"{C.line_cells('text')} AS cells",
+        )
+    )
+
+
+def _salted(
+    lines: DataFrame, data: DataFrame, headers: DataFrame, hot_file_lines: int
+) -> tuple[DataFrame, DataFrame]:
+    """Data lines and headers with a ``salt`` column that splits hot files.
+
+    A file with more than ``hot_file_lines`` lines gets ``ceil(lines /
+    hot_file_lines)`` salts: its lines are spread over them by a hash of the
+    line number, and its header row is repeated once per salt. Other files
+    have the single salt 0. Finding hot files is one narrow aggregate over
+    ``file_name``; their list, a few rows, is broadcast after a size check.
+    """
+    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+    hot = per_file.where(F.col("n") > F.lit(hot_file_lines)).select(
+        "file_name", F.ceil(F.col("n") / F.lit(hot_file_lines)).cast("int").alias("salts")
+    )
+    hot = broadcast_if_small(hot)
+    data = (
+        data.join(hot, "file_name", "left")
+        .withColumn(
+            "salt",
+            F.when(F.col("salts").isNull(), F.lit(0)).otherwise(
+                F.pmod(F.xxhash64("line_no"), F.col("salts").cast("bigint")).cast("int")
+            ),
+        )
+        .drop("salts")
+    )
+    headers = (
+        headers.join(hot, "file_name", "left")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - F.lit(1))))
+        .drop("salts")
+    )
+    return data, headers
+
+
+# A file with more lines than this is split across several tasks when the
+# lines are shuffled by file.
+HOT_FILE_LINES = 1_000_000
 
 
 def checked_lines(
     lines: DataFrame,
     dedupe: bool = True,
     max_broadcast_files: int = BROADCAST_ROW_LIMIT,
+    hot_file_lines: int = HOT_FILE_LINES,
 ) -> DataFrame:
     """Every non-blank data line with its file's header attached.
 
@@ -103,25 +160,28 @@ def checked_lines(
     ``cells`` (see ``csv_cells.line_cells``; null when a quote is left open)
     and ``fits`` (as many cells as the header). Lines of files without a
     readable header are left out. ``dedupe`` collapses copies of a line.
+
+    With few files (at most ``max_broadcast_files``, counted first) the
+    headers are broadcast, and the only shuffle is the one that collapses
+    copies. With more, the lines are shuffled once by file, hot files split
+    by salt (see ``_salted``); collapsing copies and the sort-merge join
+    with the headers both reuse that partitioning.
     """
     data = lines.where(F.col("line_no") > F.lit(1)).select("file_name", "line_no", "line")
-    # Parsing is CPU-heavy: make sure it runs on every core. The distinct
-    # shuffles the lines anyway; without it a small input is spread.
-    data = data.distinct() if dedupe else spread_small_input(data)
-    text = C.strip_line_marks("line")
-    data = (
-        data.selectExpr("*", f"{text} AS text")
-        .where(F.col("text") != F.lit(""))
-        .selectExpr(
-            "file_name",
-            "line_no",
-            "line",
-            f"{C.has_quote('text')} AS quoted",
-            # A line with a quote left open gets no cells, so it never fits.
-            f"{C.line_cells('text')} AS cells",
-        )
-    )
-    joined = data.join(_headers(lines, max_broadcast_files), "file_name", "inner")
+    headers = _header_table(lines)
+    # Count files from two narrow columns before deciding to broadcast.
+    files = lines.where(F.col("line_no") == F.lit(1)).select("file_name").limit(max_broadcast_files + 1).count()
+    if files <= max_broadcast_files:
+        # Parsing is CPU-heavy: make sure it runs on every core. The distinct
+        # shuffles the lines anyway; without it a small input is spread.
+        data = data.distinct() if dedupe else spread_small_input(data)
+        joined = _with_cells(data).join(F.broadcast(headers), "file_name", "inner")
+    else:
+        data, headers = _salted(lines, data, headers, hot_file_lines)
+        data = data.repartition("file_name", "salt")
+        if dedupe:
+            data = data.distinct()
+        joined = _with_cells(data).join(headers, ["file_name", "salt"], "inner").drop("salt")
     return joined.selectExpr("*", "coalesce(size(cells) = n_cols, false) AS fits")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -10,7 +11,7 @@ from coinframe.sources import export_lines as X
 from coinframe.sources.export_lines import LINE_KEYS
 from coinframe.sources.tables import MARKET_CSV_LINES, read_table
 from coinframe.streaming.report_stream import LINES_SCHEMA
-from tests.conftest import assert_rows_equal, duck, plan_text
+from tests.conftest import assert_rows_equal, duck, final_plan, plan_text
 from tests.plain_csv import read_lines
 
 DOC_HEADER = (
@@ -195,3 +196,17 @@ def test_export_jobs_match_duckdb(spark, request, folder, scratch):
         con.execute(X.EXPORT_LINES_SCHEMA_SQL).fetchall(),
         ordered=True,
     )
+
+
+def test_many_files_plan_shuffles_lines_once_and_splits_hot_files(spark, odd_dir):
+    table = read_table(spark, odd_dir, MARKET_CSV_LINES)
+    expected = [tuple(r) for r in X.scan_export_lines(table).collect()]
+    # Treat every file as too many to broadcast and every file over 300 lines as hot.
+    checked = X.checked_lines(table, dedupe=True, max_broadcast_files=1, hot_file_lines=300)
+    salted = checked.where("fits").selectExpr("file_name", "line_no", *X._typed_columns())
+    assert_rows_equal([tuple(r) for r in salted.collect()], expected)
+    plan = final_plan(salted)
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert re.search(r"Join \[file_name#\d+, salt#\d+\]", plan)
+    lines_exchanges = [l for l in plan.splitlines() if "Exchange hashpartitioning(file_name" in l and "line_no" in l]
+    assert lines_exchanges == []
