@@ -94,22 +94,36 @@ def split_cells(line: str) -> str:
 
 
 def line_cells(line: str) -> str:
-    """Cells of a line for binding, or null when a quote is left open.
+    """Raw cells of a line for binding, or null when a quote is left open.
 
-    A line without quotes is a plain split on commas, so its empty cells
-    stay empty strings (``bound_cell`` turns them into nulls); a quoted line
-    is cut by the cell pattern and its cells unquoted.
+    A line without quotes is a plain split on commas; a quoted line is cut
+    by the cell pattern and keeps its quotes until ``bound_cell`` takes a
+    cell out. No lambda is involved, so the expression stays in Spark's
+    generated code.
     """
     return (
         f"(CASE WHEN NOT {has_quote(line)} THEN split({line}, ',', -1) "
-        f"WHEN {line} RLIKE {sql_string(WELL_FORMED_LINE)} THEN {split_cells(line)} END)"
+        f"WHEN {line} RLIKE {sql_string(WELL_FORMED_LINE)} "
+        f"THEN regexp_extract_all(concat(',', {line}), {sql_string(CELL_AFTER_COMMA)}, 1) END)"
     )
 
 
-def bound_cell(cells: str, quoted: str, position: str) -> str:
+def cell_value(raw: str) -> str:
+    """Value of a raw cell taken from ``line_cells`` (see ``unquote``).
+
+    Only cells of quoted lines can start with a quote, so no per-line test
+    is needed, which keeps the generated code small.
+    """
+    return (
+        f"(CASE WHEN startswith({raw}, '\"') THEN replace(substring({raw}, 2, length({raw}) - 2), '\"\"', '\"') "
+        f"ELSE nullif({raw}, '') END)"
+    )
+
+
+def bound_cell(cells: str, position: str) -> str:
     """Value at a 0-based ``position`` of ``line_cells``; null when the
     position is missing (-1) or the cell is empty."""
-    return f"(CASE WHEN {quoted} THEN get({cells}, {position}) ELSE nullif(get({cells}, {position}), '') END)"
+    return cell_value(f"get({cells}, {position})")
 
 
 def has_text(cell: str) -> str:
@@ -137,7 +151,9 @@ def parse_double(cell: str, special_words: bool = False) -> str:
     if special_words:
         words = ", ".join(sql_string(w) for w in SPECIAL_DOUBLE_WORDS)
         accepted = f"({accepted} OR {cell} IN ({words}))"
-    return f"(CASE WHEN {accepted} THEN try_cast({cell} AS DOUBLE) END)"
+    # A decimal number always converts (overflow gives infinity), so the
+    # plain cast is safe; the special words are Spark's own spellings.
+    return f"(CASE WHEN {accepted} THEN CAST({cell} AS DOUBLE) END)"
 
 
 def parse_timestamp(cell: str) -> str:

@@ -92,7 +92,7 @@ def _header_table(lines: DataFrame) -> DataFrame:
 
 
 def _with_cells(data: DataFrame) -> DataFrame:
-    """Non-blank lines with ``quoted`` and ``cells`` (other columns kept)."""
+    """Non-blank lines with their raw ``cells`` (other columns kept)."""
     text = C.strip_line_marks("line")
     kept = [c for c in data.columns if c != "line"]
     return (
@@ -101,7 +101,6 @@ def _with_cells(data: DataFrame) -> DataFrame:
         .selectExpr(
             *kept,
             "line",
-            f"{C.has_quote('text')} AS quoted",
             # A line with a quote left open gets no cells, so it never fits.
             f"{C.line_cells('text')} AS cells",
         )
@@ -182,20 +181,38 @@ def checked_lines(
         if dedupe:
             data = data.distinct()
         joined = _with_cells(data).join(headers, ["file_name", "salt"], "inner").drop("salt")
-    return joined.selectExpr("*", "coalesce(size(cells) = n_cols, false) AS fits")
+    fits = "coalesce(size(cells) = n_cols, false)"
+    # Cells of a line that does not fit its header are dropped, so nothing
+    # is bound from them.
+    others = [c for c in joined.columns if c != "cells"]
+    return joined.selectExpr(*others, f"CASE WHEN {fits} THEN cells END AS cells", f"{fits} AS fits")
 
 
 def bound_value(name: str) -> str:
     """SQL text of the cell of known column ``name`` on a checked line."""
-    return C.bound_cell("cells", "quoted", _position_column(name))
+    return C.bound_cell("cells", _position_column(name))
+
+
+def _value_column(name: str) -> str:
+    return f"`value__{name}`"
+
+
+def _bound_values() -> list[str]:
+    """SQL binding the text of every known export column on a checked line."""
+    return [f"{bound_value(name)} AS {_value_column(name)}" for name in EXPORT_CELL_TYPES]
 
 
 def _typed_columns(keep: str | None = None) -> list[str]:
-    """SQL of the fourteen export columns parsed from a checked line's cells;
-    null on lines where ``keep`` is false."""
+    """SQL of the fourteen export columns parsed from the bound values (see
+    ``_bound_values``); null on lines where ``keep`` is false.
+
+    Binding and typing are two projections: each compiles to a method small
+    enough for the JVM to optimise, where one projection doing both would
+    not be.
+    """
     columns = []
     for f in EXPORT_SCHEMA.fields:
-        typed = f"CAST({C.parse_as(bound_value(f.name), EXPORT_CELL_TYPES[f.name])} AS {f.dataType.simpleString()})"
+        typed = C.parse_as(_value_column(f.name), EXPORT_CELL_TYPES[f.name])
         if keep is not None:
             typed = f"CASE WHEN {keep} THEN {typed} END"
         columns.append(f"{typed} AS `{f.name}`")
@@ -210,8 +227,14 @@ def scan_export_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW
     ``file_name, line_no`` and the fourteen export columns. Empty cells and
     cells that fail their column's type are null; text is kept exactly.
     """
-    checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files)
-    return checked.where(F.col("fits")).selectExpr("file_name", "line_no", *_typed_columns())
+    return typed_rows(checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files))
+
+
+def typed_rows(checked: DataFrame) -> DataFrame:
+    """``file_name, line_no`` and the fourteen typed export columns of the
+    lines of ``checked_lines`` that fit their header."""
+    bound = checked.where(F.col("fits")).selectExpr("file_name", "line_no", *_bound_values())
+    return bound.selectExpr("file_name", "line_no", *_typed_columns())
 
 
 def classify_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -226,30 +249,29 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LI
     """
     checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files)
     typed_names = [name for name, kind in EXPORT_CELL_TYPES.items() if kind != "string"]
-    typed = checked.selectExpr(
-        "file_name",
-        "line_no",
-        "line",
-        "header",
-        "fits",
-        *_typed_columns(keep="fits"),
-        *[
-            f"CASE WHEN {C.has_text(bound_value(name))} THEN {_position_column(name)} END AS `given__{name}`"
-            for name in typed_names
-        ],
+    bound = checked.selectExpr(
+        "file_name", "line_no", "line", "header", "fits", *_bound_values(),
+        *[_position_column(name) for name in typed_names],
+    )
+    # Lines that do not fit have no cells, so their typed columns are null.
+    typed = bound.selectExpr(
+        "file_name", "line_no", "line", "header", "fits", *_typed_columns(),
+        *[_value_column(name) for name in typed_names], *[_position_column(name) for name in typed_names],
     )
     # A cell that holds text but came out null failed its type; the failing
     # cell that comes first in the header names the line's bad column.
-    first_bad = "least(" + ", ".join(f"CASE WHEN `{n}` IS NULL THEN `given__{n}` END" for n in typed_names) + ")"
+    first_bad = "least(" + ", ".join(
+        f"CASE WHEN `{n}` IS NULL AND {_value_column(n)} != '' THEN {_position_column(n)} END" for n in typed_names
+    ) + ")"
     with_reason = typed.selectExpr(
         "*",
         f"CASE WHEN NOT fits THEN '{FIELD_COUNT}' WHEN {first_bad} IS NOT NULL THEN '{BAD_VALUE}' END AS reason",
-        f"CASE WHEN fits THEN get(header, {first_bad}) END AS bad_column",
+        f"get(header, {first_bad}) AS bad_column",
     )
     return with_reason.selectExpr(
         "CASE WHEN reason IS NULL THEN 'valid' ELSE 'quarantined' END AS status",
         *QUARANTINE_COLUMNS,
-        *[f"CASE WHEN reason IS NULL THEN `{name}` END AS `{name}`" for name in EXPORT_SCHEMA.fieldNames()],
+        *[f"`{name}`" for name in EXPORT_SCHEMA.fieldNames()],
     )
 
 
@@ -308,11 +330,8 @@ def infer_export_schema(lines: DataFrame, max_broadcast_files: int = BROADCAST_R
     map-side into one small row per column and task.
     """
     checked = checked_lines(lines, dedupe=False, max_broadcast_files=max_broadcast_files)
-    pairs = checked.where(F.col("fits")).selectExpr("quoted", "inline(arrays_zip(header, cells))")
-    values = pairs.selectExpr(
-        "header AS column_name",
-        "CASE WHEN quoted THEN cells ELSE nullif(cells, '') END AS value",
-    )
+    pairs = checked.where(F.col("fits")).selectExpr("inline(arrays_zip(header, cells))")
+    values = pairs.selectExpr("header AS column_name", f"{C.cell_value('cells')} AS value")
     # Each non-empty cell's narrowest type, found in one pass; empty cells
     # have none, so bool_and passes over them.
     kinds = values.selectExpr(
@@ -357,14 +376,15 @@ def scan_export_lines_inferred(lines: DataFrame, max_broadcast_files: int = BROA
     """
     inferred = infer_export_schema(lines, max_broadcast_files).collect()
     checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files)
-    columns = []
-    for row in inferred:
+    bound, typed = [], []
+    for i, row in enumerate(inferred):
         position = f"CAST(array_position(header, {C.sql_string(row.column_name)}) - 1 AS INT)"
-        cell = C.bound_cell("cells", "quoted", position)
-        typed = C.parse_as(cell, row.data_type, special_words=True)
+        bound.append(f"{C.bound_cell('cells', position)} AS `value__{i}`")
+        parsed = C.parse_as(f"`value__{i}`", row.data_type, special_words=True)
         name = row.column_name.replace("`", "``")
-        columns.append(f"CAST({typed} AS {_SPARK_TYPES[row.data_type].simpleString()}) AS `{name}`")
-    return checked.where(F.col("fits")).selectExpr("file_name", "line_no", *columns)
+        typed.append(f"CAST({parsed} AS {_SPARK_TYPES[row.data_type].simpleString()}) AS `{name}`")
+    values = checked.where(F.col("fits")).selectExpr("file_name", "line_no", *bound)
+    return values.selectExpr("file_name", "line_no", *typed)
 
 
 # DuckDB statements stating what the export-line jobs return over the

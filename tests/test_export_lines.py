@@ -203,7 +203,7 @@ def test_many_files_plan_shuffles_lines_once_and_splits_hot_files(spark, odd_dir
     expected = [tuple(r) for r in X.scan_export_lines(table).collect()]
     # Treat every file as too many to broadcast and every file over 300 lines as hot.
     checked = X.checked_lines(table, dedupe=True, max_broadcast_files=1, hot_file_lines=300)
-    salted = checked.where("fits").selectExpr("file_name", "line_no", *X._typed_columns())
+    salted = X.typed_rows(checked)
     assert_rows_equal([tuple(r) for r in salted.collect()], expected)
     plan = final_plan(salted)
     assert plan.count("REPARTITION_BY_COL") == 1
