@@ -26,20 +26,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinframe.plans import generate, report
 from coinframe.sources import csv_files, export_lines
-from coinframe.sources.export_files import read_export_lines
+from coinframe.sources.export_files import stage_export_lines
 from coinframe.sources.tables import MARKET_CSV_LINES, MARKET_RECORDS, read_table
 from coinframe.streaming.report_stream import ReportStream
 
 
 def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export lines: raw files are numbered once into ``output/lines``."""
     if args.csv:
-        return read_export_lines(spark, args.csv)
+        return stage_export_lines(spark, args.csv, f"{args.output.rstrip('/')}/lines")
     return read_table(spark, args.tables, MARKET_CSV_LINES)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.csv:
-        records = export_lines.scan_export_lines(read_export_lines(spark, args.csv))
+        records = export_lines.scan_export_lines(_lines(spark, args))
     else:
         records = read_table(spark, args.tables, MARKET_RECORDS)
     run = report.run_report(records, args.output, args.profile, partitions=args.partitions)

@@ -48,7 +48,6 @@ def read_export_lines(
     raw = spark.read.text(paths).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
-        _decoded_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
     )
@@ -56,9 +55,11 @@ def read_export_lines(
         F.count(F.lit(1)).alias("lines"), F.min("row_id").alias("first_id")
     )
     in_file = Window.partitionBy("file_path").orderBy("split_start")
+    # The file name is decoded here, once per split rather than per line.
     splits = splits.select(
         "file_path",
         "split_start",
+        _decoded_name(F.element_at(F.split(F.col("file_path"), "/"), -1)).alias("file_name"),
         "first_id",
         (F.sum("lines").over(in_file) - F.col("lines") + F.lit(1)).alias("first_line"),
     )
@@ -68,3 +69,20 @@ def read_export_lines(
         (F.col("first_line") + F.col("row_id") - F.col("first_id")).alias("line_no"),
         "line",
     )
+
+
+def stage_export_lines(
+    spark: SparkSession,
+    path: str | list[str],
+    table_dir: str,
+    max_broadcast_splits: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Number the lines of the export files at ``path`` once and keep them
+    as a Parquet lines table in ``table_dir`` (replacing that folder).
+
+    Returns the table read back. Later jobs read it column by column, find
+    header lines through the Parquet filter on ``line_no``, and never redo
+    the numbering, which needs two passes over the text.
+    """
+    read_export_lines(spark, path, max_broadcast_splits).write.mode("overwrite").parquet(table_dir)
+    return spark.read.parquet(table_dir)

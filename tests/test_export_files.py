@@ -55,3 +55,16 @@ def test_scan_of_files_equals_scan_of_table(spark, sf_small, scratch):
     from_files = scan_export_lines(read_export_lines(spark, scratch))
     from_table = scan_export_lines(table)
     assert_rows_equal([tuple(r) for r in from_files.collect()], [tuple(r) for r in from_table.collect()])
+
+
+def test_staged_lines_table_equals_direct_reading(spark, sf_small, scratch):
+    from coinframe.sources.export_files import stage_export_lines
+
+    table = read_table(spark, sf_small, MARKET_CSV_LINES)
+    files: dict[str, list[str]] = {}
+    for r in sorted(table.collect(), key=lambda r: (r.file_name, r.line_no)):
+        files.setdefault(r.file_name, []).append(r.line.rstrip("\r"))
+    write_files(urlparse(scratch).path + "/files", files, "\n")
+    staged = stage_export_lines(spark, f"{scratch}/files", f"{scratch}/lines")
+    direct = read_export_lines(spark, f"{scratch}/files")
+    assert_rows_equal([tuple(r) for r in staged.collect()], [tuple(r) for r in direct.collect()])
