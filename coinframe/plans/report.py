@@ -17,6 +17,7 @@ value)``; ``group_key`` is the coin or region, null for one-row analyses.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,8 @@ from coinframe.schema import ANALYSIS_COLUMNS
 from coinframe.sources.csv_files import write_csv
 from coinframe.sources.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 BASELINE = "baseline"
 CACHED = "cached"
 PROFILES = (BASELINE, CACHED)
@@ -243,6 +246,7 @@ def run_report(
         return ReportRun(results, report_path, avg_path)
     if profile == CACHED:
         spread, count = rebalance(records.select(*ANALYSIS_COLUMNS), partitions)
+        _log.info("records spread over %d partitions", count)
         with cached(spread) as table:
             results = materialize(stack_report(report_cells(table), CACHED, digits), report_path)
             write_csv(avg_price_rows(results, sort=False), avg_path, single_file=False, header=False)
