@@ -93,6 +93,12 @@ def _merged() -> list[Column]:
     ]
 
 
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Cells with one row per (crypto_type, region), merging rows of the same
+    pair (for example, cells of several batches)."""
+    return cells.groupBy(*CELL_KEYS).agg(*_merged())
+
+
 def _mean(total: str, count: str) -> Column:
     return F.when(F.col(count) > F.lit(0), F.col(total) / F.col(count).cast("double"))
 

@@ -21,6 +21,12 @@ rewrites the same output: progress and running totals survive restarts
 without loss or double counting. Late rows need no special care: cells are
 keyed by coin and region, not time, so nothing is dropped for lateness.
 The report at any moment merges all cells (see ``coinframe.plans.report``).
+
+A long-running stream leaves one small cells folder per batch. ``compact``
+merges every batch written so far into a snapshot ``state/snapshots/upto=<id>``;
+a report then reads the newest snapshot plus only the batches after it, so
+its cost no longer grows with the number of batches. Batch folders are kept:
+a batch replayed after the snapshot rewrites a folder the report skips.
 """
 
 from __future__ import annotations
@@ -32,7 +38,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from coinframe.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
-from coinframe.plans.report import BASELINE, report_cells, stack_report
+from coinframe.plans.report import BASELINE, merge_cells, report_cells, stack_report
 from coinframe.schema import ANALYSIS_COLUMNS, RECORD_SCHEMA
 from coinframe.sources.export_lines import scan_export_lines
 
@@ -131,7 +137,39 @@ class ReportStream:
         """Keep processing newly landed files every ``every`` until stopped."""
         return self._writer().trigger(processingTime=every).start()
 
+    @property
+    def snapshots_dir(self) -> str:
+        return f"{self.state_dir}/snapshots"
+
+    def _snapshot_schema(self) -> T.StructType:
+        fields = [f for f in self._cells_schema().fields if f.name != "batch_id"]
+        return T.StructType(fields + [T.StructField("upto", T.LongType())])
+
+    def _latest_snapshot(self) -> int | None:
+        snapshots = self._read_state(self.snapshots_dir, self._snapshot_schema())
+        return snapshots.agg(F.max("upto")).first()[0]
+
+    def _current_cells(self) -> DataFrame:
+        """The newest snapshot plus the batches written after it."""
+        cells = self._read_state(self.cells_dir, self._cells_schema())
+        upto = self._latest_snapshot()
+        if upto is None:
+            return cells.drop("batch_id")
+        newer = cells.where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
+        snapshot = self._read_state(self.snapshots_dir, self._snapshot_schema()).where(F.col("upto") == F.lit(upto))
+        return snapshot.drop("upto").unionByName(newer)
+
+    def compact(self) -> int | None:
+        """Merge every batch written so far into a new snapshot; returns the
+        last batch id it covers (None when no batch was written)."""
+        cells = self._read_state(self.cells_dir, self._cells_schema())
+        upto = cells.agg(F.max("batch_id")).first()[0]
+        if upto is None or upto == self._latest_snapshot():
+            return upto
+        merged = merge_cells(self._current_cells())
+        merged.write.mode("overwrite").parquet(f"{self.snapshots_dir}/upto={upto}")
+        return upto
+
     def report(self, profile: str = BASELINE, digits: int = 2) -> DataFrame:
         """The stacked report over every file taken so far."""
-        cells = self._read_state(self.cells_dir, self._cells_schema()).drop("batch_id")
-        return stack_report(cells, profile, digits)
+        return stack_report(self._current_cells(), profile, digits)

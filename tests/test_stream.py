@@ -61,3 +61,21 @@ def test_report_of_empty_state(spark, scratch):
     stream = ReportStream(spark, f"{scratch}/landing", f"{scratch}/state")
     got = {(r.analysis, r.metric): r.value for r in stream.report().collect()}
     assert got[("row_count", "row_count")] == 0.0
+
+
+def test_compaction_keeps_the_report(spark, sf_small, scratch):
+    lines = read_table(spark, sf_small, MARKET_CSV_LINES)
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    land(lines.where(F.col("file_name") == F.lit(names[0])), landing)
+    stream = ReportStream(spark, landing, state, max_files_per_trigger=1)
+    stream.run_available()
+    assert stream.compact() == 0
+    land(lines.where(F.col("file_name") != F.lit(names[0])), landing)
+    stream.run_available()
+    expected = [tuple(r) for r in report.market_report(scan_export_lines(lines)).collect()]
+    assert_rows_equal([tuple(r) for r in stream.report().collect()], expected)
+    last = stream.compact()
+    assert last is not None and last > 0
+    assert_rows_equal([tuple(r) for r in stream.report().collect()], expected)
+    assert stream.compact() == last
