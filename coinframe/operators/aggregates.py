@@ -42,9 +42,13 @@ def avg_price(
     if skip_nulls:
         rows = rows.where(F.col(value).isNotNull())
     result = rows.groupBy(by).agg(maybe_round(F.avg(value), digits).alias(name))
-    if sort:
-        result = result.orderBy(F.col(name).desc_nulls_last(), F.col(by).asc_nulls_last())
-    return result
+    return result.orderBy(*avg_price_order(name, by)) if sort else result
+
+
+def avg_price_order(name: str = "avg_price_usd", by: str = "crypto_type") -> list:
+    """Sort order of ``avg_price`` results: mean descending (NaN first,
+    nulls last), then the key."""
+    return [F.col(name).desc_nulls_last(), F.col(by).asc_nulls_last()]
 
 
 def avg_price_schema(name: str = "avg_price_usd", by: str = "crypto_type") -> T.StructType:

@@ -167,7 +167,8 @@ def market_csv_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_sink_single(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rounded mean price per coin written as one headed CSV file, read back."""
     path = fresh_dir(spark, "csv_sink_single") + "/avg_price_by_crypto"
-    csv_files.write_csv(aggregates.avg_price(_records(spark, base_dir)), path, single_file=True, header=True)
+    means = aggregates.avg_price(_records(spark, base_dir), sort=False)
+    csv_files.write_csv(means, path, single_file=True, header=True, order_by=aggregates.avg_price_order())
     return csv_files.read_csv(spark, path, aggregates.avg_price_schema(), header=True)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coinframe.functions.rounding import duckdb_round_sql, maybe_round
+from coinframe.operators.aggregates import avg_price_order
 from coinframe.operators.layout import cached, rebalance
 from coinframe.schema import ANALYSIS_COLUMNS
 from coinframe.sources.csv_files import write_csv
@@ -197,15 +198,12 @@ def market_report(df: DataFrame, profile: str = BASELINE, digits: int = 2) -> Da
     return stack_report(report_cells(df.select(*ANALYSIS_COLUMNS)), profile, digits)
 
 
-def avg_price_rows(report: DataFrame, sort: bool) -> DataFrame:
+def avg_price_rows(report: DataFrame) -> DataFrame:
     """The per-coin mean prices of a stacked report as
-    ``(crypto_type, avg_price_usd)``, descending when ``sort``."""
-    rows = report.where(F.col("analysis") == F.lit("avg_price_by_crypto")).select(
+    ``(crypto_type, avg_price_usd)``, in no order (see ``avg_price_order``)."""
+    return report.where(F.col("analysis") == F.lit("avg_price_by_crypto")).select(
         F.col("group_key").alias("crypto_type"), F.col("value").alias("avg_price_usd")
     )
-    if sort:
-        rows = rows.orderBy(F.col("avg_price_usd").desc_nulls_last(), F.col("crypto_type").asc_nulls_last())
-    return rows
 
 
 @dataclass
@@ -248,14 +246,14 @@ def run_report(
     avg_path = f"{base}/avg_price_by_crypto"
     if profile == BASELINE:
         results = materialize(market_report(records, BASELINE, digits), report_path)
-        write_csv(avg_price_rows(results, sort=True), avg_path, single_file=True, header=True)
+        write_csv(avg_price_rows(results), avg_path, single_file=True, header=True, order_by=avg_price_order())
         return ReportRun(results, report_path, avg_path)
     if profile == CACHED:
         spread, count = rebalance(records.select(*ANALYSIS_COLUMNS), partitions)
         _log.info("records spread over %d partitions", count)
         with cached(spread) as table:
             results = materialize(stack_report(report_cells(table), CACHED, digits), report_path)
-            write_csv(avg_price_rows(results, sort=False), avg_path, single_file=False, header=False)
+            write_csv(avg_price_rows(results), avg_path, single_file=False, header=False)
         return ReportRun(results, report_path, avg_path, count)
     raise ValueError(f"unknown report profile {profile!r}")
 

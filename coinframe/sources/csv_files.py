@@ -49,15 +49,20 @@ def write_csv(
     header: bool = True,
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
     timestamp_format: str = MICROSECOND_TIMESTAMPS,
+    order_by: list | None = None,
 ) -> str:
     """Write ``df`` as comma-separated files into ``path``, replacing only that
     folder's contents.
 
     ``single_file`` writes exactly one data file through one task and keeps
-    the row order of a sorted ``df``; use it for small results only. Without
-    it every task writes its own part files and no order is kept.
+    the row order of a sorted ``df``; use it for small results only. With
+    ``order_by`` the rows are sorted inside that one task, which needs no
+    range-partitioning pass. Without ``single_file`` every task writes its own
+    part files and no order is kept.
     """
     out = df.coalesce(1) if single_file else df
+    if single_file and order_by:
+        out = out.sortWithinPartitions(*order_by)
     writer = out.write.mode("overwrite").option("header", str(bool(header)).lower())
     for key, value in _WRITE_OPTIONS.items():
         writer = writer.option(key, value)
