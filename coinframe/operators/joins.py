@@ -46,6 +46,26 @@ def enrich(
     return joined.drop("__dim_key")
 
 
+def unmatched_keys(
+    df: DataFrame,
+    dim: DataFrame,
+    on: str = "exchange",
+    name: str = "record_count",
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Rows of ``df`` per ``on`` value that has no row in ``dim``, largest
+    first: what an ``enrich`` leaves without attributes.
+
+    A null key never matches, so it forms its own group. The dimension is
+    broadcast after a size check, the anti-join needs no shuffle of ``df``,
+    and the count combines map-side.
+    """
+    keys = broadcast_if_small(dim.select(F.col(on).alias("__dim_key")).distinct(), max_broadcast_rows)
+    missing = df.select(on).join(keys, F.col(on) == keys["__dim_key"], "left_anti")
+    counts = missing.groupBy(on).agg(F.count(F.lit(1)).alias(name))
+    return counts.orderBy(F.col(name).desc(), F.col(on).asc_nulls_last())
+
+
 # DuckDB statement stating what enrich returns over the two views.
 ENRICH_EXCHANGE_SQL = """
 SELECT m.record_id, m.exchange, e.founded_year, e.hq, e.regulated
@@ -55,3 +75,9 @@ ENRICHED_RECORDS_SQL = """
 SELECT m.*, e.founded_year, e.hq, e.regulated
 FROM market_records m LEFT JOIN exchange_profiles e ON m.exchange = e.exchange
 """
+UNKNOWN_EXCHANGES_SQL = """
+SELECT m.exchange, count(*) AS record_count
+FROM market_records m
+WHERE NOT EXISTS (SELECT 1 FROM exchange_profiles e WHERE e.exchange = m.exchange)
+GROUP BY m.exchange ORDER BY record_count DESC, m.exchange NULLS LAST
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coinframe.operators import aggregates, filters, layout, measures, ordering
+from coinframe.operators import joins
 from coinframe.operators.joins import enrich
 from coinframe.plans import checklist, generate, report
 from coinframe.schema import EXPORT_COLUMNS, EXPORT_SCHEMA, RECORD_COLUMNS
@@ -104,6 +105,11 @@ def enrich_exchange(spark: SparkSession, base_dir: str) -> DataFrame:
     return enriched.select("record_id", "exchange", "founded_year", "hq", "regulated")
 
 
+def unknown_exchanges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per exchange name missing from the exchange dimension."""
+    return joins.unmatched_keys(_records(spark, base_dir), _exchanges(spark, base_dir), "exchange")
+
+
 def sort_desc(spark: SparkSession, base_dir: str) -> DataFrame:
     """All records by price, highest first, ties by record id."""
     return ordering.sort_desc(_records(spark, base_dir), "price_usd", ("record_id",))

@@ -149,3 +149,17 @@ def test_checklist(spark, sf_small):
     assert_rows_equal(
         rows(jobs.dataset_checklist(spark, sf_small)), duck(sf_small).execute(checklist.DATASET_CHECKLIST_SQL).fetchall()
     )
+
+
+def test_unknown_exchanges(spark, odd_dir):
+    dim = spark.createDataFrame([("Veldex", 2012, "North Isles", True)], "exchange string, founded_year int, hq string, regulated boolean")
+    data = [
+        record(1, "A", "B", 1.0, True, 1.0, 1.0, 1.0, exchange="Veldex"),
+        record(2, "A", "B", 1.0, True, 1.0, 1.0, 1.0, exchange="veldex"),
+        record(3, "A", "B", 1.0, True, 1.0, 1.0, 1.0, exchange="veldex"),
+        record(4, "A", "B", 1.0, True, 1.0, 1.0, 1.0, exchange=None),
+    ]
+    got = rows(joins.unmatched_keys(spark.createDataFrame(data, RECORD_SCHEMA), dim))
+    assert got == [("veldex", 2), (None, 1)]
+    expected = duck(odd_dir).execute(joins.UNKNOWN_EXCHANGES_SQL).fetchall()
+    assert_rows_equal(rows(jobs.unknown_exchanges(spark, odd_dir)), expected, ordered=True)
