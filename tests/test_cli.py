@@ -29,3 +29,12 @@ def test_validate_and_cached_report_from_tables(spark, sf_small, scratch, capsys
     assert main(["report", "--tables", sf_small, "--profile", "cached", "--partitions", "4", "--output", f"{scratch}/r"], spark) == 0
     out = capsys.readouterr().out
     assert "partitions: 4" in out and "field_count" in out
+
+
+def test_stream_once_over_landed_lines(spark, sf_small, scratch, capsys):
+    lines = spark.read.parquet(f"{sf_small}/market_csv_lines.parquet")
+    lines.repartition("file_name").write.parquet(f"{scratch}/landing")
+    args = ["stream", "--landing", f"{scratch}/landing", "--state", f"{scratch}/state", "--once", "--max-files", "2"]
+    assert main(args, spark) == 0
+    out = capsys.readouterr().out
+    assert "row_count" in out and "avg_price_by_crypto" in out
