@@ -151,6 +151,7 @@ def checked_lines(
     dedupe: bool = True,
     max_broadcast_files: int = BROADCAST_ROW_LIMIT,
     hot_file_lines: int = HOT_FILE_LINES,
+    known_files: int | None = None,
 ) -> DataFrame:
     """Every non-blank data line with its file's header attached.
 
@@ -164,12 +165,16 @@ def checked_lines(
     headers are broadcast, and the only shuffle is the one that collapses
     copies. With more, the lines are shuffled once by file, hot files split
     by salt (see ``_salted``); collapsing copies and the sort-merge join
-    with the headers both reuse that partitioning.
+    with the headers both reuse that partitioning. ``known_files``, an upper
+    bound on the number of files when the caller has one, skips the count.
     """
     data = lines.where(F.col("line_no") > F.lit(1)).select("file_name", "line_no", "line")
     headers = _header_table(lines)
     # Count files from two narrow columns before deciding to broadcast.
-    files = lines.where(F.col("line_no") == F.lit(1)).select("file_name").limit(max_broadcast_files + 1).count()
+    if known_files is not None:
+        files = known_files
+    else:
+        files = lines.where(F.col("line_no") == F.lit(1)).select("file_name").limit(max_broadcast_files + 1).count()
     if files <= max_broadcast_files:
         # Parsing is CPU-heavy: make sure it runs on every core. The distinct
         # shuffles the lines anyway; without it a small input is spread.
@@ -219,7 +224,9 @@ def _typed_columns(keep: str | None = None) -> list[str]:
     return columns
 
 
-def scan_export_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def scan_export_lines(
+    lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT, known_files: int | None = None
+) -> DataFrame:
     """Typed market rows from export lines, bound by each file's header.
 
     One row per distinct ``(file_name, line_no)`` data line that is well
@@ -227,7 +234,8 @@ def scan_export_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW
     ``file_name, line_no`` and the fourteen export columns. Empty cells and
     cells that fail their column's type are null; text is kept exactly.
     """
-    return typed_rows(checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files))
+    checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files, known_files=known_files)
+    return typed_rows(checked)
 
 
 def typed_rows(checked: DataFrame) -> DataFrame:

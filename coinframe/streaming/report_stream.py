@@ -103,7 +103,10 @@ class ReportStream:
         """Fold one micro-batch of landed lines into the running totals."""
         batch.persist()
         try:
-            names = broadcast_if_small(batch.select("file_name").distinct(), self.max_broadcast_files)
+            names = batch.select("file_name").distinct()
+            # One count of the batch's file names decides both broadcasts.
+            n_names = names.count()
+            names = broadcast_if_small(names, self.max_broadcast_files, known_rows=n_names)
             earlier = self._read_state(self.seen_dir, self._seen_schema()).where(
                 F.col("batch_id") < F.lit(batch_id)
             )
@@ -112,7 +115,8 @@ class ReportStream:
             taken = earlier.select("file_name").join(names, "file_name", "left_semi").distinct()
             fresh = names.join(taken, "file_name", "left_anti")
             lines = batch.join(fresh, "file_name", "left_semi")
-            records = scan_export_lines(lines, self.max_broadcast_files).select(*ANALYSIS_COLUMNS)
+            records = scan_export_lines(lines, self.max_broadcast_files, known_files=n_names)
+            records = records.select(*ANALYSIS_COLUMNS)
             report_cells(records).write.mode("overwrite").parquet(f"{self.cells_dir}/batch_id={batch_id}")
             fresh.write.mode("overwrite").parquet(f"{self.seen_dir}/batch_id={batch_id}")
         finally:
