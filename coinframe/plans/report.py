@@ -317,7 +317,8 @@ UNION ALL SELECT 'energy_fees', NULL, 'avg_energy_kw', {r("avg(energy_consumptio
 UNION ALL SELECT 'energy_fees', NULL, 'avg_fees_usd', {r("avg(blockchain_fees_usd)")} FROM {source}
 UNION ALL SELECT 'energy_fees', NULL, 'total_fees_usd', {r("sum(blockchain_fees_usd)")} FROM {source}
 UNION ALL SELECT 'volume_stats', NULL, 'avg_volume', {r("avg(volume_usd)")} FROM {source}
-UNION ALL SELECT 'volume_stats', NULL, 'min_volume', {r("min(volume_usd) FILTER (WHERE NOT isnan(volume_usd))")} FROM {source}
+UNION ALL SELECT 'volume_stats', NULL, 'min_volume',
+  {r("min(volume_usd) FILTER (WHERE NOT isnan(volume_usd))")} FROM {source}
 UNION ALL SELECT 'volume_stats', NULL, 'max_volume', {r("max(volume_usd)")} FROM {source}
 """
 

@@ -353,7 +353,8 @@ def infer_export_schema(lines: DataFrame, max_broadcast_files: int = BROADCAST_R
         "is_boolean": "('boolean')",
     }
     stats = kinds.groupBy("column_name").agg(
-        F.count("kind").alias("n"), *[F.expr(f"bool_and(kind IN {kinds_})").alias(name) for name, kinds_ in widening.items()]
+        F.count("kind").alias("n"),
+        *[F.expr(f"bool_and(kind IN {kinds_})").alias(name) for name, kinds_ in widening.items()],
     )
     positions = (
         _header_names(lines)
@@ -408,7 +409,10 @@ def _duck_strip(line: str) -> str:
 
 
 def _duck_cells(text: str) -> str:
-    unquoted = """CASE WHEN c = '' THEN NULL WHEN starts_with(c, '"') THEN replace(substr(c, 2, length(c) - 2), '""', '"') ELSE c END"""
+    unquoted = (
+        "CASE WHEN c = '' THEN NULL "
+        """WHEN starts_with(c, '"') THEN replace(substr(c, 2, length(c) - 2), '""', '"') ELSE c END"""
+    )
     return (
         f"(CASE WHEN regexp_full_match({text}, '{_DUCK_LINE}') "
         f"THEN list_transform(regexp_extract_all(',' || {text}, ',({_DUCK_CELL})', 1), lambda c: {unquoted}) END)"
@@ -452,8 +456,10 @@ checked AS (
   WHERE m.line_no > 1 AND m.text <> ''
 )"""
 
+_DUCK_TYPES = {"timestamp_ntz": "TIMESTAMP"}
 _DUCK_TYPED = ",\n  ".join(
-    f"CAST({_duck_parse(_duck_value(f.name), EXPORT_CELL_TYPES[f.name])} AS {f.dataType.simpleString().replace('timestamp_ntz', 'TIMESTAMP')}) AS {f.name}"
+    f"CAST({_duck_parse(_duck_value(f.name), EXPORT_CELL_TYPES[f.name])} "
+    f"AS {_DUCK_TYPES.get(f.dataType.simpleString(), f.dataType.simpleString())}) AS {f.name}"
     for f in EXPORT_SCHEMA.fields
 )
 
