@@ -24,7 +24,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinframe.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from coinframe.operators.joins import broadcast_if_small
+
+# The split table has one narrow row per file split (a path and three
+# numbers, about 130 MB per million rows), so it may be broadcast up to a
+# million rows: 128 PB of input at 128 MB per split before the line join
+# would fall back to shuffling every line.
+SPLIT_BROADCAST_LIMIT = 1_000_000
 
 
 def _decoded_name(name):
@@ -36,7 +42,7 @@ def _decoded_name(name):
 def read_export_lines(
     spark: SparkSession,
     path: str | list[str],
-    max_broadcast_splits: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_splits: int = SPLIT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """``(file_name, line_no, line)`` for every line of the files at ``path``.
 
@@ -75,7 +81,7 @@ def stage_export_lines(
     spark: SparkSession,
     path: str | list[str],
     table_dir: str,
-    max_broadcast_splits: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_splits: int = SPLIT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Number the lines of the export files at ``path`` once and keep them
     as a Parquet lines table in ``table_dir`` (replacing that folder).
