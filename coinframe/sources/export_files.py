@@ -28,7 +28,7 @@ from coinframe.operators.joins import broadcast_if_small
 
 # The split table has one narrow row per file split (a path and three
 # numbers, about 130 MB per million rows), so it may be broadcast up to a
-# million rows: 128 PB of input at 128 MB per split before the line join
+# million rows: 128 TB of input at 128 MB per split before the line join
 # would fall back to shuffling every line.
 SPLIT_BROADCAST_LIMIT = 1_000_000
 
