@@ -64,7 +64,9 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    stream = ReportStream(spark, args.landing, args.state, max_files_per_trigger=args.max_files)
+    stream = ReportStream(
+        spark, args.landing, args.state, max_files_per_trigger=args.max_files, compact_every=args.compact_every
+    )
     if args.once:
         stream.run_available()
     else:
@@ -105,6 +107,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     p.add_argument("--every", default="1 minute")
     p.add_argument("--max-files", type=int, default=None)
     p.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    p.add_argument("--compact-every", type=int, default=None, help="merge running totals every N batches")
     p.set_defaults(run=_stream)
 
     args = parser.parse_args(argv)

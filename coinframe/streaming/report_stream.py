@@ -56,6 +56,8 @@ class ReportStream:
 
     ``state_dir`` holds the stream checkpoint and the running totals; it
     must be on storage every executor and a restarted driver can reach.
+    ``compact_every`` merges the running totals into a snapshot after every
+    that many batches (see ``compact``).
     """
 
     def __init__(
@@ -65,12 +67,14 @@ class ReportStream:
         state_dir: str,
         max_files_per_trigger: int | None = None,
         max_broadcast_files: int = BROADCAST_ROW_LIMIT,
+        compact_every: int | None = None,
     ) -> None:
         self.spark = spark
         self.landing_dir = landing_dir
         self.state_dir = state_dir.rstrip("/")
         self.max_files_per_trigger = max_files_per_trigger
         self.max_broadcast_files = max_broadcast_files
+        self.compact_every = compact_every
 
     @property
     def checkpoint_dir(self) -> str:
@@ -119,6 +123,8 @@ class ReportStream:
             records = records.select(*ANALYSIS_COLUMNS)
             report_cells(records).write.mode("overwrite").parquet(f"{self.cells_dir}/batch_id={batch_id}")
             fresh.write.mode("overwrite").parquet(f"{self.seen_dir}/batch_id={batch_id}")
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                self.compact()
         finally:
             batch.unpersist()
 

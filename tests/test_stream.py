@@ -79,3 +79,14 @@ def test_compaction_keeps_the_report(spark, sf_small, scratch):
     assert last is not None and last > 0
     assert_rows_equal([tuple(r) for r in stream.report().collect()], expected)
     assert stream.compact() == last
+
+
+def test_scheduled_compaction(spark, sf_small, scratch):
+    lines = read_table(spark, sf_small, MARKET_CSV_LINES)
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    land(lines, landing)
+    stream = ReportStream(spark, landing, state, max_files_per_trigger=1, compact_every=1)
+    stream.run_available()
+    assert stream._latest_snapshot() is not None
+    expected = [tuple(r) for r in report.market_report(scan_export_lines(lines)).collect()]
+    assert_rows_equal([tuple(r) for r in stream.report().collect()], expected)
