@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coinframe.functions.rounding import duckdb_round_sql, maybe_round
+from coinframe.functions.rounding import duckdb_round_sql
 from coinframe.operators.aggregates import avg_price_order
 from coinframe.operators.layout import cached, rebalance
 from coinframe.schema import ANALYSIS_COLUMNS
@@ -50,6 +50,25 @@ REPORT_COLUMNS = REPORT_SCHEMA.fieldNames()
 CELL_KEYS = ["crypto_type", "region"]
 
 
+# Cell statistics: (column, SQL aggregate over the records, SQL merge of cells).
+_CELL_STATS = [
+    ("n", "count(1)", "sum(n)"),
+    ("price_n", "count(price_usd)", "sum(price_n)"),
+    ("price_sum", "sum(price_usd)", "sum(price_sum)"),
+    ("anomalies", "count_if(is_anomaly)", "sum(anomalies)"),
+    ("normal", "count_if(NOT is_anomaly)", "sum(normal)"),
+    ("energy_n", "count(energy_consumption_kw)", "sum(energy_n)"),
+    ("energy_sum", "sum(energy_consumption_kw)", "sum(energy_sum)"),
+    ("fees_n", "count(blockchain_fees_usd)", "sum(fees_n)"),
+    ("fees_sum", "sum(blockchain_fees_usd)", "sum(fees_sum)"),
+    ("volume_n", "count(volume_usd)", "sum(volume_n)"),
+    ("volume_sum", "sum(volume_usd)", "sum(volume_sum)"),
+    ("volume_min", "min(volume_usd)", "min(volume_min)"),
+    ("volume_max", "max(volume_usd)", "max(volume_max)"),
+]
+_COUNTS = {name for name, expr, _ in _CELL_STATS if expr.startswith("count")}
+
+
 def report_cells(df: DataFrame) -> DataFrame:
     """Per (crypto_type, region) statistics the analyses are built from.
 
@@ -57,41 +76,14 @@ def report_cells(df: DataFrame) -> DataFrame:
     prices), ``anomalies``/``normal`` (true and false flags),
     ``energy_n``/``energy_sum``, ``fees_n``/``fees_sum``,
     ``volume_n``/``volume_sum``/``volume_min``/``volume_max``.
+    Expressions are Spark SQL text: one call into the JVM per column.
     """
-    return df.groupBy(*CELL_KEYS).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("price_usd").alias("price_n"),
-        F.sum("price_usd").alias("price_sum"),
-        F.count_if(F.col("is_anomaly")).alias("anomalies"),
-        F.count_if(~F.col("is_anomaly")).alias("normal"),
-        F.count("energy_consumption_kw").alias("energy_n"),
-        F.sum("energy_consumption_kw").alias("energy_sum"),
-        F.count("blockchain_fees_usd").alias("fees_n"),
-        F.sum("blockchain_fees_usd").alias("fees_sum"),
-        F.count("volume_usd").alias("volume_n"),
-        F.sum("volume_usd").alias("volume_sum"),
-        F.min("volume_usd").alias("volume_min"),
-        F.max("volume_usd").alias("volume_max"),
-    )
+    return df.groupBy(*CELL_KEYS).agg(*[F.expr(f"{expr} AS {name}") for name, expr, _ in _CELL_STATS])
 
 
 def _merged() -> list[Column]:
     """Aggregates that merge cells into coarser groups."""
-    return [
-        F.sum("n").alias("n"),
-        F.sum("price_n").alias("price_n"),
-        F.sum("price_sum").alias("price_sum"),
-        F.sum("anomalies").alias("anomalies"),
-        F.sum("normal").alias("normal"),
-        F.sum("energy_n").alias("energy_n"),
-        F.sum("energy_sum").alias("energy_sum"),
-        F.sum("fees_n").alias("fees_n"),
-        F.sum("fees_sum").alias("fees_sum"),
-        F.sum("volume_n").alias("volume_n"),
-        F.sum("volume_sum").alias("volume_sum"),
-        F.min("volume_min").alias("volume_min"),
-        F.max("volume_max").alias("volume_max"),
-    ]
+    return [F.expr(f"{merge} AS {name}") for name, _, merge in _CELL_STATS]
 
 
 def merge_cells(cells: DataFrame) -> DataFrame:
@@ -100,24 +92,18 @@ def merge_cells(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*CELL_KEYS).agg(*_merged())
 
 
-def _mean(total: str, count: str) -> Column:
-    return F.when(F.col(count) > F.lit(0), F.col(total) / F.col(count).cast("double"))
+def _mean(total: str, count: str) -> str:
+    return f"CASE WHEN {count} > 0 THEN {total} / CAST({count} AS DOUBLE) END"
 
 
-def _row(analysis: str, group_key: Column | None, metric: str, value: Column) -> Column:
-    key = F.lit(None).cast("string") if group_key is None else group_key.cast("string")
-    return F.struct(
-        F.lit(analysis).alias("analysis"),
-        key.alias("group_key"),
-        F.lit(metric).alias("metric"),
-        value.cast("double").alias("value"),
+def _row(analysis: str, group_key: str | None, metric: str, value: str) -> str:
+    key = "CAST(NULL AS STRING)" if group_key is None else f"CAST({group_key} AS STRING)"
+    return (
+        f"named_struct('analysis', '{analysis}', 'group_key', {key}, "
+        f"'metric', '{metric}', 'value', CAST({value} AS DOUBLE))"
     )
 
 
-def _count(column: str) -> Column:
-    return F.coalesce(F.col(column), F.lit(0))
-
-
 def _grouped(cells: DataFrame) -> DataFrame:
     """Cells merged per coin, per region and overall, in one aggregate.
 
@@ -126,19 +112,17 @@ def _grouped(cells: DataFrame) -> DataFrame:
     no rows; grouping by ``pad`` keeps it out of the coin and region groups.
     ``gid`` tells the sets apart: 2 per coin, 4 per region, 7 overall.
     """
-    spark = cells.sparkSession
-    zero = [F.lit(None).cast("string").alias(k) for k in CELL_KEYS]
+    zero = [f"CAST(NULL AS STRING) AS {k}" for k in CELL_KEYS]
     for field in cells.schema.fields:
-        if field.name in CELL_KEYS:
-            continue
-        is_count = field.name in ("n", "anomalies", "normal") or field.name.endswith("_n")
-        zero.append((F.lit(0) if is_count else F.lit(None)).cast(field.dataType).alias(field.name))
-    pad = spark.range(1).select(*zero, F.lit(True).alias("pad"))
-    padded = cells.withColumn("pad", F.lit(False)).unionByName(pad)
+        if field.name not in CELL_KEYS:
+            value = "0" if field.name in _COUNTS else "NULL"
+            zero.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}")
+    pad = cells.sparkSession.range(1).selectExpr(*zero, "true AS pad")
+    padded = cells.selectExpr("*", "false AS pad").unionByName(pad)
     grouped = padded.groupingSets(
         [["crypto_type", "pad"], ["region", "pad"], []], "crypto_type", "region", "pad"
-    ).agg(F.grouping_id().alias("gid"), *_merged())
-    return grouped.where((F.col("gid") == F.lit(_OVERALL)) | ~F.col("pad"))
+    ).agg(F.expr("grouping_id() AS gid"), *_merged())
+    return grouped.where(f"gid = {_OVERALL} OR NOT pad")
 
 
 _BY_COIN = 2
@@ -150,35 +134,31 @@ def _stack(grouped: DataFrame, profile: str, digits: int) -> DataFrame:
     if profile not in PROFILES:
         raise ValueError(f"unknown report profile {profile!r}")
     baseline = profile == BASELINE
-    places = digits if baseline else None
-    overall_rows = F.array(
-        _row("row_count", None, "row_count", _count("n")),
-        _row("anomaly_counts", None, "anomalies", _count("anomalies")),
-        _row("anomaly_counts", None, "normal", _count("normal")),
-        _row("energy_fees", None, "avg_energy_kw", maybe_round(_mean("energy_sum", "energy_n"), places)),
-        _row("energy_fees", None, "avg_fees_usd", maybe_round(_mean("fees_sum", "fees_n"), places)),
-        _row("energy_fees", None, "total_fees_usd", maybe_round(F.col("fees_sum"), places)),
-        _row("volume_stats", None, "avg_volume", maybe_round(_mean("volume_sum", "volume_n"), places)),
-        _row("volume_stats", None, "min_volume", maybe_round(F.col("volume_min"), places)),
-        _row("volume_stats", None, "max_volume", maybe_round(F.col("volume_max"), places)),
-    )
-    coin_row = _row(
-        "avg_price_by_crypto",
-        F.col("crypto_type"),
-        "avg_price_usd",
-        maybe_round(_mean("price_sum", "price_n"), places),
-    )
-    region_row = _row("region_counts", F.col("region"), "record_count" if baseline else "count", F.col("n"))
-    gid = F.col("gid")
+
+    def r(expr: str) -> str:
+        return f"round({expr}, {digits})" if baseline else expr
+
+    overall = [
+        _row("row_count", None, "row_count", "coalesce(n, 0)"),
+        _row("anomaly_counts", None, "anomalies", "coalesce(anomalies, 0)"),
+        _row("anomaly_counts", None, "normal", "coalesce(normal, 0)"),
+        _row("energy_fees", None, "avg_energy_kw", r(_mean("energy_sum", "energy_n"))),
+        _row("energy_fees", None, "avg_fees_usd", r(_mean("fees_sum", "fees_n"))),
+        _row("energy_fees", None, "total_fees_usd", r("fees_sum")),
+        _row("volume_stats", None, "avg_volume", r(_mean("volume_sum", "volume_n"))),
+        _row("volume_stats", None, "min_volume", r("volume_min")),
+        _row("volume_stats", None, "max_volume", r("volume_max")),
+    ]
+    coin = _row("avg_price_by_crypto", "crypto_type", "avg_price_usd", r(_mean("price_sum", "price_n")))
+    region = _row("region_counts", "region", "record_count" if baseline else "count", "n")
     if baseline:
         # The baseline drops null prices first: a coin without any has no row.
-        grouped = grouped.where((gid != F.lit(_BY_COIN)) | (F.col("price_n") > F.lit(0)))
+        grouped = grouped.where(f"gid != {_BY_COIN} OR price_n > 0")
     rows = (
-        F.when(gid == F.lit(_OVERALL), overall_rows)
-        .when(gid == F.lit(_BY_COIN), F.array(coin_row))
-        .otherwise(F.array(region_row))
+        f"CASE WHEN gid = {_OVERALL} THEN array({', '.join(overall)}) "
+        f"WHEN gid = {_BY_COIN} THEN array({coin}) ELSE array({region}) END"
     )
-    return grouped.select(F.inline(rows))
+    return grouped.selectExpr(f"inline({rows})")
 
 
 def stack_report(cells: DataFrame, profile: str = BASELINE, digits: int = 2) -> DataFrame:
