@@ -141,6 +141,12 @@ def _salted(
     return data, headers
 
 
+def count_files(lines: DataFrame, limit: int) -> int:
+    """Number of header lines, counted up to ``limit + 1`` from two narrow
+    columns: enough to decide whether the headers may be broadcast."""
+    return lines.where(F.col("line_no") == F.lit(1)).select("file_name").limit(limit + 1).count()
+
+
 # A file with more lines than this is split across several tasks when the
 # lines are shuffled by file.
 HOT_FILE_LINES = 1_000_000
@@ -171,10 +177,7 @@ def checked_lines(
     data = lines.where(F.col("line_no") > F.lit(1)).select("file_name", "line_no", "line")
     headers = _header_table(lines)
     # Count files from two narrow columns before deciding to broadcast.
-    if known_files is not None:
-        files = known_files
-    else:
-        files = lines.where(F.col("line_no") == F.lit(1)).select("file_name").limit(max_broadcast_files + 1).count()
+    files = known_files if known_files is not None else count_files(lines, max_broadcast_files)
     if files <= max_broadcast_files:
         # Parsing is CPU-heavy: make sure it runs on every core. The distinct
         # shuffles the lines anyway; without it a small input is spread.
@@ -325,7 +328,9 @@ def validate_export_lines(
     return ValidatedExport(valid=valid, quarantined=quarantined, path=path)
 
 
-def infer_export_schema(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def infer_export_schema(
+    lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT, known_files: int | None = None
+) -> DataFrame:
     """Each header column's 1-based ``position`` (in the first file, by name
     order, whose header names it), ``column_name`` and the ``data_type`` its
     cells support.
@@ -337,7 +342,7 @@ def infer_export_schema(lines: DataFrame, max_broadcast_files: int = BROADCAST_R
     copies of a line need no deduplication, and the aggregate combines
     map-side into one small row per column and task.
     """
-    checked = checked_lines(lines, dedupe=False, max_broadcast_files=max_broadcast_files)
+    checked = checked_lines(lines, dedupe=False, max_broadcast_files=max_broadcast_files, known_files=known_files)
     pairs = checked.where(F.col("fits")).selectExpr("inline(arrays_zip(header, cells))")
     values = pairs.selectExpr("header AS column_name", f"{C.cell_value('cells')} AS value")
     # Each non-empty cell's narrowest type, found in one pass; empty cells
@@ -383,8 +388,9 @@ def scan_export_lines_inferred(lines: DataFrame, max_broadcast_files: int = BROA
     name. Columns follow the first file's header order after
     ``file_name, line_no``; doubles accept NaN and infinities.
     """
-    inferred = infer_export_schema(lines, max_broadcast_files).collect()
-    checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files)
+    files = count_files(lines, max_broadcast_files)
+    inferred = infer_export_schema(lines, max_broadcast_files, known_files=files).collect()
+    checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files, known_files=files)
     bound, typed = [], []
     for i, row in enumerate(inferred):
         position = f"CAST(array_position(header, {C.sql_string(row.column_name)}) - 1 AS INT)"
