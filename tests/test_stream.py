@@ -90,3 +90,20 @@ def test_scheduled_compaction(spark, sf_small, scratch):
     assert stream._latest_snapshot() is not None
     expected = [tuple(r) for r in report.market_report(scan_export_lines(lines)).collect()]
     assert_rows_equal([tuple(r) for r in stream.report().collect()], expected)
+
+
+def test_continuous_query_picks_up_new_files(spark, sf_small, scratch):
+    lines = read_table(spark, sf_small, MARKET_CSV_LINES)
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    land(lines.where(F.col("file_name") == F.lit(names[0])), landing)
+    stream = ReportStream(spark, landing, state)
+    query = stream.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        land(lines.where(F.col("file_name") != F.lit(names[0])), landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = [tuple(r) for r in report.market_report(scan_export_lines(lines)).collect()]
+    assert_rows_equal([tuple(r) for r in stream.report().collect()], expected)
