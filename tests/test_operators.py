@@ -163,3 +163,24 @@ def test_unknown_exchanges(spark, odd_dir):
     assert got == [("veldex", 2), (None, 1)]
     expected = duck(odd_dir).execute(joins.UNKNOWN_EXCHANGES_SQL).fetchall()
     assert_rows_equal(rows(jobs.unknown_exchanges(spark, odd_dir)), expected, ordered=True)
+
+
+def test_spread_small_input_only_when_needed(spark):
+    small = spark.range(1000).coalesce(1)
+    spread = layout.spread_small_input(small)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+    wide = spark.range(1000).repartition(spark.sparkContext.defaultParallelism)
+    assert layout.spread_small_input(wide) is wide
+
+
+def test_broadcast_only_after_size_check(spark):
+    dim = spark.range(50).withColumnRenamed("id", "k")
+    fact = spark.range(1000).select((F.col("id") % 60).alias("k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_text(fact.join(joins.broadcast_if_small(dim, 100), "k"))
+        assert "SortMergeJoin" in plan_text(fact.join(joins.broadcast_if_small(dim, 10), "k"))
+        assert "BroadcastHashJoin" in plan_text(fact.join(joins.broadcast_if_small(dim, 100, known_rows=50), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
