@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -109,3 +111,16 @@ def test_analyses_match_duckdb(spark, request, folder, job, sql, ordered):
     expected = con.execute(sql).fetchall()
     assert got.columns == [d[0] for d in con.execute(sql).description]
     assert_rows_equal(rows(got), expected, ordered=ordered)
+
+
+def test_round_matches_shortest_decimal_half_up(spark):
+    rng = random.Random(3)
+    values = [round(rng.uniform(-1e6, 1e6), rng.randint(1, 6)) for _ in range(15000)]
+    values += [x / 1000 for x in range(0, 25000, 5)]
+    df = spark.createDataFrame([(v,) for v in values], "x double").select(
+        "x", aggregates.maybe_round("x", 2).alias("r2"), aggregates.maybe_round("x", 1).alias("r1")
+    )
+    for x, r2, r1 in df.collect():
+        for digits, got in ((2, r2), (1, r1)):
+            expected = float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP))
+            assert got == expected, (x, digits, got, expected)
