@@ -184,3 +184,16 @@ def test_broadcast_only_after_size_check(spark):
         assert "BroadcastHashJoin" in plan_text(fact.join(joins.broadcast_if_small(dim, 100, known_rows=50), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_checklist_counts_types_by_family_on_empty_input(spark):
+    df = spark.createDataFrame(
+        [], "a bigint, b int, c double, d boolean, e string, f date, g timestamp, h timestamp_ntz, i string"
+    )
+    got = {r.criterion: (r.observed, r.passed) for r in checklist.dataset_checklist(df).collect()}
+    assert got == {
+        "rows": (0, False),
+        "columns": (9, True),
+        "data_types": (7, True),
+        "categorical_columns": (2, True),
+    }
