@@ -150,3 +150,12 @@ def test_profiles_diff_marks_only_real_differences(spark):
     assert got[("avg_price_by_crypto", "Solana", "avg_price_usd")] is False
     assert got[("region_counts", "Asia", "record_count")] is False
     assert sum(got.values()) == 1
+
+
+def test_report_job_on_empty_records(spark, scratch):
+    run = report.run_report(empty_records(spark), scratch, report.BASELINE)
+    got = stacked(run.results)
+    assert got[("row_count", None, "row_count")] == 0.0
+    assert not any(key[0] == "avg_price_by_crypto" for key in got)
+    files = glob.glob(os.path.join(local(run.avg_price_path), "part-*"))
+    assert len(files) == 1
