@@ -197,3 +197,8 @@ def test_checklist_counts_types_by_family_on_empty_input(spark):
         "data_types": (7, True),
         "categorical_columns": (2, True),
     }
+
+
+def test_sort_range_partitions_on_the_whole_key(spark, sf_small):
+    plan = plan_text(jobs.sort_desc(spark, sf_small))
+    assert "rangepartitioning(price_usd DESC NULLS LAST, record_id ASC NULLS LAST" in plan
