@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -201,4 +202,4 @@ def test_checklist_counts_types_by_family_on_empty_input(spark):
 
 def test_sort_range_partitions_on_the_whole_key(spark, sf_small):
     plan = plan_text(jobs.sort_desc(spark, sf_small))
-    assert "rangepartitioning(price_usd DESC NULLS LAST, record_id ASC NULLS LAST" in plan
+    assert re.search(r"rangepartitioning\(price_usd#\d+ DESC NULLS LAST, record_id#\d+L ASC NULLS LAST", plan)
