@@ -34,11 +34,12 @@ class Router:
         return np.concatenate((inner, ones), axis=1) @ self.output
 
 
-def neighbour_graph(units: np.ndarray, k: int) -> np.ndarray:
-    """Indices of the ``k`` nearest other rows of each row."""
-    found = np.empty((len(units), k), np.int64)
-    for start in range(0, len(units), 512):
-        near = units[start : start + 512] @ units.T
+def neighbour_graph(units: np.ndarray, k: int, first: int | None = None) -> np.ndarray:
+    """Indices of the ``k`` nearest other rows of each row, or of the first rows only."""
+    first = len(units) if first is None else first
+    found = np.empty((first, k), np.int64)
+    for start in range(0, first, 512):
+        near = units[start : min(start + 512, first)] @ units.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -np.inf
         found[start : start + 512] = np.argpartition(-near, k - 1, axis=1)[:, :k]
     return found
@@ -143,6 +144,52 @@ def _packed(router: Router | None, dimension: int, probes: int) -> Callable:
     return rows_of
 
 
+def _merged() -> Callable:
+    """Join neighbouring blocks of one part, up to ``BLOCK_ROWS`` rows each."""
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, part = [], 0, None
+
+        def block() -> pa.RecordBatch:
+            ids, vectors = (b"".join(x) for x in zip(*held))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), pa.array([size], pa.int64()), pa.array([ids]), pa.array([vectors])],
+                names=["part", "size", "ids", "vectors"],
+            )
+
+        for batch in batches:
+            for number, rows, ids, vectors in zip(*(column.to_pylist() for column in batch.columns)):
+                if held and (number != part or size + rows > BLOCK_ROWS):
+                    yield block()
+                    held, size = [], 0
+                held.append((ids, vectors))
+                part, size = number, size + rows
+        if held:
+            yield block()
+
+    return rows_of
+
+
+def _blocks_of(rows: DataFrame, packer: Callable, per_part: float) -> DataFrame:
+    """Rows as blocks by part. Parts that hold many rows are dealt out over
+    several tasks, so that a part with a large share of all rows is no burden."""
+    schema = "part int, size long, ids binary, vectors binary"
+    deals = int(per_part // BLOCK_ROWS) + 1
+    packed = rows.mapInArrow(packer, schema)
+    return packed.repartition("part", F.pmod(F.xxhash64("ids"), F.lit(deals))).sortWithinPartitions("part").mapInArrow(_merged(), schema)
+
+
+def probes_needed(router: Router, sample: np.ndarray, held_out: np.ndarray, recall: float) -> int:
+    """Most probable parts a query must search to meet ``recall``, measured on
+    held-out queries against the whole sample."""
+    graph = neighbour_graph(np.concatenate((held_out, sample)), min(5, len(sample) - 1), len(held_out))
+    order = np.argsort(-router.scores(held_out), axis=1)
+    place = np.argsort(order, axis=1)
+    parts = np.argmax(router.scores(np.concatenate((held_out, sample))), axis=1)
+    found = np.sort(place[np.arange(len(held_out))[:, None], parts[graph]].ravel())
+    return int(found[min(len(found) - 1, int(np.ceil(recall * len(found))))]) + 1
+
+
 def _compare(k: int, dimension: int) -> Callable:
     """The ``k`` nearest rows of a block for each query of another block."""
 
@@ -179,9 +226,9 @@ def nearest(
     id_column: str = "vec_id",
     vector: str = "embedding",
     k: int = 5,
-    part_rows: int = 2000,
+    recall: float = 0.95,
+    part_rows: int = 64,
     most_parts: int = 256,
-    searched: float = 0.35,
     sample_rows: int = 16_384,
 ) -> DataFrame:
     """The ``k`` nearest rows by cosine for each row that ``queries`` selects.
@@ -189,8 +236,8 @@ def nearest(
     Every row but the query itself is a candidate. Returns ``query_id``,
     ``rank`` from 1, the neighbour's id and ``score``, the cosine in double
     precision; ties go to the smaller id. The router is fitted on at most
-    ``sample_rows`` rows; all rows are indexed. A query searches the most
-    probable parts that make up the share ``searched`` of all parts.
+    ``sample_rows`` rows; all rows are indexed. A query searches as many of
+    its most probable parts as held-out rows of the sample need for ``recall``.
 
     Vectors that are null, zero, of another length than most, or hold null or
     non-finite components take no part, nor do rows with a null id. Repeated
@@ -210,18 +257,22 @@ def nearest(
     sample = valid.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
     vectors = _vectors(sample.column("vector").combine_chunks(), dimension)
     n_parts = int(min(most_parts, max(1, n_rows // part_rows), max(1, len(vectors) // 64)))
-    router = learn(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), n_parts) if n_parts > 1 else None
-
-    packed = "part int, size long, ids binary, vectors binary"
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    held_out = min(1000, len(units) // 8)
+    router = learn(units[held_out:], n_parts) if n_parts > 1 else None
+    probes = probes_needed(router, units[held_out:], units[:held_out], recall) if router else 1
     index = workspace.materialize(
-        valid.select("id", "vector").mapInArrow(_packed(router, dimension, 1), packed), workspace.fresh_dir(spark, "vector-index")
+        _blocks_of(valid.select("id", "vector"), _packed(router, dimension, 1), n_rows / n_parts),
+        workspace.fresh_dir(spark, "vector-index"),
     )
     # Probe enough parts to hold k candidates even where the smallest come first.
     sizes = sorted(r["rows"] for r in index.groupBy("part").agg(F.sum("size").alias("rows")).collect())
     sizes = [0] * (n_parts - len(sizes)) + sizes
     enough = next((i + 1 for i in range(n_parts) if sum(sizes[: i + 1]) > k), n_parts)
-    probes = max(enough, int(np.ceil(n_parts * searched)))
-    asked = valid.where("asked").select("id", "vector").mapInArrow(_packed(router, dimension, probes), packed)
+    probes = max(enough, probes)
+    asked = _blocks_of(
+        valid.where("asked").select("id", "vector"), _packed(router, dimension, probes), n_rows / n_parts
+    )
     pairs = asked.select("part", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")).join(
         index.select("part", "ids", "vectors"), "part"
     )

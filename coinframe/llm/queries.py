@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinframe.llm import (
-    byte_bpe, byte_dedup, learned_partitions, mixing, passage_dedup, quality_model, quality_rules, warc,
+    byte_bpe, byte_dedup, learned_partitions, line_dedup, minhash_dedup, mixing, passage_dedup, quality_model, quality_rules, warc,
 )
 from coinframe.sources import workspace
 from coinframe.sources.tables import read_table
@@ -89,3 +89,14 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return learned_partitions.nearest(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, on two-word shingles."""
+    groups = minhash_dedup.near_duplicates(read_table(spark, base_dir, "documents"), shingle_words=2)
+    return groups.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def repeated_lines_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without lines that repeat or nearly repeat earlier ones."""
+    return line_dedup.remove_repeated_lines(read_table(spark, base_dir, "documents"))
