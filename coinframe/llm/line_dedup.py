@@ -14,7 +14,7 @@ key per character, for that block. Everything is a DataFrame expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinframe.operators.joins import broadcast_if_small
@@ -27,14 +27,11 @@ MOST_ROWS = 1_000_000
 """Line numbers are sent to every task up to this many (32 MB), beyond it they are shuffled."""
 
 
-def normalised(line: Column) -> Column:
-    """Lines are compared in lower case, without outer spaces."""
-    return F.lower(F.trim(line))
-
-
 def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc`` and ``place`` of every line that equals or is near an earlier one.
 
+    Lines are compared in lower case, without outer spaces.
+
     Lines are ordered by document id, then place. The first of equal lines
     stays unless an earlier line is near it. Blank lines always stay, as do
     the lines of rows with a null id or text. Rows with equal ids are read as
@@ -42,20 +39,23 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     spark = documents.sparkSession
     lines = _lines(documents.where(F.col(doc_id).isNotNull()), doc_id, text)
-    length = F.char_length("line")
+    length, half, below = F.col("length"), F.col("half"), F.col("below")
     # Half the length, rounded down to a power of two; a line one character
     # longer than a power of two may meet lines of the size below.
-    half = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(length, F.lit(2)) + F.lit(0.001))) - 1).cast("int")
-    below = F.when(length == 2 * half, (half / 2).cast("int"))
+    power = F.pow(F.lit(2.0), F.floor(F.log2(length + F.lit(0.001))) - 1).cast("int")
+    sized = (
+        lines.withColumn("half", F.when(length > SHORT, power))
+        .withColumn("below", F.when(length == 2 * half, (half / 2).cast("int")))
+    )
     halves = [
-        F.when(length > SHORT, F.xxhash64(F.lit(side), size, part))
+        F.when(size.isNotNull(), F.xxhash64(F.lit(side), size, part("line", size)))
         for size in (half, below)
-        for side, part in ((0, F.substring(F.col("line"), F.lit(1), size)), (1, F.substring(F.col("line"), length - size + 1, size)))
+        for side, part in ((0, F.left), (1, F.right))
     ]
     hashed = workspace.materialize(
-        lines.select(
-            "doc", "place", F.xxhash64("line").alias("hash"), F.crc32(F.col("line").cast("binary")).alias("check"), length.alias("length"),
-            F.array_compact(F.array(*[F.when(size.isNotNull(), key) for key, size in zip(halves, (half, half, below, below))])).alias("halves"),
+        sized.select(
+            "doc", "place", F.xxhash64("line").alias("hash"), F.crc32(F.col("line").cast("binary")).alias("check"), "length",
+            F.array_compact(F.array(*halves)).alias("halves"),
         ),
         workspace.fresh_dir(spark, "line-hashes"),
     )
@@ -75,42 +75,36 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     met = workspace.materialize(met.select("first.*").toDF("d", "p"), workspace.fresh_dir(spark, "half-equal-lines"))
     candidates = workspace.materialize(
         lines.join(broadcast_if_small(met, MOST_ROWS), F.expr("doc = d AND place = p"), "left_semi")
-        .select(F.struct("doc", "place").alias("first"), "line"),
+        .select(F.struct("doc", "place").alias("first"), "line", "length"),
         workspace.fresh_dir(spark, "candidate-lines"),
     )
-    blocks = candidates.where(length > SHORT).select(
-        "first", "line", F.explode(F.sequence(F.lit(0), F.floor(length / BLOCK).cast("int"))).alias("block")
-    )
-    start = F.col("block") * BLOCK
-    cut = blocks.select("first", "block", F.explode(_holes(start, F.lit(BLOCK))).alias("key"))
-    met = cut.join(_shared(cut), "key").select("first", "block").distinct()
-    long_lines = candidates.join(met, "first").select("first", "line", start.alias("start"), F.lit(BLOCK - 1).alias("more"))
-    short_lines = candidates.where(length <= SHORT + 1).select("first", "line", F.lit(0).alias("start"), length.alias("more"))
-    holes = long_lines.union(short_lines).select(
-        "first", "line", F.explode(F.sequence(F.col("start"), F.least(F.col("start") + F.col("more"), length))).alias("at")
-    )
-    variants = holes.select("first", F.explode(_holes(F.col("at"), F.lit(1))).alias("key"))
-    earliest = _shared(variants).withColumnRenamed("low", "earliest")
-    near = variants.join(earliest, "key").where("first > earliest").select("first.doc", "first.place")
+    blocks = candidates.where(length > SHORT).withColumn("block", F.explode(F.sequence(F.lit(0), F.floor(length / BLOCK).cast("int"))))
+    cut = _holes(blocks.withColumn("at", F.col("block") * BLOCK), BLOCK, "first", "at")
+    met = cut.join(_shared(cut), "key").select("first", "at").distinct()
+    long_lines = candidates.join(met, "first").select("first", "line", "length", "at", F.lit(BLOCK - 1).alias("more"))
+    short_lines = candidates.where(length <= SHORT + 1).select("first", "line", "length", F.lit(0).alias("at"), length.alias("more"))
+    places = F.explode(F.sequence(F.col("at"), F.least(F.col("at") + F.col("more"), length)))
+    variants = _holes(long_lines.union(short_lines).withColumn("at", places), 1, "first")
+    near = variants.join(_shared(variants), "key").where("first > low").select("first.doc", "first.place")
     return copies.union(near).distinct()
 
 
 def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    return (
-        documents.select(F.col(doc_id).cast("long").alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
-        .withColumn("line", normalised(F.col("line")))
-        .where("line != ''")
-    )
+    """Lines that are not blank, as they are compared, with their length in characters."""
+    split = documents.select(F.col(doc_id).cast("long").alias("doc"), F.posexplode(F.split(F.lower(F.col(text)), "\n")).alias("place", "line"))
+    trimmed = split.where("trim(line) != ''").withColumn("line", F.trim("line"))
+    return trimmed.withColumn("length", F.char_length("line"))
 
 
-def _holes(start: Column, size: Column) -> Column:
-    """Keys of ``line`` with ``size`` characters from ``start`` cut out, and with
+def _holes(lines: DataFrame, size: int, *kept: str) -> DataFrame:
+    """Keys of each ``line`` with ``size`` characters from ``at`` cut out, and with
     one fewer, as a line that lacks a character there is read."""
-    line, end = F.col("line"), F.char_length("line")
-    before = F.substring(line, F.lit(1), start)
-    after = lambda cut: F.when(start + cut < end, F.substring(line, start + cut + 1, end)).otherwise("")
-    full = F.when(start < end, F.xxhash64(start, before, after(size)))
-    return F.array_compact(F.array(full, F.xxhash64(start, before, after(size - 1))))
+    start, end = F.col("at"), F.col("length")
+    after = lambda cut: F.substring(F.col("line"), start + cut + 1, F.greatest(end - start - cut, F.lit(0)))
+    before = lines.withColumn("before", F.xxhash64("at", F.left("line", start)))
+    full = F.when(start < end, F.xxhash64("before", after(size)))
+    keys = F.explode(F.array_compact(F.array(full, F.xxhash64("before", after(size - 1))))).alias("key")
+    return workspace.materialize(before.select(*kept, keys), workspace.fresh_dir(lines.sparkSession, "line-holes"))
 
 
 def _shared(keys: DataFrame) -> DataFrame:
