@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinframe.llm import text_arrays
@@ -63,8 +63,6 @@ def near_duplicates(
     members = workspace.materialize(
         keys.join(tables.select("key", "first"), "key"), workspace.fresh_dir(spark, "shared-tables")
     )
-    # Everyone in a table is compared with its first document: no pairs among the rest.
-    pairs = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     involved = members.select(F.col("node").alias("id")).distinct()
     involved = workspace.materialize(involved, workspace.fresh_dir(spark, "candidates"))
     sets = workspace.materialize(
@@ -72,29 +70,45 @@ def near_duplicates(
         .mapInArrow(_sets(shingle_words), "id long, shingles array<long>"),
         workspace.fresh_dir(spark, "candidate-sets"),
     )
-    compared = _compared(pairs, sets)
-    links = compared.where(_linked(percent)).select("a", "b")
-    found = connected_components(links)
-
-    # What the first document does not connect may still be linked: pairs of a
-    # table whose ends are in different components. By the triangle inequality
-    # their distances to the first document differ by less than a link's.
+    # Members are compared with the first document of their tables, each with
+    # one at a time: most groups are connected after that, and tables whose
+    # members are connected need no more comparisons.
+    compared = spark.createDataFrame([], "a long, b long, shared int, united int")
+    found = spark.createDataFrame([], "id long, component long")
+    for last in (False, False, True):
+        component = lambda name: F.coalesce(f"{name}_component", name)
+        placed = members.where("node != first")
+        for name in ("first", "node"):
+            placed = placed.join(found.toDF(name, f"{name}_component"), name, "left")
+        open_pairs = placed.where(component("first") != component("node")).select(F.col("first").alias("a"), F.col("node").alias("b"))
+        open_pairs = open_pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti")
+        pairs = open_pairs.distinct() if last else open_pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+        fresh = _compared(pairs, sets)
+        compared = compared.unionByName(fresh)
+        links = compared.where(_linked(percent)).select("a", "b")
+        if fresh.where(_linked(percent)).head() is None and last:
+            break
+        found = connected_components(links)
+
+    # What first documents do not connect may still be linked: pairs of a table
+    # whose ends are in different components. By the triangle inequality their
+    # distances to the first document differ by no more than a link's distance.
     distance = 1 - F.col("shared") / F.col("united")
     placed = (
         members.join(found.withColumnRenamed("id", "node"), "node", "left")
         .join(compared.select(F.col("a").alias("first"), F.col("b").alias("node"), distance.alias("distance")), ["first", "node"], "left")
-        .select("key", "node", F.coalesce("component", "node").alias("component"), F.col("distance"))
-        .where("distance IS NOT NULL")
+        .select("key", "node", F.coalesce("component", "node").alias("component"), "distance", (F.col("node") == F.col("first")).alias("done"))
+        .where("NOT done")
     )
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_tables = workspace.materialize(
         placed.join(split.select("key"), "key"), workspace.fresh_dir(spark, "open-tables")
     )
     other = open_tables.select("key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("distance").alias("far"))
-    near = F.abs(F.col("distance") - F.col("far")) <= 1 - percent / 100 + 1e-9
+    near = F.coalesce(F.abs(F.col("distance") - F.col("far")) <= 1 - percent / 100 + 1e-9, F.lit(True))
     rest = open_tables.join(other, "key").where((F.col("component") < F.col("other")) & near)
     more = _compared(rest.select(F.col("node").alias("a"), "b").distinct(), sets).where(_linked(percent)).select("a", "b")
-    if more.count():
+    if more.head() is not None:
         found = connected_components(links.unionByName(more))
 
     grouped = nodes.join(found.withColumnRenamed("id", "node"), "node", "left").select(
@@ -117,7 +131,7 @@ def keep_one(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", *
     return documents.join(broadcast_if_small(dropped, MOST_IDS), F.col(f"`{doc_id}`").cast("long") == F.col("a dropped id"), "left_anti")
 
 
-def _linked(percent: int) -> F.Column:
+def _linked(percent: int) -> Column:
     return 100 * F.col("shared") >= percent * F.col("united")
 
 
