@@ -28,6 +28,7 @@ from coinframe.plans import generate, report
 from coinframe.sources import csv_files, export_lines
 from coinframe.sources.export_files import stage_export_lines
 from coinframe.sources.tables import MARKET_CSV_LINES, MARKET_RECORDS, read_table
+from coinframe.sources.workspace import materialize
 from coinframe.streaming.report_stream import ReportStream
 
 
@@ -71,7 +72,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         stream.run_available()
     else:
         stream.start(args.every).awaitTermination()
-    stream.report().orderBy("analysis", "metric", "group_key").show(1000, truncate=False)
+    output = args.output or f"{args.state.rstrip('/')}/report"
+    results = materialize(stream.report(), output)
+    results.orderBy("analysis", "metric", "group_key").show(1000, truncate=False)
+    print(f"whole report written to {output}")
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -104,6 +108,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     p = sub.add_parser("stream", help="keep the report current over landing export lines")
     p.add_argument("--landing", required=True)
     p.add_argument("--state", required=True)
+    p.add_argument("--output", help="folder of the report; by default a folder in --state")
     p.add_argument("--every", default="1 minute")
     p.add_argument("--max-files", type=int, default=None)
     p.add_argument("--once", action="store_true", help="process what has landed, then stop")

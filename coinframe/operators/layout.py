@@ -19,8 +19,8 @@ def rebalance(df: DataFrame, partitions: int | None = None) -> tuple[DataFrame,
     task is recomputed. Returns the table and its partition count.
     """
     count = partitions or df.sparkSession.sparkContext.defaultParallelism
-    spread = df.repartition(count)
-    return spread, spread.rdd.getNumPartitions()
+    # An explicit count is kept by adaptive execution, so it need not be asked for.
+    return df.repartition(count), count
 
 
 def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -9,16 +9,21 @@ rows read back from storage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from coinframe.operators import aggregates, filters, layout, measures, ordering
+from coinframe.operators import aggregates, candles, filters, layout, measures, ordering
 from coinframe.operators import joins
 from coinframe.operators.joins import enrich
 from coinframe.plans import checklist, generate, report
 from coinframe.schema import EXPORT_COLUMNS, EXPORT_SCHEMA, RECORD_COLUMNS
 from coinframe.sources import csv_files, export_lines
 from coinframe.sources.tables import EXCHANGE_PROFILES, MARKET_CSV_LINES, MARKET_RECORDS, read_table
-from coinframe.sources.workspace import fresh_dir
+from coinframe.sources.workspace import fresh_dir, materialize
+from coinframe.streaming.report_stream import ReportStream
+
+_log = logging.getLogger(__name__)
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,18 +131,21 @@ def round_measures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repartition_even(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records spread round-robin over four partitions, rows unchanged."""
-    spread, _ = layout.rebalance(_records(spark, base_dir), 4)
+    """Records spread round-robin over four partitions, rows unchanged; the
+    partition count is logged."""
+    spread, count = layout.rebalance(_records(spark, base_dir), 4)
+    _log.info("records spread over %d partitions", count)
     return spread
 
 
 def cache_materialize(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records held in cluster memory, filled before returning.
+    """Records held in cluster memory while they are written for later jobs.
 
-    The caller owns the cache's scope and releases it with ``unpersist()``;
-    ``coinframe.operators.layout.cached`` gives a scope that releases itself.
+    The cache is filled before it is read and released before this returns;
+    the result is read from the shared folder.
     """
-    return layout.fill_cache(_records(spark, base_dir).select(*RECORD_COLUMNS))
+    with layout.cached(_records(spark, base_dir).select(*RECORD_COLUMNS)) as table:
+        return materialize(table, fresh_dir(spark, "cache_materialize"))
 
 
 def dataset_checklist(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,6 +178,12 @@ def market_csv_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     return checked.quarantined
 
 
+def market_csv_validate_valid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed export lines that pass every check."""
+    checked = export_lines.validate_export_lines(_lines(spark, base_dir), fresh_dir(spark, "market_csv_validate"))
+    return checked.valid
+
+
 def csv_sink_single(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rounded mean price per coin written as one headed CSV file, read back."""
     path = fresh_dir(spark, "csv_sink_single") + "/avg_price_by_crypto"
@@ -219,6 +233,26 @@ def market_report_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.results
 
 
+def market_report_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The baseline report kept by a stream that takes the export files as they
+    land. The lines table is landed first, each export file whole."""
+    run = fresh_dir(spark, "market_report_stream")
+    _lines(spark, base_dir).repartition("file_name").write.parquet(f"{run}/landing")
+    stream = ReportStream(spark, f"{run}/landing", f"{run}/state")
+    stream.run_available()
+    return stream.report()
+
+
+def market_daily_candles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Opening, highest, lowest and closing price and volume per coin and day."""
+    return candles.daily_candles(_records(spark, base_dir))
+
+
+def exchange_volume_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exchanges by traded volume and market share, with their attributes."""
+    return candles.volume_ranking(_records(spark, base_dir), _exchanges(spark, base_dir))
+
+
 def report_profiles_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Baseline and cached reports compared figure by figure."""
     return report.compare_profiles(_records(spark, base_dir))

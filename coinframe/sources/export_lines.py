@@ -158,6 +158,7 @@ def checked_lines(
     max_broadcast_files: int = BROADCAST_ROW_LIMIT,
     hot_file_lines: int = HOT_FILE_LINES,
     known_files: int | None = None,
+    keep_headless: bool = False,
 ) -> DataFrame:
     """Every non-blank data line with its file's header attached.
 
@@ -165,7 +166,8 @@ def checked_lines(
     ``n_cols``, ``pos__<column>`` per known column, ``quoted`` and
     ``cells`` (see ``csv_cells.line_cells``; null when a quote is left open)
     and ``fits`` (as many cells as the header). Lines of files without a
-    readable header are left out. ``dedupe`` collapses copies of a line.
+    readable header are left out, or with ``keep_headless`` kept as lines that
+    do not fit. ``dedupe`` collapses copies of a line.
 
     With few files (at most ``max_broadcast_files``, counted first) the
     headers are broadcast, and the only shuffle is the one that collapses
@@ -174,6 +176,7 @@ def checked_lines(
     with the headers both reuse that partitioning. ``known_files``, an upper
     bound on the number of files when the caller has one, skips the count.
     """
+    how = "left" if keep_headless else "inner"
     data = lines.where(F.col("line_no") > F.lit(1)).select("file_name", "line_no", "line")
     headers = _header_table(lines)
     # Count files from two narrow columns before deciding to broadcast.
@@ -182,13 +185,13 @@ def checked_lines(
         # Parsing is CPU-heavy: make sure it runs on every core. The distinct
         # shuffles the lines anyway; without it a small input is spread.
         data = data.distinct() if dedupe else spread_small_input(data)
-        joined = _with_cells(data).join(F.broadcast(headers), "file_name", "inner")
+        joined = _with_cells(data).join(F.broadcast(headers), "file_name", how)
     else:
         data, headers = _salted(lines, data, headers, hot_file_lines)
         data = data.repartition("file_name", "salt")
         if dedupe:
             data = data.distinct()
-        joined = _with_cells(data).join(headers, ["file_name", "salt"], "inner").drop("salt")
+        joined = _with_cells(data).join(headers, ["file_name", "salt"], how).drop("salt")
     fits = "coalesce(size(cells) = n_cols, false)"
     # Cells of a line that does not fit its header are dropped, so nothing
     # is bound from them.
@@ -210,9 +213,9 @@ def _bound_values() -> list[str]:
     return [f"{bound_value(name)} AS {_value_column(name)}" for name in EXPORT_CELL_TYPES]
 
 
-def _typed_columns(keep: str | None = None) -> list[str]:
+def _typed_columns() -> list[str]:
     """SQL of the fourteen export columns parsed from the bound values (see
-    ``_bound_values``); null on lines where ``keep`` is false.
+    ``_bound_values``). Empty cells are null, quoted ones included.
 
     Binding and typing are two projections: each compiles to a method small
     enough for the JVM to optimise, where one projection doing both would
@@ -221,8 +224,8 @@ def _typed_columns(keep: str | None = None) -> list[str]:
     columns = []
     for f in EXPORT_SCHEMA.fields:
         typed = C.parse_as(_value_column(f.name), EXPORT_CELL_TYPES[f.name])
-        if keep is not None:
-            typed = f"CASE WHEN {keep} THEN {typed} END"
+        if EXPORT_CELL_TYPES[f.name] == "string":
+            typed = f"nullif({typed}, '')"
         columns.append(f"{typed} AS `{f.name}`")
     return columns
 
@@ -251,14 +254,14 @@ def typed_rows(checked: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Every checked data line once, with ``status`` 'valid' or 'quarantined'.
 
-    A line fails with reason ``field_count`` when a quote is left open or its
-    cell count differs from its header's, else with ``bad_value`` when a
+    A line fails with reason ``field_count`` when a quote is left open, its
+    file has no readable header or its cell count differs from the header's, else with ``bad_value`` when a
     non-empty cell does not parse as its column's type; ``bad_column`` names
     the first such column in header order (columns the export format does
     not know are text and never fail). Valid lines carry the typed export
     columns, quarantined ones the reason and the line text as stored.
     """
-    checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files)
+    checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files, keep_headless=True)
     typed_names = [name for name, kind in EXPORT_CELL_TYPES.items() if kind != "string"]
     bound = checked.selectExpr(
         "file_name", "line_no", "line", "header", "fits", *_bound_values(),

@@ -91,7 +91,9 @@ class ReportStream:
     def _read_state(self, path: str, schema: T.StructType) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             # Nothing was written yet.
             return self.spark.createDataFrame([], schema)
 

@@ -93,12 +93,12 @@ def read_lines(lines):
                 headers[f] = cells
     scanned, quarantined = [], []
     for (f, n), text in sorted(unique.items()):
-        if n <= 1 or f not in headers:
+        if n <= 1:
             continue
         clean = strip_marks(text)
         if clean == "":
             continue
-        header = headers[f]
+        header = headers.get(f, ())
         cells = split(clean)
         if cells is None or len(cells) != len(header):
             quarantined.append((f, n, "field_count", None, text))
@@ -109,7 +109,7 @@ def read_lines(lines):
         first = {}
         for name, cell in zip(header, cells):
             first.setdefault(name, cell)
-        typed = [parse(first.get(field.name), EXPORT_CELL_TYPES[field.name]) for field in EXPORT_SCHEMA.fields]
+        typed = [parse(first.get(field.name) or None, EXPORT_CELL_TYPES[field.name]) for field in EXPORT_SCHEMA.fields]
         scanned.append((f, n, *typed))
         for name, cell in zip(header, cells):
             kind = EXPORT_CELL_TYPES.get(name, "string")

@@ -210,3 +210,17 @@ def test_many_files_plan_shuffles_lines_once_and_splits_hot_files(spark, odd_dir
     assert re.search(r"Join \[file_name#\d+, salt#\d+\]", plan)
     lines_exchanges = [l for l in plan.splitlines() if "Exchange hashpartitioning(file_name" in l and "line_no" in l]
     assert lines_exchanges == []
+
+
+def test_lines_without_a_readable_header_are_quarantined(spark, scratch):
+    # Made-up files: one without line 1, one whose header leaves a quote open, one sound file.
+    rows = [
+        ("none.csv", 2, doc_line(1)), ("none.csv", 3, ""), ("torn.csv", 1, '"' + DOC_HEADER), ("torn.csv", 2, doc_line(2)),
+        ("good.csv", 1, DOC_HEADER), ("good.csv", 2, doc_line(3, coin='""')),
+    ]
+    for limit in (100, 0):
+        checked = X.validate_export_lines(spark.createDataFrame(rows, LINES_SCHEMA), f"{scratch}/{limit}", max_broadcast_files=limit)
+        bad = {(r.file_name, r.line_no, r.reason, r.bad_column) for r in checked.quarantined.collect()}
+        assert bad == {("none.csv", 2, "field_count", None), ("torn.csv", 2, "field_count", None)}
+        (good,) = checked.valid.collect()
+        assert (good.record_id, good.crypto_type) == (3, None)
