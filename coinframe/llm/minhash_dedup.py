@@ -26,6 +26,8 @@ HALF_KEYS = 10
 KEY_VALUES = 2
 MOST_IDS = 1_000_000
 """Ids are sent to every task up to this number (8 MB), beyond it they are shuffled."""
+RARITY_BUCKETS = 1 << 16
+"""Shingles are counted by this many hash values, whatever the input's size, to tell common ones."""
 
 
 def near_duplicates(
@@ -90,24 +92,14 @@ def near_duplicates(
             break
         found = connected_components(links)
 
-    # What first documents do not connect may still be linked: pairs of a table
-    # whose ends are in different components. By the triangle inequality their
-    # distances to the first document differ by no more than a link's distance.
-    distance = 1 - F.col("shared") / F.col("united")
-    placed = (
-        members.join(found.withColumnRenamed("id", "node"), "node", "left")
-        .join(compared.select(F.col("a").alias("first"), F.col("b").alias("node"), distance.alias("distance")), ["first", "node"], "left")
-        .select("key", "node", F.coalesce("component", "node").alias("component"), "distance", (F.col("node") == F.col("first")).alias("done"))
-        .where("NOT done")
+    # What first documents leave apart may still be linked.
+    placed = members.join(found.withColumnRenamed("id", "node"), "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component")
     )
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_tables = workspace.materialize(
-        placed.join(split.select("key"), "key"), workspace.fresh_dir(spark, "open-tables")
-    )
-    other = open_tables.select("key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("distance").alias("far"))
-    near = F.coalesce(F.abs(F.col("distance") - F.col("far")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-    rest = open_tables.join(other, "key").where((F.col("component") < F.col("other")) & near)
-    more = _compared(rest.select(F.col("node").alias("a"), "b").distinct(), sets).where(_linked(percent)).select("a", "b")
+    apart = placed.join(split.select("key"), "key").select("node", "component").distinct()
+    apart = workspace.materialize(apart, workspace.fresh_dir(spark, "still-apart"))
+    more = _compared(_pairs_sharing_rare_shingles(apart, sets, percent), sets).where(_linked(percent)).select("a", "b")
     if more.head() is not None:
         found = connected_components(links.unionByName(more))
 
@@ -135,6 +127,59 @@ def _linked(percent: int) -> Column:
     return 100 * F.col("shared") >= percent * F.col("united")
 
 
+def _pairs_sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components that can be links.
+
+    With all sets in one common order, linked sets share a shingle among their
+    first ones, and enough follows it in both. Rare shingles come first, so
+    texts that share a long passage or are copies with too many changes seldom
+    meet. Any order gives every link; the counts behind this one only save work.
+    """
+    spark = nodes.sparkSession
+    own = sets.join(broadcast_if_small(nodes.select(F.col("node").alias("id")), MOST_IDS), "id", "left_semi")
+    bucket = F.col("shingle").bitwiseAND(RARITY_BUCKETS - 1).cast("int").alias("bucket")
+    counted = own.select(F.explode("shingles").alias("shingle")).groupBy(bucket).count().toArrow()
+    counts = np.zeros(RARITY_BUCKETS, np.int64)
+    counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
+    firsts = own.mapInArrow(_rarest(counts, percent), "node long, shingle long, size int, after int").join(nodes, "node")
+    firsts = workspace.materialize(firsts, workspace.fresh_dir(spark, "rare-shingles"))
+    split = firsts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    met = firsts.join(split.select("shingle", "low"), "shingle")
+    others = met.select("shingle", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "size", "after")))
+    return (
+        met.where("component != low").join(others, "shingle")
+        .where("component != other_component AND (other_component = low OR node < other_node)")
+        .where((100 + percent) * F.least("after", "other_after") >= percent * (F.col("size") + F.col("other_size")))
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+        .distinct()
+    )
+
+
+def _rarest(counts: np.ndarray, percent: int) -> Callable:
+    """The first shingles of each set, rarest first, with the set's size and how
+    many of its shingles do not come before."""
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("shingles")
+            sizes = column.value_lengths().to_numpy().astype(np.int64)
+            shingles = column.flatten().to_numpy()
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((shingles, counts[shingles & (RARITY_BUCKETS - 1)], rows))
+            after = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(shingles))
+            size = sizes[rows]
+            first = 100 * after >= percent * size
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(batch.column("id").to_numpy()[rows[first]]), pa.array(shingles[order][first]),
+                    pa.array(size[first].astype(np.int32)), pa.array(after[first].astype(np.int32)),
+                ],
+                names=["node", "shingle", "size", "after"],
+            )
+
+    return rows_of
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Sizes of the intersection and union of each pair's full sets."""
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
