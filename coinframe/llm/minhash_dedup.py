@@ -175,7 +175,7 @@ def _rarest(counts: np.ndarray, percent: int) -> Callable:
                     pa.array(size[first].astype(np.int32)), pa.array(after[first].astype(np.int32)),
                 ],
                 names=["node", "shingle", "size", "after"],
-            )
+            )
 
     return rows_of
 

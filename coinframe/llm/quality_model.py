@@ -23,7 +23,7 @@ WORD_BUCKETS = 4096
 STRUCTURE = (
     "length", "word_length", "symbols", "repeated_lines", "repeated_words",
     "capitals", "lettered", "line_length", "listed_length", "no_length",
-)
+)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coinframe.llm import (
     byte_bpe, byte_dedup, learned_partitions, line_dedup, minhash_dedup, mixing, passage_dedup, quality_model, quality_rules, warc,
-)
+)
 from coinframe.sources import workspace
 from coinframe.sources.tables import read_table
 

@@ -172,7 +172,7 @@ def _capture(headers: dict[str, str], block: bytes, archive: str) -> tuple[Any,
     return (
         url_key(headers.get("warc-target-uri")), headers.get("warc-date", ""), _page(headers["warc-record-id"]),
         kind, _page(headers.get("warc-refers-to")), digest, size, archive,
-    )
+    )
 
 
 def _batch(captures: list[tuple[Any, ...]], schema: pa.Schema) -> pa.RecordBatch:

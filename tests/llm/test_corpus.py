@@ -18,7 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 TEXTS = [
     None, "", " \n\t", "one", "a b a b a b\na b a b a b\n\nend", "É # ü|ber\x0b<tag>\r\nÉ # ü|ber\r\nx",
     "same line\nsame line\nsame line ", "\nA\n\nA\n", "word " * 60, "x" * 5000,
-]
+]
 
 
 def test_rule_measurements(spark):
@@ -94,7 +94,7 @@ def test_archives_return_every_payload(spark, scratch):
     found = {r.page_id: (r.record_type, r.refers_to, r.payload_bytes) for r in index}
     assert found == {
         5: ("revisit", 3, len(page)), 3: ("response", None, len(page)), 9: ("revisit", 2, 0), 2: ("response", None, 0), 7: ("response", None, 18),
-    }
+    }
     ordered = [r.url_key for r in sorted(index, key=lambda r: (r.range_no, r.place))]
     assert ordered == sorted(ordered) and "example,a)/?a=2&b=1" in ordered
 
