@@ -41,7 +41,7 @@ def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.csv:
-        records = export_lines.scan_export_lines(_lines(spark, args))
+        records = export_lines.scan_export_lines(_lines(spark, args), dedupe=False)
     else:
         records = read_table(spark, args.tables, MARKET_RECORDS)
     run = report.run_report(records, args.output, args.profile, partitions=args.partitions)

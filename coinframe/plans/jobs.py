@@ -19,6 +19,7 @@ from coinframe.operators.joins import enrich
 from coinframe.plans import checklist, generate, report
 from coinframe.schema import EXPORT_COLUMNS, EXPORT_SCHEMA, RECORD_COLUMNS
 from coinframe.sources import csv_files, export_lines
+from coinframe.sources.export_files import read_export_lines
 from coinframe.sources.tables import EXCHANGE_PROFILES, MARKET_CSV_LINES, MARKET_RECORDS, read_table
 from coinframe.sources.workspace import fresh_dir, materialize
 from coinframe.streaming.report_stream import ReportStream
@@ -184,6 +185,11 @@ def market_csv_validate_valid(spark: SparkSession, base_dir: str) -> DataFrame:
     return checked.valid
 
 
+def market_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record of the export files once, although files are sent twice."""
+    return export_lines.load_market_table(_lines(spark, base_dir), fresh_dir(spark, "market_table_load")).valid
+
+
 def csv_sink_single(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rounded mean price per coin written as one headed CSV file, read back."""
     path = fresh_dir(spark, "csv_sink_single") + "/avg_price_by_crypto"
@@ -318,6 +324,16 @@ def generate_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.results
 
 
+def generate_export_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Baseline report over the files of a synthetic table's CSV export."""
+    run = fresh_dir(spark, "generate_export_report")
+    csv_files.write_csv(
+        _generated(spark, base_dir), f"{run}/export", single_file=False, header=True,
+        timestamp_format=csv_files.EXPORT_TIMESTAMPS,
+    )
+    records = export_lines.scan_export_lines(read_export_lines(spark, f"{run}/export"), dedupe=False)
+    return report.run_report(records, f"{run}/report", report.BASELINE).results
+
 
 # DuckDB statements stating the composite jobs over the table views.
 MARKET_REPORT_FROM_CSV_SQL = (

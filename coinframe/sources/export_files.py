@@ -10,13 +10,14 @@ place in the split:
    gaps, through the lines of one split (one task reads a split in order);
 2. one small row per split holds its line count and first id; a running sum
    over the splits of a file, in offset order, gives each split's first line
-   number (a window over the split table, not over the lines);
+   number (a window over the split table, not over the lines), and the table is
+   written to the shared folder, so that the text is read twice in all;
 3. the split table is joined back (broadcast behind a size check) and each
    line's number is ``first line + id - first id``.
 
 No shuffle of the lines, and no file is ever gathered into one task. Lines end
-at ``\\n``, ``\\r\\n`` or ``\\r`` and lose that ending; the reader also drops a
-UTF-8 byte-order mark at the start of a file.
+at ``\\n`` or ``\\r\\n`` and lose that ending; a carriage return alone ends no
+line. The reader also drops a UTF-8 byte-order mark at the start of a file.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinframe.operators.joins import broadcast_if_small
+from coinframe.sources.workspace import fresh_dir, materialize
 
 # The split table has one narrow row per file split (a path and three
 # numbers, about 130 MB per million rows), so it may be broadcast up to a
@@ -51,8 +53,8 @@ def read_export_lines(
     export folder at a time.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = spark.read.text(paths).select(
-        F.col("value").alias("line"),
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
@@ -69,6 +71,7 @@ def read_export_lines(
         "first_id",
         (F.sum("lines").over(in_file) - F.col("lines") + F.lit(1)).alias("first_line"),
     )
+    splits = materialize(splits, fresh_dir(spark, "file_splits"))
     numbered = raw.join(broadcast_if_small(splits, max_broadcast_splits), ["file_path", "split_start"])
     return numbered.select(
         "file_name",

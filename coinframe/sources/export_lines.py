@@ -31,6 +31,7 @@ from coinframe.functions import csv_cells as C
 from coinframe.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from coinframe.operators.layout import spread_small_input
 from coinframe.schema import EXPORT_SCHEMA
+from coinframe.sources.workspace import materialize
 
 LINE_KEYS = ["file_name", "line_no"]
 
@@ -57,6 +58,7 @@ _SPARK_TYPES = {
 
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
+NO_RECORD_ID = "no_record_id"
 QUARANTINE_COLUMNS = ["file_name", "line_no", "reason", "bad_column", "line"]
 
 
@@ -231,16 +233,20 @@ def _typed_columns() -> list[str]:
 
 
 def scan_export_lines(
-    lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT, known_files: int | None = None
+    lines: DataFrame,
+    max_broadcast_files: int = BROADCAST_ROW_LIMIT,
+    known_files: int | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Typed market rows from export lines, bound by each file's header.
 
     One row per distinct ``(file_name, line_no)`` data line that is well
-    formed and has as many cells as its header. Output columns are
+    formed and has as many cells as its header. Lines numbered from files hold
+    no copies: ``dedupe=False`` saves their shuffle. Output columns are
     ``file_name, line_no`` and the fourteen export columns. Empty cells and
     cells that fail their column's type are null; text is kept exactly.
     """
-    checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files, known_files=known_files)
+    checked = checked_lines(lines, dedupe, max_broadcast_files=max_broadcast_files, known_files=known_files)
     return typed_rows(checked)
 
 
@@ -251,14 +257,17 @@ def typed_rows(checked: DataFrame) -> DataFrame:
     return bound.selectExpr("file_name", "line_no", *_typed_columns())
 
 
-def classify_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT, require_id: bool = False
+) -> DataFrame:
     """Every checked data line once, with ``status`` 'valid' or 'quarantined'.
 
     A line fails with reason ``field_count`` when a quote is left open, its
     file has no readable header or its cell count differs from the header's, else with ``bad_value`` when a
     non-empty cell does not parse as its column's type; ``bad_column`` names
     the first such column in header order (columns the export format does
-    not know are text and never fail). Valid lines carry the typed export
+    not know are text and never fail). With ``require_id``, lines that pass
+    but name no record fail with ``no_record_id``. Valid lines carry the typed export
     columns, quarantined ones the reason and the line text as stored.
     """
     checked = checked_lines(lines, dedupe=True, max_broadcast_files=max_broadcast_files, keep_headless=True)
@@ -277,9 +286,10 @@ def classify_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LI
     first_bad = "least(" + ", ".join(
         f"CASE WHEN `{n}` IS NULL AND {_value_column(n)} != '' THEN {_position_column(n)} END" for n in typed_names
     ) + ")"
+    no_id = f"WHEN record_id IS NULL THEN '{NO_RECORD_ID}' " if require_id else ""
     with_reason = typed.selectExpr(
         "*",
-        f"CASE WHEN NOT fits THEN '{FIELD_COUNT}' WHEN {first_bad} IS NOT NULL THEN '{BAD_VALUE}' END AS reason",
+        f"CASE WHEN NOT fits THEN '{FIELD_COUNT}' WHEN {first_bad} IS NOT NULL THEN '{BAD_VALUE}' {no_id}END AS reason",
         f"get(header, {first_bad}) AS bad_column",
     )
     return with_reason.selectExpr(
@@ -299,7 +309,7 @@ class ValidatedExport:
 
 
 def validate_export_lines(
-    lines: DataFrame, output_dir: str, max_broadcast_files: int = BROADCAST_ROW_LIMIT
+    lines: DataFrame, output_dir: str, max_broadcast_files: int = BROADCAST_ROW_LIMIT, require_id: bool = False
 ) -> ValidatedExport:
     """Check every export line and write the valid rows as a typed table and
     the quarantined lines with their reason.
@@ -309,7 +319,7 @@ def validate_export_lines(
     partitions, so each checked line lands in exactly one of them.
     """
     path = f"{output_dir.rstrip('/')}/checked"
-    classify_lines(lines, max_broadcast_files).write.mode("overwrite").partitionBy("status").parquet(path)
+    classify_lines(lines, max_broadcast_files, require_id).write.mode("overwrite").partitionBy("status").parquet(path)
     spark = lines.sparkSession
     # Declare the schema so an empty side still reads back with its columns.
     stored = T.StructType(
@@ -331,6 +341,22 @@ def validate_export_lines(
     return ValidatedExport(valid=valid, quarantined=quarantined, path=path)
 
 
+def load_market_table(lines: DataFrame, output_dir: str) -> ValidatedExport:
+    """Each record of the export lines once, written as a typed table under
+    ``output_dir/records`` (replacing that folder), with the quarantined lines.
+
+    Of several valid lines with one ``record_id``, the first by file name (in
+    code-point order) and line number is taken whole, so files that are sent
+    or loaded again add nothing. Lines without an id are quarantined.
+    """
+    checked = validate_export_lines(lines, output_dir, require_id=True)
+    columns = ["file_name", "line_no", *EXPORT_SCHEMA.fieldNames()]
+    first = F.min_by(F.struct(*columns), F.struct("file_name", "line_no")).alias("line")
+    records = checked.valid.groupBy("record_id").agg(first).select("line.*")
+    path = f"{output_dir.rstrip('/')}/records"
+    return ValidatedExport(valid=materialize(records, path), quarantined=checked.quarantined, path=path)
+
+
 def infer_export_schema(
     lines: DataFrame, max_broadcast_files: int = BROADCAST_ROW_LIMIT, known_files: int | None = None
 ) -> DataFrame:
@@ -533,3 +559,10 @@ SELECT p.position, p.column_name,
 FROM positions p LEFT JOIN stats s ON p.column_name = s.column_name
 ORDER BY p.position, p.column_name
 """
+
+MARKET_TABLE_SQL = f"""
+SELECT * FROM ({EXPORT_LINES_SCAN_SQL}) AS scanned
+WHERE record_id IS NOT NULL
+  AND (file_name, line_no) NOT IN (SELECT (file_name, line_no) FROM ({EXPORT_LINES_QUARANTINE_SQL}) AS bad)
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY file_name, line_no) = 1
+"""

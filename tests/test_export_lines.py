@@ -217,7 +217,7 @@ def test_lines_without_a_readable_header_are_quarantined(spark, scratch):
     rows = [
         ("none.csv", 2, doc_line(1)), ("none.csv", 3, ""), ("torn.csv", 1, '"' + DOC_HEADER), ("torn.csv", 2, doc_line(2)),
         ("good.csv", 1, DOC_HEADER), ("good.csv", 2, doc_line(3, coin='""')),
-    ]
+    ]
     for limit in (100, 0):
         checked = X.validate_export_lines(spark.createDataFrame(rows, LINES_SCHEMA), f"{scratch}/{limit}", max_broadcast_files=limit)
         bad = {(r.file_name, r.line_no, r.reason, r.bad_column) for r in checked.quarantined.collect()}
