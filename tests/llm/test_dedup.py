@@ -132,6 +132,18 @@ def test_near_duplicates(spark, size):
     assert [r[2] for r in found if r[0] is None] == [None]
 
 
+def test_rare_shingles_keep_every_link(spark):
+    """Copies of one set with similarities on both sides of the limit."""
+    draw = random.Random(3)
+    sets = {i: {*draw.sample(range(60), 60 - draw.randint(0, 9)), *(1000 * i + k for k in range(draw.randint(1, 9)))} for i in range(1, 70)}
+    links = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    nodes = spark.createDataFrame([(i, i) for i in sets], "node long, component long")
+    shingles = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id long, shingles array<long>")
+    pairs = {tuple(r) for r in minhash_dedup._pairs_sharing_rare_shingles(nodes, shingles, 80).collect()}
+    assert links and links <= pairs
+    assert len(pairs) < len(sets) * (len(sets) - 1) / 4
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7), (None, 3)], "a long, b long")
     found = {r.id: r.component for r in components.connected_components(links).collect()}
