@@ -1,92 +1,125 @@
-"""Remove repeated and nearly repeated lines with a deletion-neighbourhood join.
-
-Two lines are near if one character inserted, deleted or replaced turns one
-into the other. Equal strings with a hole at the same place prove that: each
-line emits, for every position, its text without that character and its text
-with a gap there, as hashed keys. All lines that meet in a key are near to each
-other, so the earliest stays and the others go, without comparing pairs.
-
-Most lines have no near line, so the holes narrow step by step. Of two near
-lines, the first or the last half is equal; among lines that share a half,
-blocks of 16 characters are cut out; only lines that still share a key emit a
-key per character, for that block. Everything is a DataFrame expression.
+"""Remove repeated and nearly repeated lines with a join on equal pieces.
+
+Two lines are near if few enough characters inserted, deleted or replaced turn
+one into the other; longer lines may differ in more characters. Of two near
+lines, one half has at most half of the edits. Cut into one piece more than
+that, the half keeps a piece whole, shifted by at most the edits between it
+and the line's end. Each line emits hashed keys of its pieces at all those
+shifts. Only lines that share a key are read again, and a line goes as soon as
+an earlier one with a common piece is found to be near it. Everything is a
+DataFrame expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinframe.operators.joins import broadcast_if_small
 from coinframe.sources import workspace
 
-BLOCK = 16
-SHORT = 2 * BLOCK
-"""Lines up to this many characters emit a key per character at once."""
+NEAR = ((1, 1), (40, 3))
+"""Least length in characters, and edits that lines from that length on may differ in."""
 MOST_ROWS = 1_000_000
 """Line numbers are sent to every task up to this many (32 MB), beyond it they are shuffled."""
 
 
-def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_lines(
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", near: Sequence[tuple[int, int]] = NEAR
+) -> DataFrame:
     """``doc`` and ``place`` of every line that equals or is near an earlier one.
 
-    Lines are compared in lower case, without outer spaces.
+    Lines are compared in lower case, without outer spaces. ``near`` gives the
+    edits allowed from each length on, rising with it; the shorter of two lines
+    decides. Lines below the least length go only if they equal an earlier one.
 
     Lines are ordered by document id, then place. The first of equal lines
     stays unless an earlier line is near it. Blank lines always stay, as do
     the lines of rows with a null id or text. Rows with equal ids are read as
     one document, so equal lines at the same place do not remove each other.
     """
+    near = sorted(near)
+    if not near or any(edits < 1 for _, edits in near) or [edits for _, edits in near] != sorted(edits for _, edits in near):
+        raise ValueError(f"near must name edits that are positive and never fall with the length, not {near}")
     spark = documents.sparkSession
     lines = _lines(documents.where(F.col(doc_id).isNotNull()), doc_id, text)
-    length, half, below = F.col("length"), F.col("half"), F.col("below")
-    # Half the length, rounded down to a power of two; a line one character
-    # longer than a power of two may meet lines of the size below.
-    power = F.pow(F.lit(2.0), F.floor(F.log2(length + F.lit(0.001))) - 1).cast("int")
-    sized = (
-        lines.withColumn("half", F.when(length > SHORT, power))
-        .withColumn("below", F.when(length == 2 * half, (half / 2).cast("int")))
-    )
-    halves = [
-        F.when(size.isNotNull(), F.xxhash64(F.lit(side), size, part("line", size)))
-        for size in (half, below)
-        for side, part in ((0, F.left), (1, F.right))
-    ]
     hashed = workspace.materialize(
-        sized.select(
-            "doc", "place", F.xxhash64("line").alias("hash"), F.crc32(F.col("line").cast("binary")).alias("check"), "length",
-            F.array_compact(F.array(*halves)).alias("halves"),
+        lines.select(
+            "doc", "place", F.xxhash64("line").alias("hash"), F.crc32(F.col("line").cast("binary")).alias("check"),
+            _piece_keys(near, shifted=True).alias("keys"),
         ),
         workspace.fresh_dir(spark, "line-hashes"),
     )
     same = ["hash", "check"]
     firsts = workspace.materialize(
         hashed.groupBy(*same).agg(
-            F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("copies"),
-            F.first("length").alias("length"), F.first("halves").alias("halves"),
+            F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")
         ),
         workspace.fresh_dir(spark, "distinct-lines"),
     )
     shared = firsts.where("copies > 1").select(*same, "first")
     copies = hashed.join(shared, same).where("struct(doc, place) > first").select("doc", "place")
 
-    keys = firsts.select("first", F.explode("halves").alias("key"))
-    met = keys.join(_shared(keys), "key").select("first").union(firsts.where(F.col("length") <= SHORT + 1).select("first")).distinct()
-    met = workspace.materialize(met.select("first.*").toDF("d", "p"), workspace.fresh_dir(spark, "half-equal-lines"))
+    keys = firsts.select("first", F.explode("keys").alias("key"))
+    several = keys.groupBy("key").count().where("count > 1")  # a line has each of its keys once
+    met = keys.join(several.select("key"), "key").select("first").distinct()
+    met = workspace.materialize(met.select("first.*").toDF("d", "p"), workspace.fresh_dir(spark, "lines-with-equal-pieces"))
     candidates = workspace.materialize(
         lines.join(broadcast_if_small(met, MOST_ROWS), F.expr("doc = d AND place = p"), "left_semi")
-        .select(F.struct("doc", "place").alias("first"), "line", "length"),
+        .select(F.struct("doc", "place").alias("first"), "line", "length", _edits(F.col("length"), near).alias("edits")),
         workspace.fresh_dir(spark, "candidate-lines"),
     )
-    blocks = candidates.where(length > SHORT).withColumn("block", F.explode(F.sequence(F.lit(0), F.floor(length / BLOCK).cast("int"))))
-    cut = _holes(blocks.withColumn("at", F.col("block") * BLOCK), BLOCK, "first", "at")
-    met = cut.join(_shared(cut), "key").select("first", "at").distinct()
-    long_lines = candidates.join(met, "first").select("first", "line", "length", "at", F.lit(BLOCK - 1).alias("more"))
-    short_lines = candidates.where(length <= SHORT + 1).select("first", "line", "length", F.lit(0).alias("at"), length.alias("more"))
-    places = F.explode(F.sequence(F.col("at"), F.least(F.col("at") + F.col("more"), length)))
-    variants = _holes(long_lines.union(short_lines).withColumn("at", places), 1, "first")
-    near = variants.join(_shared(variants), "key").where("first > low").select("first.doc", "first.place")
-    return copies.union(near).distinct()
+    later = candidates.withColumn("key", F.explode(_piece_keys(near, shifted=True))).alias("later")
+    earlier = candidates.withColumn("key", F.explode(_piece_keys(near, shifted=False))).alias("earlier")
+    is_near = F.expr(
+        "later.key = earlier.key AND earlier.first < later.first"
+        " AND abs(later.length - earlier.length) <= least(later.edits, earlier.edits)"
+        " AND levenshtein(later.line, earlier.line, least(later.edits, earlier.edits)) >= 0"
+    )
+    return copies.union(later.join(earlier, is_near, "left_semi").select("first.doc", "first.place")).distinct()
+
+
+def _edits(length: Column, near: Sequence[tuple[int, int]]) -> Column:
+    """Edits allowed at a length, null below the least one."""
+    return F.coalesce(*[F.when(length >= least, F.lit(edits)) for least, edits in reversed(near)])
+
+
+def _piece_keys(near: Sequence[tuple[int, int]], shifted: bool) -> Column:
+    """Keys of the pieces of ``line``, for lines of about its ``length``.
+
+    Lengths are read in classes, as the size of the pieces depends on them.
+    Unshifted keys are those of the line's own class and places; of two near
+    lines, one's shifted keys always hold an unshifted key of the other.
+    """
+    line, length = F.col("line"), F.col("length")
+
+    def class_of(size: Column) -> Column:
+        """The least length of a class, whose width is an eighth to a sixteenth of it."""
+        width = F.greatest(F.lit(4), F.pow(F.lit(2.0), F.floor(F.log2(size + F.lit(0.001))) - 3).cast("int"))
+        least = F.coalesce(*[F.when(size >= least, F.lit(least)) for least, _ in reversed(near)])
+        return F.when(least.isNotNull(), F.greatest(size - size % width, least))
+
+    def keys_of(start: Column) -> Column:
+        keys = []
+        for edits in dict(near).values():
+            pieces = edits // 2 + 1
+            size = F.floor(start / (2 * pieces)).cast("int")
+            for piece in range(pieces):
+                for shift in range(-piece, piece + 1) if shifted else (0,):
+                    from_left = piece * size + shift
+                    from_right = length - (piece + 1) * size - shift
+                    keys += [
+                        F.when(_edits(start, near) == edits, F.xxhash64(F.lit(2 * piece + side), start, F.substring(line, at + 1, size)))
+                        for side, at in enumerate((from_left, from_right))
+                    ]
+        return F.array_compact(F.array(*keys))
+
+    edits = _edits(length, near)
+    lengths = F.sequence(length - edits, length + edits) if shifted else F.array(length)
+    classes = F.array_distinct(F.array_compact(F.transform(lengths, class_of)))
+    return F.array_distinct(F.flatten(F.transform(F.coalesce(classes, F.array().cast("array<int>")), keys_of)))
 
 
 def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -96,32 +129,15 @@ def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     return trimmed.withColumn("length", F.char_length("line"))
 
 
-def _holes(lines: DataFrame, size: int, *kept: str) -> DataFrame:
-    """Keys of each ``line`` with ``size`` characters from ``at`` cut out, and with
-    one fewer, as a line that lacks a character there is read."""
-    start, end = F.col("at"), F.col("length")
-    after = lambda cut: F.substring(F.col("line"), start + cut + 1, F.greatest(end - start - cut, F.lit(0)))
-    before = lines.withColumn("before", F.xxhash64("at", F.left("line", start)))
-    full = F.when(start < end, F.xxhash64("before", after(size)))
-    keys = F.explode(F.array_compact(F.array(full, F.xxhash64("before", after(size - 1))))).alias("key")
-    return workspace.materialize(before.select(*kept, keys), workspace.fresh_dir(lines.sparkSession, "line-holes"))
-
-
-def _shared(keys: DataFrame) -> DataFrame:
-    """Keys that several lines emit, with the earliest of those lines."""
-    return (
-        keys.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high"))
-        .where("low < high").select("key", "low")
-    )
-
-
-def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", near: Sequence[tuple[int, int]] = NEAR
+) -> DataFrame:
     """The documents without the lines of :func:`repeated_lines`.
 
     Every row and column stays; ``text`` keeps its other lines in order. A text
     that loses all its lines is empty, and a null one stays null.
     """
-    removed = repeated_lines(documents, doc_id, text).groupBy("doc").agg(F.collect_list("place").alias("removed places"))
+    removed = repeated_lines(documents, doc_id, text, near).groupBy("doc").agg(F.collect_list("place").alias("removed places"))
     removed = workspace.materialize(
         removed.withColumnRenamed("doc", "removed from"), workspace.fresh_dir(documents.sparkSession, "removed-lines")
     )

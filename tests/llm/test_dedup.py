@@ -72,18 +72,23 @@ def test_repeated_bytes(spark, documents, length):
     assert by_id([(*r[:4], bytes(r[4])) for r in found]) == by_id(expected)
 
 
-def near(a: str, b: str) -> bool:
-    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    return a == b or a[i + 1 :] == b[i + 1 :] or a[i + 1 :] == b[i:] or a[i:] == b[i + 1 :]
+def distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        corner, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            corner, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, corner + (x != y))
+    return row[-1]
 
 
-def test_near_lines(spark):
+@pytest.mark.parametrize("near", [((1, 1),), line_dedup.NEAR, ((10, 2), (33, 5))])
+def test_near_lines(spark, near):
     draw = random.Random(2)
     sizes = (1, 2, 5, 16, 17, 31, 32, 33, 34, 47, 48, 63, 64, 65, 127, 128, 129, 257)
     base = ["".join(draw.choice("abcdé ") for _ in range(n)) for n in sizes]
 
     def changed(line):
-        for _ in range(draw.choice([0, 1, 1, 2])):
+        for _ in range(draw.choice([0, 1, 1, 2, 3, 4, 6])):
             at, kind = draw.randint(0, len(line)), draw.randint(0, 2)
             line = line[:at] + ("" if kind == 0 else draw.choice("abx")) + line[at + (kind != 1) :]
         return line
@@ -95,15 +100,26 @@ def test_near_lines(spark):
         for d, t in rows if d is not None and t is not None
         for p, line in enumerate(t.split("\n")) if line.strip(" ")
     )
-    expected = {(d, p) for i, (d, p, line) in enumerate(lines) if any(near(line, other) for *_, other in lines[:i])}
-    assert {tuple(r) for r in line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
-    kept = dict(map(tuple, line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).where("doc_id IS NOT NULL").collect()))
+
+    def repeats(line, other):
+        edits = max((e for least, e in near if min(len(line), len(other)) >= least), default=0)
+        return abs(len(line) - len(other)) <= edits and distance(line, other) <= edits
+
+    expected = {(d, p) for i, (d, p, line) in enumerate(lines) if any(repeats(line, other) for *_, other in lines[:i])}
+    assert {tuple(r) for r in line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA), near=near).collect()} == expected
+    kept = dict(map(tuple, line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA), near=near).where("doc_id IS NOT NULL").collect()))
     for doc, text in rows:
         if doc is not None:
             stays = text and "\n".join(line for p, line in enumerate(text.split("\n")) if (doc, p) not in expected)
             assert kept[doc] == stays
 
 
+def test_long_lines_may_differ_in_more_characters(spark):
+    line = "a line of more than forty characters, copied with three typing errors"
+    rows = [(1, line), (2, line.replace("more", "mroe").replace("copied", "copid")), (3, "forty characters")]
+    assert [tuple(r) for r in line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()] == [(2, 0)]
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates(spark, size):
     draw = random.Random(4)
