@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from coinframe.operators.joins import broadcast_if_small
 from coinframe.sources import workspace
 
-NEAR = ((1, 1), (40, 3))
-"""Least length in characters, and edits that lines from that length on may differ in."""
+NEAR = ((20, 1), (40, 3))
+"""Least length in characters, and edits that lines from that length on may differ in.
+
+One character makes another word or number of a short line, so those must be equal."""
 MOST_ROWS = 1_000_000
 """Line numbers are sent to every task up to this many (32 MB), beyond it they are shuffled."""
 

@@ -120,6 +120,11 @@ def test_long_lines_may_differ_in_more_characters(spark):
     assert [tuple(r) for r in line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()] == [(2, 0)]
 
 
+def test_different_short_lines_stay(spark):
+    rows = [(1, "1998\n1999\nbe to.\ndas."), (2, "by to.\nwas.\n1999\nnineteen characters"), (3, "nineteen character")]
+    assert [tuple(r) for r in line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()] == [(2, 2)]
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates(spark, size):
     draw = random.Random(4)
