@@ -60,7 +60,7 @@ def _match_shards(window: int) -> Callable:
                 automaton.add(words, first_doc)
             automaton.finish()
             docs = [
-                np.array(automaton.earliest(words, window)[window - 1 :]).clip(max=2.0**62).astype(np.int64).tobytes()
+                np.array(automaton.earliest(words, window)[window - 1 :], np.int64).tobytes()
                 for _, _, words in shard
             ]
             yield pa.RecordBatch.from_arrays(

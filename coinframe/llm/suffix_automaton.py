@@ -5,6 +5,10 @@ from __future__ import annotations
 from collections.abc import Hashable, Iterable, Sequence
 
 
+NOWHERE = 2**63 - 1
+"""Stands for no document; no 64-bit id is larger."""
+
+
 class SuffixAutomaton:
     """Recognises every substring of the passages given, in time linear in
     their length. Build with :meth:`add`, then call :meth:`finish` once."""
@@ -13,7 +17,7 @@ class SuffixAutomaton:
         self.steps: list[dict[Hashable, int]] = [{}]
         self.links = [-1]
         self.lengths = [0]
-        self.first_docs: list[float] = [float("inf")]
+        self.first_docs: list[int] = [NOWHERE]
         self._last = 0
 
     def add(self, passage: Sequence[Hashable], doc: int) -> None:
@@ -53,7 +57,7 @@ class SuffixAutomaton:
         steps.append(dict(steps[target]))
         self.lengths.append(self.lengths[state] + 1)
         links.append(links[target])
-        self.first_docs.append(float("inf"))
+        self.first_docs.append(NOWHERE)
         links[target] = copy
         while state >= 0 and steps[state].get(symbol) == target:
             steps[state][symbol] = copy
@@ -67,9 +71,9 @@ class SuffixAutomaton:
             if first_docs[state] < first_docs[links[state]]:
                 first_docs[links[state]] = first_docs[state]
 
-    def earliest(self, passage: Iterable[Hashable], length: int) -> list[float]:
+    def earliest(self, passage: Iterable[Hashable], length: int) -> list[int]:
         """For each position of a passage, the earliest document that holds the
-        ``length`` symbols ending there; infinity where none does."""
+        ``length`` symbols ending there; ``NOWHERE`` where none does."""
         steps, links, lengths, first_docs = self.steps, self.links, self.lengths, self.first_docs
         state, matched, found = 0, 0, []
         for symbol in passage:
@@ -82,5 +86,5 @@ class SuffixAutomaton:
             while lengths[links[state]] >= length if state else False:
                 state = links[state]
                 matched = lengths[state]
-            found.append(first_docs[state] if matched >= length else float("inf"))
+            found.append(first_docs[state] if matched >= length else NOWHERE)
         return found

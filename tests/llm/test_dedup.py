@@ -56,6 +56,15 @@ def test_known_passages(spark, documents, window):
     assert by_id(found.collect()) == by_id(expected)
 
 
+def test_known_passages_with_ids_near_the_largest(spark, documents):
+    offset = 2**63 - 2000
+    found, moved = (
+        passage_dedup.remove_known_passages(frame(spark, [(d if d is None else d + by, t) for d, t in documents]), window=5).collect()
+        for by in (0, offset)
+    )
+    assert by_id(moved) == by_id([(r[0] if r[0] is None else r[0] + offset, *r[1:]) for r in found])
+
+
 @pytest.mark.parametrize("length", [10, 40])
 def test_repeated_bytes(spark, documents, length):
     texts = [(d, (t or "").encode()) for d, t in documents]
