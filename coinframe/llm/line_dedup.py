@@ -1,18 +1,23 @@
-"""Remove repeated and nearly repeated lines with a join on equal pieces.
+"""Remove repeated and nearly repeated lines with a deletion-neighbourhood join.
 
 Two lines are near if few enough characters inserted, deleted or replaced turn
 one into the other; longer lines may differ in more characters. Of two near
-lines, one half has at most half of the edits. Cut into one piece more than
-that, the half keeps a piece whole, shifted by at most the edits between it
-and the line's end. Each line emits hashed keys of its pieces at all those
-shifts. Only lines that share a key are read again, and a line goes as soon as
-an earlier one with a common piece is found to be near it. Everything is a
-DataFrame expression.
+lines, the first or the last characters (their *windows*) differ in at most
+half of the edits. Strings that differ in ``d`` edits share one of the strings
+left after deleting ``d`` characters. So every window emits all its deletion
+variants as hashed keys, windows with an equal variant meet, the edit distance
+of their lines is verified, and the earliest line stays.
+
+Most lines have no near one. Those whose windows share no piece with another
+line's are left out before any variant is made. Everything is a DataFrame
+expression.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import comb
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +30,23 @@ NEAR = ((20, 1), (40, 3))
 
 One character makes another word or number of a short line, so those must be equal."""
 MOST_ROWS = 1_000_000
-"""Line numbers are sent to every task up to this many (32 MB), beyond it they are shuffled."""
+"""Line numbers and keys are sent to every task up to this many (32 MB), beyond it they are shuffled."""
+MOST_VARIANTS = 80
+"""Deletion variants of a window. Longer windows meet less often by chance."""
+
+
+class LineClass(NamedTuple):
+    """Lines of which the shorter has ``least`` to ``below - 1`` characters."""
+
+    least: int
+    below: int
+    edits: int
+    window: int
+
+    @property
+    def deletions(self) -> int:
+        """Most edits in one of the two windows; lines too short for windows all meet."""
+        return self.edits // 2 if self.window else 0
 
 
 def repeated_lines(
@@ -42,86 +63,136 @@ def repeated_lines(
     the lines of rows with a null id or text. Rows with equal ids are read as
     one document, so equal lines at the same place do not remove each other.
     """
-    near = sorted(near)
-    if not near or any(edits < 1 for _, edits in near) or [edits for _, edits in near] != sorted(edits for _, edits in near):
-        raise ValueError(f"near must name edits that are positive and never fall with the length, not {near}")
+    classes = _classes(near)
     spark = documents.sparkSession
     lines = _lines(documents.where(F.col(doc_id).isNotNull()), doc_id, text)
     hashed = workspace.materialize(
         lines.select(
             "doc", "place", F.xxhash64("line").alias("hash"), F.crc32(F.col("line").cast("binary")).alias("check"),
-            _piece_keys(near, shifted=True).alias("keys"),
+            F.array(*[key for c in classes for key in _piece_keys(c)]).alias("pieces"),
         ),
         workspace.fresh_dir(spark, "line-hashes"),
     )
     same = ["hash", "check"]
     firsts = workspace.materialize(
-        hashed.groupBy(*same).agg(
-            F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")
-        ),
+        hashed.groupBy(*same).agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("copies")),
         workspace.fresh_dir(spark, "distinct-lines"),
     )
-    shared = firsts.where("copies > 1").select(*same, "first")
-    copies = hashed.join(shared, same).where("struct(doc, place) > first").select("doc", "place")
-
-    keys = firsts.select("first", F.explode("keys").alias("key"))
-    several = keys.groupBy("key").count().where("count > 1")  # a line has each of its keys once
-    met = keys.join(several.select("key"), "key").select("first").distinct()
-    met = workspace.materialize(met.select("first.*").toDF("d", "p"), workspace.fresh_dir(spark, "lines-with-equal-pieces"))
+    copies = hashed.join(firsts.where("copies > 1"), same).where("struct(doc, place) > first").select("doc", "place")
+
+    pieces = hashed.select("hash", F.explode("pieces").alias("piece")).where("piece IS NOT NULL")
+    shared = pieces.groupBy("piece").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
+    shared = workspace.materialize(shared.select("piece"), workspace.fresh_dir(spark, "shared-pieces"))
+    met = pieces.join(broadcast_if_small(shared, MOST_ROWS), "piece", "left_semi").select("hash").distinct()
+    places = workspace.materialize(
+        firsts.join(met, "hash", "left_semi").select("first.*").toDF("d", "p"), workspace.fresh_dir(spark, "lines-with-shared-pieces")
+    )
     candidates = workspace.materialize(
-        lines.join(broadcast_if_small(met, MOST_ROWS), F.expr("doc = d AND place = p"), "left_semi")
-        .select(F.struct("doc", "place").alias("first"), "line", "length", _edits(F.col("length"), near).alias("edits")),
+        lines.join(broadcast_if_small(places, MOST_ROWS), F.expr("doc = d AND place = p"), "left_semi")
+        .select(F.struct("doc", "place").alias("first"), "line", "length"),
         workspace.fresh_dir(spark, "candidate-lines"),
     )
-    later = candidates.withColumn("key", F.explode(_piece_keys(near, shifted=True))).alias("later")
-    earlier = candidates.withColumn("key", F.explode(_piece_keys(near, shifted=False))).alias("earlier")
+    met = workspace.materialize(_meetings(candidates, classes), workspace.fresh_dir(spark, "lines-by-variant"))
+    several = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    met = workspace.materialize(
+        met.join(several, "key").join(candidates, "first"), workspace.fresh_dir(spark, "lines-to-compare")
+    )
     is_near = F.expr(
-        "later.key = earlier.key AND earlier.first < later.first"
-        " AND abs(later.length - earlier.length) <= least(later.edits, earlier.edits)"
-        " AND levenshtein(later.line, earlier.line, least(later.edits, earlier.edits)) >= 0"
+        "later.key = earlier.key AND earlier.first < later.first AND abs(later.length - earlier.length) <= later.edits"
+        " AND levenshtein(later.line, earlier.line, later.edits) >= 0"
     )
-    return copies.union(later.join(earlier, is_near, "left_semi").select("first.doc", "first.place")).distinct()
+    found = met.alias("later").join(met.alias("earlier"), is_near, "left_semi")
+    return copies.union(found.select("first.doc", "first.place")).distinct()
 
 
-def _edits(length: Column, near: Sequence[tuple[int, int]]) -> Column:
-    """Edits allowed at a length, null below the least one."""
-    return F.coalesce(*[F.when(length >= least, F.lit(edits)) for least, edits in reversed(near)])
+def _classes(near: Sequence[tuple[int, int]]) -> list[LineClass]:
+    """Length classes, each twice as long as the one before while windows grow."""
+    near = sorted(near)
+    if not near or any(edits < 1 for _, edits in near) or [edits for _, edits in near] != sorted(edits for _, edits in near):
+        raise ValueError(f"near must name edits that are positive and never fall with the length, not {near}")
+    starts = []
+    for (least, edits), (end, _) in zip(near, [*near[1:], (None, None)]):
+        longest = max(size for size in range(edits // 2 + 1, MOST_VARIANTS + 1) if comb(size, edits // 2) <= MOST_VARIANTS)
+        while end is None or least < end:
+            starts.append((least, edits, min(least // 2, longest) if least // 2 > edits // 2 else 0))
+            if least // 2 >= longest:
+                break
+            least *= 2
+    ends = [least for least, _, _ in starts[1:]] + [2**31 - 1]
+    return [LineClass(least, below, edits, window) for (least, edits, window), below in zip(starts, ends)]
+
+
+def _in_class(c: LineClass) -> Column:
+    """Whether a line can be in a near pair of the class, as its longer line too."""
+    return (F.col("length") >= c.least) & (F.col("length") < min(c.below + c.edits, 2**31 - 1))
 
 
-def _piece_keys(near: Sequence[tuple[int, int]], shifted: bool) -> Column:
-    """Keys of the pieces of ``line``, for lines of about its ``length``.
+def _windows(c: LineClass) -> list[Column]:
+    """The first and last characters of ``line``."""
+    return [F.substring("line", 1, c.window), F.substring("line", -c.window, c.window)]
 
-    Lengths are read in classes, as the size of the pieces depends on them.
-    Unshifted keys are those of the line's own class and places; of two near
-    lines, one's shifted keys always hold an unshifted key of the other.
+
+def _piece_keys(c: LineClass) -> list[Column]:
+    """Keys of which near lines of the class share at least one.
+
+    A window with ``d`` edits, cut into ``d + 1`` pieces, keeps one piece whole,
+    moved by at most ``d`` places. A little shorter and taken from each of
+    ``d + 1`` places, the pieces of both lines have one in common.
+    """
+    size = c.window // (c.deletions + 1)
+    cuts = [(0, 0, size)]
+    for piece in range(1, c.deletions + 1):
+        cuts += [(piece, piece * size + place, max(size - c.deletions, 0)) for place in range(c.deletions + 1)]
+    return [
+        F.when(_in_class(c), F.xxhash64(F.lit(c.least), F.lit(piece), F.lit(side), F.substring("line", at, length)))
+        for piece, start, length in cuts
+        for side, at in enumerate((start + 1, -(start + length)))
+    ]
+
+
+def _meetings(lines: DataFrame, classes: Sequence[LineClass]) -> DataFrame:
+    """The lines once per key under which they may meet others: ``key``,
+    ``first`` and the ``edits`` allowed.
+
+    Equal windows meet under their own name. Different ones that share a
+    variant meet under a name for the two; since they differ in a few
+    characters only, their number is bounded whatever the number of lines.
+    A key also holds the line's length, give or take the edits.
     """
-    line, length = F.col("line"), F.col("length")
-
-    def class_of(size: Column) -> Column:
-        """The least length of a class, whose width is an eighth to a sixteenth of it."""
-        width = F.greatest(F.lit(4), F.pow(F.lit(2.0), F.floor(F.log2(size + F.lit(0.001))) - 3).cast("int"))
-        least = F.coalesce(*[F.when(size >= least, F.lit(least)) for least, _ in reversed(near)])
-        return F.when(least.isNotNull(), F.greatest(size - size % width, least))
-
-    def keys_of(start: Column) -> Column:
-        keys = []
-        for edits in dict(near).values():
-            pieces = edits // 2 + 1
-            size = F.floor(start / (2 * pieces)).cast("int")
-            for piece in range(pieces):
-                for shift in range(-piece, piece + 1) if shifted else (0,):
-                    from_left = piece * size + shift
-                    from_right = length - (piece + 1) * size - shift
-                    keys += [
-                        F.when(_edits(start, near) == edits, F.xxhash64(F.lit(2 * piece + side), start, F.substring(line, at + 1, size)))
-                        for side, at in enumerate((from_left, from_right))
-                    ]
-        return F.array_compact(F.array(*keys))
-
-    edits = _edits(length, near)
-    lengths = F.sequence(length - edits, length + edits) if shifted else F.array(length)
-    classes = F.array_distinct(F.array_compact(F.transform(lengths, class_of)))
-    return F.array_distinct(F.flatten(F.transform(F.coalesce(classes, F.array().cast("array<int>")), keys_of)))
+    sides = [
+        F.when(_in_class(c), F.struct(
+            F.lit(2 * number + side).alias("kind"), F.lit(c.edits).alias("edits"), F.lit(c.deletions).alias("deletions"), window.alias("window")
+        ))
+        for number, c in enumerate(classes) for side, window in enumerate(_windows(c))
+    ]
+    placed = lines.select("first", "length", "line", F.explode(F.array(*sides)).alias("side")).where("side IS NOT NULL").select("first", "length", "side.*")
+    placed = placed.withColumn("name", F.xxhash64("kind", "window"))
+    windows = placed.where("deletions > 0").select("name", "kind", "deletions", "window").distinct()
+    most = max(c.deletions for c in classes)
+    variants = windows
+    for count in range(most):
+        places = F.when(F.col("deletions") > count, F.sequence(F.lit(1), F.char_length("window"))).otherwise(F.array(F.lit(0)))
+        variants = variants.withColumn("at", F.explode(places)).selectExpr(
+            "name", "kind", "deletions",
+            "CASE WHEN at > 0 THEN concat(substring(window, 1, at - 1), substring(window, at + 1)) ELSE window END AS window",
+        )
+    variants = variants.select("name", F.xxhash64("kind", "window").alias("variant")).distinct()
+    several = variants.groupBy("variant").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high")
+    variants = variants.join(several.select("variant"), "variant")
+    pairs = (
+        variants.alias("a").join(variants.alias("b"), F.expr("a.variant = b.variant AND a.name < b.name"))
+        .select(F.col("a.name").alias("low"), F.col("b.name").alias("high")).distinct()
+    )
+    met = F.explode(F.array("low", "high")).alias("name")
+    shared = pairs.select(met, F.xxhash64("low", "high").alias("key"))
+    alike = placed.withColumn("key", F.col("name")).drop("name")
+    near = placed.join(shared, "name").select(*alike.columns)
+    width = F.col("edits") + 1
+    lengths = F.array_distinct(F.array(F.floor(F.col("length") / width), F.floor((F.col("length") + F.col("edits")) / width)))
+    return (
+        alike.unionByName(near).withColumn("of length", F.explode(lengths))
+        .select(F.xxhash64("key", "of length").alias("key"), "first", "edits")
+    )
 
 
 def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -143,8 +214,9 @@ def remove_repeated_lines(
     removed = workspace.materialize(
         removed.withColumnRenamed("doc", "removed from"), workspace.fresh_dir(documents.sparkSession, "removed-lines")
     )
+    n_places = removed.agg(F.sum(F.size("removed places"))).first()[0] or 0
     joined = documents.join(
-        broadcast_if_small(removed, MOST_ROWS // 4), F.col(f"`{doc_id}`").cast("long") == F.col("removed from"), "left"
+        broadcast_if_small(removed, MOST_ROWS, known_rows=n_places), F.col(f"`{doc_id}`").cast("long") == F.col("removed from"), "left"
     )
     places = F.col("removed places")
     kept = F.array_join(F.filter(F.split(F.col(f"`{text}`"), "\n"), lambda _, place: ~F.array_contains(places, place)), "\n")
