@@ -69,7 +69,7 @@ def repeated_lines(
     hashed = workspace.materialize(
         lines.select(
             "doc", "place", F.xxhash64("line").alias("hash"), F.crc32(F.col("line").cast("binary")).alias("check"),
-            F.array(*[key for c in classes for key in _piece_keys(c)]).alias("pieces"),
+            F.array(*[F.when(_in_class(c), key) for c in classes for side in (0, 1) for key in _piece_keys(c, side, "line")]).alias("pieces"),
         ),
         workspace.fresh_dir(spark, "line-hashes"),
     )
@@ -127,26 +127,21 @@ def _in_class(c: LineClass) -> Column:
     return (F.col("length") >= c.least) & (F.col("length") < min(c.below + c.edits, 2**31 - 1))
 
 
-def _windows(c: LineClass) -> list[Column]:
-    """The first and last characters of ``line``."""
-    return [F.substring("line", 1, c.window), F.substring("line", -c.window, c.window)]
-
-
-def _piece_keys(c: LineClass) -> list[Column]:
-    """Keys of which near lines of the class share at least one.
+def _piece_keys(c: LineClass, side: int, text: str) -> list[Column]:
+    """Keys of which near windows share at least one, from the window itself or
+    from its line. Side 0 is the first characters, side 1 the last.
 
     A window with ``d`` edits, cut into ``d + 1`` pieces, keeps one piece whole,
     moved by at most ``d`` places. A little shorter and taken from each of
-    ``d + 1`` places, the pieces of both lines have one in common.
+    ``d + 1`` places, the pieces of both windows have one in common.
     """
     size = c.window // (c.deletions + 1)
     cuts = [(0, 0, size)]
     for piece in range(1, c.deletions + 1):
         cuts += [(piece, piece * size + place, max(size - c.deletions, 0)) for place in range(c.deletions + 1)]
     return [
-        F.when(_in_class(c), F.xxhash64(F.lit(c.least), F.lit(piece), F.lit(side), F.substring("line", at, length)))
+        F.xxhash64(F.lit(c.least), F.lit(piece), F.lit(side), F.substring(text, -(start + length) if side else start + 1, length))
         for piece, start, length in cuts
-        for side, at in enumerate((start + 1, -(start + length)))
     ]
 
 
@@ -161,28 +156,14 @@ def _meetings(lines: DataFrame, classes: Sequence[LineClass]) -> DataFrame:
     """
     sides = [
         F.when(_in_class(c), F.struct(
-            F.lit(2 * number + side).alias("kind"), F.lit(c.edits).alias("edits"), F.lit(c.deletions).alias("deletions"), window.alias("window")
+            F.lit(2 * number + side).alias("kind"), F.lit(c.edits).alias("edits"), F.lit(c.deletions).alias("deletions"),
+            F.substring("line", -c.window if side else 1, c.window).alias("window"),
         ))
-        for number, c in enumerate(classes) for side, window in enumerate(_windows(c))
+        for number, c in enumerate(classes) for side in (0, 1)
     ]
-    placed = lines.select("first", "length", "line", F.explode(F.array(*sides)).alias("side")).where("side IS NOT NULL").select("first", "length", "side.*")
-    placed = placed.withColumn("name", F.xxhash64("kind", "window"))
-    windows = placed.where("deletions > 0").select("name", "kind", "deletions", "window").distinct()
-    most = max(c.deletions for c in classes)
-    variants = windows
-    for count in range(most):
-        places = F.when(F.col("deletions") > count, F.sequence(F.lit(1), F.char_length("window"))).otherwise(F.array(F.lit(0)))
-        variants = variants.withColumn("at", F.explode(places)).selectExpr(
-            "name", "kind", "deletions",
-            "CASE WHEN at > 0 THEN concat(substring(window, 1, at - 1), substring(window, at + 1)) ELSE window END AS window",
-        )
-    variants = variants.select("name", F.xxhash64("kind", "window").alias("variant")).distinct()
-    several = variants.groupBy("variant").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high")
-    variants = variants.join(several.select("variant"), "variant")
-    pairs = (
-        variants.alias("a").join(variants.alias("b"), F.expr("a.variant = b.variant AND a.name < b.name"))
-        .select(F.col("a.name").alias("low"), F.col("b.name").alias("high")).distinct()
-    )
+    placed = lines.select("first", "length", "line", F.explode(F.array(*sides)).alias("side")).where("side IS NOT NULL")
+    placed = placed.select("first", "length", "side.*").withColumn("name", F.xxhash64("kind", "window"))
+    pairs = _near_windows(placed.where("deletions > 0").select("name", "kind", "deletions", "window").distinct(), classes)
     met = F.explode(F.array("low", "high")).alias("name")
     shared = pairs.select(met, F.xxhash64("low", "high").alias("key"))
     alike = placed.withColumn("key", F.col("name")).drop("name")
@@ -195,6 +176,27 @@ def _meetings(lines: DataFrame, classes: Sequence[LineClass]) -> DataFrame:
     )
 
 
+def _near_windows(windows: DataFrame, classes: Sequence[LineClass]) -> DataFrame:
+    """Names ``low`` and ``high`` of different windows that share a deletion variant."""
+    pieces = F.coalesce(*[
+        F.when(F.col("kind") == 2 * number + side, F.array(*_piece_keys(c, side, "window")))
+        for number, c in enumerate(classes) for side in (0, 1)
+    ])
+    windows = workspace.materialize(windows.withColumn("pieces", pieces), workspace.fresh_dir(windows.sparkSession, "windows"))
+    pieces = windows.select("name", F.explode("pieces").alias("piece"))
+    shared = pieces.groupBy("piece").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high")
+    variants = windows.join(pieces.join(shared, "piece").select("name").distinct(), "name")
+    for count in range(max(c.deletions for c in classes)):
+        places = F.when(F.col("deletions") > count, F.sequence(F.lit(1), F.char_length("window"))).otherwise(F.array(F.lit(0)))
+        variants = variants.withColumn("at", F.explode(places)).selectExpr(
+            "name", "kind", "deletions",
+            "CASE WHEN at > 0 THEN concat(substring(window, 1, at - 1), substring(window, at + 1)) ELSE window END AS window",
+        )
+    variants = variants.select("name", F.xxhash64("kind", "window").alias("variant"))
+    equal = F.expr("a.variant = b.variant AND a.name < b.name")
+    return variants.alias("a").join(variants.alias("b"), equal).select(F.col("a.name").alias("low"), F.col("b.name").alias("high")).distinct()
+
+
 def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Lines that are not blank, as they are compared, with their length in characters."""
     split = documents.select(F.col(doc_id).cast("long").alias("doc"), F.posexplode(F.split(F.lower(F.col(text)), "\n")).alias("place", "line"))
