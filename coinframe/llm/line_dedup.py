@@ -34,6 +34,9 @@ MOST_ROWS = 1_000_000
 MOST_VARIANTS = 80
 """Deletion variants of a window. Longer windows meet less often by chance."""
 
+LETTERS = "aeinorst"
+"""Frequent letters, counted to tell lines apart before their edit distance is taken."""
+
 
 class LineClass(NamedTuple):
     """Lines of which the shorter has ``least`` to ``below - 1`` characters."""
@@ -87,21 +90,24 @@ def repeated_lines(
     places = workspace.materialize(
         firsts.join(met, "hash", "left_semi").select("first.*").toDF("d", "p"), workspace.fresh_dir(spark, "lines-with-shared-pieces")
     )
+    counts = [F.expr(f"length - char_length(replace(line, '{letter}', ''))").alias(f"n_{letter}") for letter in LETTERS]
     candidates = workspace.materialize(
         lines.join(broadcast_if_small(places, MOST_ROWS), F.expr("doc = d AND place = p"), "left_semi")
-        .select(F.struct("doc", "place").alias("first"), "line", "length"),
+        .select(F.struct("doc", "place").alias("first"), "line", "length", *counts),
         workspace.fresh_dir(spark, "candidate-lines"),
     )
-    met = workspace.materialize(_meetings(candidates, classes), workspace.fresh_dir(spark, "lines-by-variant"))
-    several = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    met = workspace.materialize(
-        met.join(several, "key").join(candidates, "first"), workspace.fresh_dir(spark, "lines-to-compare")
-    )
+    held, sought = _meetings(candidates, classes)
+    sought = sought.join(held.groupBy("key").agg(F.min("first").alias("lowest")), "key").where("lowest < first")
+    sought = workspace.materialize(sought.select("key", "first", "edits"), workspace.fresh_dir(spark, "lines-with-earlier-ones"))
+    later = sought.join(candidates, "first").alias("later")
+    earlier = held.join(sought.select("key").distinct(), "key", "left_semi").join(candidates, "first").alias("earlier")
+    # An edit takes one character away and adds another, so few edits leave few letters' counts changed.
+    changed = " + ".join(f"abs(later.n_{letter} - earlier.n_{letter})" for letter in LETTERS)
     is_near = F.expr(
         "later.key = earlier.key AND earlier.first < later.first AND abs(later.length - earlier.length) <= later.edits"
-        " AND levenshtein(later.line, earlier.line, later.edits) >= 0"
+        f" AND {changed} <= 2 * later.edits AND levenshtein(later.line, earlier.line, later.edits) >= 0"
     )
-    found = met.alias("later").join(met.alias("earlier"), is_near, "left_semi")
+    found = later.join(earlier, is_near, "left_semi")
     return copies.union(found.select("first.doc", "first.place")).distinct()
 
 
@@ -145,14 +151,14 @@ def _piece_keys(c: LineClass, side: int, text: str) -> list[Column]:
     ]
 
 
-def _meetings(lines: DataFrame, classes: Sequence[LineClass]) -> DataFrame:
-    """The lines once per key under which they may meet others: ``key``,
-    ``first`` and the ``edits`` allowed.
+def _meetings(lines: DataFrame, classes: Sequence[LineClass]) -> tuple[DataFrame, DataFrame]:
+    """Keys under which each line can be found, and those under which it looks
+    for near ones, as rows ``(key, first, edits)``.
 
-    Equal windows meet under their own name. Different ones that share a
-    variant meet under a name for the two; since they differ in a few
-    characters only, their number is bounded whatever the number of lines.
-    A key also holds the line's length, give or take the edits.
+    A line is found under each of its windows. It looks under the same and under
+    those that share a variant; since these differ in a few characters only,
+    their number is bounded whatever the number of lines. A key also holds the
+    line's length, give or take the edits.
     """
     sides = [
         F.when(_in_class(c), F.struct(
@@ -164,16 +170,16 @@ def _meetings(lines: DataFrame, classes: Sequence[LineClass]) -> DataFrame:
     placed = lines.select("first", "length", "line", F.explode(F.array(*sides)).alias("side")).where("side IS NOT NULL")
     placed = placed.select("first", "length", "side.*").withColumn("name", F.xxhash64("kind", "window"))
     pairs = _near_windows(placed.where("deletions > 0").select("name", "kind", "deletions", "window").distinct(), classes)
-    met = F.explode(F.array("low", "high")).alias("name")
-    shared = pairs.select(met, F.xxhash64("low", "high").alias("key"))
-    alike = placed.withColumn("key", F.col("name")).drop("name")
-    near = placed.join(shared, "name").select(*alike.columns)
-    width = F.col("edits") + 1
-    lengths = F.array_distinct(F.array(F.floor(F.col("length") / width), F.floor((F.col("length") + F.col("edits")) / width)))
-    return (
-        alike.unionByName(near).withColumn("of length", F.explode(lengths))
-        .select(F.xxhash64("key", "of length").alias("key"), "first", "edits")
-    )
+    pairs = workspace.materialize(pairs, workspace.fresh_dir(lines.sparkSession, "near-windows"))
+    both_ways = pairs.toDF("name", "other").union(pairs.select("high", "low"))
+    near = placed.join(both_ways, "name").select("first", "length", "edits", F.col("other").alias("name"))
+    width = 4 * (F.col("edits") + 1)
+    range_of = lambda length: F.floor(length / width)
+    row = (F.xxhash64("name", "range").alias("key"), "first", "edits")
+    held = placed.withColumn("range", range_of(F.col("length"))).select(*row)
+    ranges = F.sequence(range_of(F.col("length") - F.col("edits")), range_of(F.col("length") + F.col("edits")))
+    sought = placed.select(*near.columns).unionByName(near).withColumn("range", F.explode(ranges)).select(*row)
+    return held, sought
 
 
 def _near_windows(windows: DataFrame, classes: Sequence[LineClass]) -> DataFrame:
