@@ -97,23 +97,12 @@ def _kept_words(windows: Windows) -> Callable:
             data, offsets, words, removed = covered_symbols(block, windows, earlier)
             rows = len(offsets) - 1
             kept = np.flatnonzero(~removed)
-            # Each kept word is copied with one space after it; a row's last space goes.
-            lengths = words.ends[kept] - words.starts[kept] + 1
-            ends = np.cumsum(lengths)
-            padded = np.append(data, np.uint8(0x20))
-            body = padded[np.repeat(words.starts[kept] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-            body[ends - 1] = 0x20
-            kept_rows = words.rows[kept]
-            last = np.ones(len(kept), bool)
-            last[:-1] = kept_rows[1:] != kept_rows[:-1]
-            body = np.delete(body, ends[last] - 1)
-            sizes = np.bincount(kept_rows, lengths - last, minlength=rows).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc"),
                     pa.array(np.bincount(words.rows, minlength=rows)),
                     pa.array(np.bincount(words.rows[removed], minlength=rows)),
-                    text_arrays.unflat(body, sizes, pa.string()),
+                    text_arrays.join_words(data, words.starts[kept], words.ends[kept], words.rows[kept], rows),
                 ],
                 names=["doc", "n_words", "n_removed", "kept_text"],
             )

@@ -4,8 +4,11 @@ A block of texts is one byte array plus row offsets, so words, lines, n-grams
 and their 64-bit hashes are found by whole-array operations instead of a
 Python step per word. Null texts count as empty.
 
-Hashes are polynomials over the bytes modulo 2**64, finished with a bit mixer.
-They depend on the content alone, never on the process, the batch or the row.
+Hashes of byte spans are polynomials modulo the prime 2**61 - 1, which no
+pattern of bytes can cancel out as it can modulo a power of two. Those of short
+word sequences are polynomials modulo 2**64 over the words' hashes. A bit mixer
+finishes both. They depend on the content alone, never on the process, the
+batch or the row.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_BYTE_VALUES = np.arange(1, 257, dtype=np.uint64)
 _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 
@@ -96,19 +99,75 @@ class SpanHasher:
     def __init__(self, data: np.ndarray, fold_case: bool = False):
         """``fold_case`` reads A-Z as a-z."""
         values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
-        values *= _powers(_BASE, len(data))
-        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
+        # The powers' lower and upper bits are summed apart, so that no sum of a span overflows.
+        self._sums = []
+        for half in _span_powers(len(data))[:2]:
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(values * half[: len(data)], out=sums[1:])
+            self._sums.append(sums)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        found = self._sums[ends] - self._sums[starts]
-        found *= _powers(_BASE_INVERSE, len(self._sums))[starts]
-        return mix(found)
+        found, begins = np.zeros(len(starts), np.uint64), starts
+        while True:
+            stops = np.minimum(ends, begins + _LONGEST_SUM)
+            low, high = (sums[stops] - sums[begins] for sums in self._sums)
+            found = _residue(found + _joined(low, high))
+            if np.array_equal(stops, ends):
+                return mix(_product(found, _span_powers(len(self._sums[0]))[2][starts]))
+            begins = stops
 
     def windows(self, length: int) -> np.ndarray:
         """Hashes of all spans of ``length`` bytes, in order of their start."""
-        found = self._sums[length:] - self._sums[:-length]
-        found *= _powers(_BASE_INVERSE, len(self._sums))[: len(found)]
-        return mix(found)
+        low, high = (sums[length:] - sums[:-length] for sums in self._sums)
+        return mix(_product(_joined(low, high), _span_powers(len(self._sums[0]))[2][: len(low)]))
+
+
+_PRIME = np.uint64(2**61 - 1)
+_LOW_BITS, _HIGH_BITS, _PRIME_BITS = np.uint64(31), np.uint64(30), np.uint64(61)
+_LOW_MASK, _HIGH_MASK = np.uint64(2**31 - 1), np.uint64(2**30 - 1)
+_LONGEST_SUM = 1 << 24
+_SPAN_BASE = 0x15A3C96B7D28E4F1
+_span_tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+
+def _residue(values: np.ndarray) -> np.ndarray:
+    """``values`` modulo the prime."""
+    values = (values & _PRIME) + (values >> _PRIME_BITS)
+    return np.where(values >= _PRIME, values - _PRIME, values)
+
+
+def _joined(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """``high * 2**31 + low`` modulo the prime."""
+    return _residue((high >> _HIGH_BITS) + ((high & _HIGH_MASK) << _LOW_BITS) + _residue(low))
+
+
+def _product(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    """Products of residues modulo the prime."""
+    a_low, a_high, b_low, b_high = a & _LOW_MASK, a >> _LOW_BITS, b & _LOW_MASK, b >> _LOW_BITS
+    middle = a_high * b_low
+    middle += a_low * b_high
+    a_low *= b_low
+    a_low += (a_high * b_high) << np.uint64(1)
+    a_low += middle >> _HIGH_BITS
+    a_low += (middle & _HIGH_MASK) << _LOW_BITS
+    return _residue(a_low)
+
+
+def _span_powers(count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower and upper bits of at least ``count`` powers of the span hashes' base,
+    and the inverses of the powers."""
+    if _span_tables and len(_span_tables[0][0]) >= count:
+        return _span_tables[0]
+    tables = []
+    for base in (_SPAN_BASE, pow(_SPAN_BASE, -1, 2**61 - 1)):
+        table = np.ones(1, np.uint64)
+        while len(table) < max(count, BLOCK_BYTES + 4096):
+            table = np.concatenate((table, _product(table, np.uint64(pow(base, len(table), 2**61 - 1)))))
+        tables.append(table)
+    found = (tables[0] & _LOW_MASK, tables[0] >> _LOW_BITS, tables[1])
+    if len(found[0]) <= 4 * BLOCK_BYTES:  # a longer one serves its long text alone
+        _span_tables[:] = [found]
+    return found
 
 
 _power_tables: dict[int, np.ndarray] = {}
@@ -164,3 +223,17 @@ def unflat(data: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
     """Rows of ``sizes`` bytes each, cut from one byte array."""
     ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
     return pa.Array.from_buffers(kind, len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.Array:
+    """The words of each row joined by one space."""
+    # Each word is copied with one space after it; a row's last space goes.
+    lengths = ends - starts + 1
+    stops = np.cumsum(lengths)
+    padded = np.append(data, np.uint8(0x20))
+    body = padded[np.repeat(starts - (stops - lengths), lengths) + np.arange(stops[-1] if len(stops) else 0)]
+    body[stops - 1] = 0x20
+    last = np.ones(len(starts), bool)
+    last[:-1] = rows[1:] != rows[:-1]
+    body = np.delete(body, stops[last] - 1)
+    return unflat(body, np.bincount(rows, lengths - last, minlength=n_rows).astype(np.int64), pa.string())
