@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinframe.llm import (
-    byte_bpe, byte_dedup, learned_partitions, line_dedup, minhash_dedup, mixing, passage_dedup, quality_model, quality_rules, warc,
+    byte_bpe, byte_dedup, learned_partitions, line_dedup, minhash_dedup, mixing, passage_dedup, quality_model, quality_rules,
+    token_alignment, warc,
 )
 from coinframe.sources import workspace
 from coinframe.sources.tables import read_table
@@ -71,6 +72,13 @@ def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links between the tokens of two tokenizers over every document."""
+    return token_alignment.linked_pairs(
+        read_table(spark, base_dir, "documents"), byte_bpe.ranks_file(name="byte_bpe_50k.json"), byte_bpe.ranks_file(name="piece_bpe_32k.model")
+    )
+
+
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality scores of all documents, learned from two thirds of the labels."""
     documents = read_table(spark, base_dir, "documents")
