@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinframe.llm import (
-    byte_bpe, byte_dedup, learned_partitions, line_dedup, minhash_dedup, mixing, passage_dedup, quality_model, quality_rules,
-    token_alignment, warc,
+    byte_bpe, byte_dedup, learned_partitions, line_dedup, minhash_dedup, mixing, ngram_join, passage_dedup, quality_model,
+    quality_rules, token_alignment, warc,
 )
 from coinframe.sources import workspace
 from coinframe.sources.tables import read_table
@@ -72,6 +72,11 @@ def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of every document, linked by the similarity of four-word n-grams."""
+    return ngram_join.similar_groups(read_table(spark, base_dir, "documents"), shingle_words=4, percent=85)
+
+
 def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links between the tokens of two tokenizers over every document."""
     return token_alignment.linked_pairs(
