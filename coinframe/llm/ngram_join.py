@@ -54,27 +54,21 @@ def similar_groups(
     save = lambda df, label: workspace.materialize(df, workspace.fresh_dir(spark, label))
     texts = documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"))
     counts = _ngram_counts(texts, shingle_words)
-    named = save(
-        texts.mapInArrow(_prefixes(shingle_words, percent, counts), "doc long, n_shingles long, set_key long, set_check long, prefix array<long>"),
-        "ngram-prefixes",
-    )
+    kinds = "doc long, n_shingles long, set_key long, set_check long, prefix array<long>, others array<array<int>>"
+    named = save(texts.mapInArrow(_prefixes(shingle_words, percent, counts), kinds), "ngram-prefixes")
     # Equal sets are one node, named by their smallest document.
     same_set = ["n_shingles", "set_key", "set_check"]
     worded = named.where("n_shingles > 0 AND doc IS NOT NULL")
-    nodes = save(worded.groupBy(*same_set).agg(F.min("doc").alias("node"), F.first("prefix").alias("prefix")), "ngram-sets")
+    nodes = save(worded.groupBy(*same_set).agg(F.min("doc").alias("node")), "ngram-sets")
 
     # ``after`` counts the n-grams of the set that do not come before this one.
-    firsts = nodes.select("node", "n_shingles", F.posexplode("prefix").alias("place", "ngram"))
-    firsts = firsts.select("ngram", "node", F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.col("place")).alias("after"))
+    firsts = worded.join(broadcast_if_small(nodes.select("node"), MOST_ROWS), F.expr("doc = node"), "left_semi")
+    firsts = firsts.select("doc", "n_shingles", F.posexplode("prefix").alias("place", "ngram")).select(
+        "ngram", F.col("doc").alias("node"), F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.col("place")).alias("after")
+    )
     met = firsts.groupBy("ngram").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     met = save(met.select("ngram", "first"), "shared-ngrams")
     members = save(firsts.join(broadcast_if_small(met, MOST_ROWS), "ngram"), "documents-by-ngram")
-    involved = save(members.select(F.col("node").alias("id")).distinct(), "documents-that-meet")
-    sets = save(
-        texts.join(broadcast_if_small(involved, MOST_ROWS), F.expr("doc = id"), "left_semi")
-        .mapInArrow(_full_sets(shingle_words, percent, counts), "id long, shingles array<long>, prefixes array<array<long>>"),
-        "full-ngram-sets",
-    )
 
     compared = spark.createDataFrame([], "a long, b long, linked boolean")
     found = spark.createDataFrame([], "id long, component long")
@@ -92,7 +86,7 @@ def similar_groups(
             pairs = placed.join(heads, "first", "left").where("node != first AND component != coalesce(first_component, first)")
             pairs = pairs.select(F.col("first").alias("a"), F.col("node").alias("b")).join(compared.select("a", "b"), ["a", "b"], "left_anti")
             pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-        compared = compared.unionByName(save(_verified(pairs, sets, percent), "compared-sets"))
+        compared = compared.unionByName(save(_verified(pairs, named, texts, shingle_words, percent), "compared-sets"))
         found = connected_components(compared.where("linked").select("a", "b"))
 
     grouped = nodes.join(found.withColumnRenamed("id", "node"), "node", "left").select(
@@ -104,23 +98,48 @@ def similar_groups(
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Whether each pair is ``linked``; only pairs that meet under every order are
-    compared in full."""
-    column = lambda side, name: sets.select(F.col("id").alias(side), F.col(name).alias(f"{side}_{name}"))
-    with_prefixes = pairs.join(column("a", "prefixes"), "a").join(column("b", "prefixes"), "b")
-    meets = F.lit(True)
+def _verified(pairs: DataFrame, named: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs with whether they are ``linked``. Only those of similar sizes
+    whose prefixes meet under every other order are compared in full."""
+    spark = pairs.sparkSession
+    pairs = workspace.materialize(pairs, workspace.fresh_dir(spark, "pairs-under-one-order"))
+    meets = F.expr(f"100 * least(a_n_shingles, b_n_shingles) >= {percent} * greatest(a_n_shingles, b_n_shingles)")
     for order in range(MORE_ORDERS):
-        meets &= F.arrays_overlap(F.col("a_prefixes")[order], F.col("b_prefixes")[order])
-    judged = workspace.materialize(
-        with_prefixes.select("a", "b", meets.alias("meets")), workspace.fresh_dir(pairs.sparkSession, "pairs-under-all-orders")
-    )
-    full = judged.where("meets").join(column("a", "shingles"), "a").join(column("b", "shingles"), "b")
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    full = full.select("a", "b", shared.alias("shared"), (F.size("a_shingles") + F.size("b_shingles")).alias("sizes"))
-    # shared / (sizes - shared) >= percent / 100
-    linked = full.select("a", "b", (F.col("shared") * (100 + percent) >= F.col("sizes") * percent).alias("linked"))
-    return linked.unionByName(judged.where("NOT meets").select("a", "b", F.lit(False).alias("linked")))
+        meets &= F.arrays_overlap(F.col("a_others")[order], F.col("b_others")[order])
+    judged = _beside_pairs(pairs, named, ["n_shingles", "others"]).select("a", "b", meets.alias("meets"))
+    judged = workspace.materialize(judged, workspace.fresh_dir(spark, "pairs-under-all-orders"))
+    full = _beside_pairs(judged.where("meets").select("a", "b").distinct(), texts, ["text"])
+    compared = full.mapInArrow(_compared(length, percent), "a long, b long, linked boolean")
+    return compared.unionByName(judged.where("NOT meets").select("a", "b", F.lit(False).alias("linked")))
+
+
+def _beside_pairs(pairs: DataFrame, documents: DataFrame, columns: list[str]) -> DataFrame:
+    """The pairs with columns of both documents, named ``a_`` and ``b_``.
+
+    The second document meets its pair where it lies, and travels to the first,
+    which is that of many pairs."""
+    of = lambda side: [F.col(name).alias(f"{side}_{name}") for name in columns]
+    second = documents.join(broadcast_if_small(pairs, MOST_ROWS), F.expr("doc = b")).select("a", "b", *of("b"))
+    wanted = pairs.select("a").distinct().withColumnRenamed("a", "wanted")
+    first = documents.join(broadcast_if_small(wanted, MOST_ROWS), F.expr("doc = wanted"), "left_semi").select(F.col("doc").alias("a"), *of("a"))
+    return second.join(first, "a")
+
+
+def _compared(length: int, percent: int) -> Callable:
+    """Compares the full sets of both texts of each row."""
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_arrays.blocks(batches, "b_text"):
+            sizes, names = [], []
+            for side in ("a_text", "b_text"):
+                shingles, rows = shingle_sets(block.column(side), length)
+                sizes.append(np.bincount(rows, minlength=len(block)))
+                names.append(text_arrays.mix(shingles + text_arrays.mix(rows.astype(np.uint64))))
+            shared = np.bincount(rows[np.isin(names[1], names[0])], minlength=len(block))
+            linked = 100 * shared >= percent * (sizes[0] + sizes[1] - shared)
+            yield pa.RecordBatch.from_arrays([block.column("a"), block.column("b"), pa.array(linked)], names=["a", "b", "linked"])
+
+    return rows_of
 
 
 def _ngram_counts(texts: DataFrame, length: int) -> np.ndarray:
@@ -171,30 +190,24 @@ def _prefixes(length: int, percent: int, counts: np.ndarray) -> Callable:
                 [
                     block.column("doc"), pa.array(sizes), *(pa.array(name.view(np.int64)) for name in names),
                     _lists(*_in_order(shingles, rows, len(block), percent, counts, 0)),
+                    _other_orders(shingles, rows, len(block), percent, counts),
                 ],
-                names=["doc", "n_shingles", "set_key", "set_check", "prefix"],
+                names=["doc", "n_shingles", "set_key", "set_check", "prefix", "others"],
             )
 
     return rows_of
 
 
-def _full_sets(length: int, percent: int, counts: np.ndarray) -> Callable:
-    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_arrays.blocks(batches, "text"):
-            shingles, rows = shingle_sets(block.column("text"), length)
-            orders = [_in_order(shingles, rows, len(block), percent, counts, 1 + number) for number in range(MORE_ORDERS)]
-            # Prefixes lie order by order; each document's are brought together.
-            lists = pa.concat_arrays([_lists(*order) for order in orders])
-            together = lists.take(pa.array(np.arange(len(lists)).reshape(MORE_ORDERS, -1).T.ravel()))
-            cuts = pa.array(np.arange(len(block) + 1, dtype=np.int32) * MORE_ORDERS)
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc"), _lists(shingles, np.bincount(rows, minlength=len(block))), pa.ListArray.from_arrays(cuts, together)],
-                names=["id", "shingles", "prefixes"],
-            )
-
-    return rows_of
+def _other_orders(shingles: np.ndarray, rows: np.ndarray, n_rows: int, percent: int, counts: np.ndarray) -> pa.Array:
+    """Each set's prefixes under the other orders. Half of a hash is enough to
+    tell whether they can meet."""
+    orders = [_in_order(shingles, rows, n_rows, percent, counts, 1 + number) for number in range(MORE_ORDERS)]
+    # Prefixes lie order by order; each document's are brought together.
+    lists = pa.concat_arrays([_lists((names >> np.uint64(32)).astype(np.uint32).view(np.int32), sizes) for names, sizes in orders])
+    together = lists.take(pa.array(np.arange(len(lists)).reshape(MORE_ORDERS, -1).T.ravel()))
+    return pa.ListArray.from_arrays(pa.array(np.arange(n_rows + 1, dtype=np.int32) * MORE_ORDERS), together)
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     cuts = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(cuts), pa.array(values.view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(cuts), pa.array(values.view(np.int64) if values.dtype == np.uint64 else values))
