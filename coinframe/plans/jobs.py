@@ -19,8 +19,8 @@ from coinframe.operators.joins import enrich
 from coinframe.plans import checklist, generate, report
 from coinframe.schema import EXPORT_COLUMNS, EXPORT_SCHEMA, RECORD_COLUMNS
 from coinframe.sources import csv_files, export_lines
-from coinframe.sources.export_files import read_export_lines
-from coinframe.sources.tables import EXCHANGE_PROFILES, MARKET_CSV_LINES, MARKET_RECORDS, read_table
+from coinframe.sources.export_files import read_export_lines, read_stored_lines, store_files
+from coinframe.sources.tables import EXCHANGE_PROFILES, MARKET_CSV_LINES, MARKET_EXPORT_FILES, MARKET_RECORDS, read_table
 from coinframe.sources.workspace import fresh_dir, materialize
 from coinframe.streaming.report_stream import ReportStream
 
@@ -162,6 +162,16 @@ def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_lines.scan_export_lines(_lines(spark, base_dir))
 
 
+def csv_files_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed rows of export files that are read from storage.
+
+    The table holds each file as one text; they are first stored as files."""
+    folder = fresh_dir(spark, "csv_files_scan")
+    if not store_files(read_table(spark, base_dir, MARKET_EXPORT_FILES), folder):
+        return export_lines.scan_export_lines(_lines(spark, base_dir).limit(0))
+    return export_lines.scan_export_lines(read_stored_lines(spark, folder), dedupe=False)
+
+
 def csv_infer_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each export column's position, name and supported type."""
     return export_lines.infer_export_schema(_lines(spark, base_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MARKET_RECORDS = "market_records"
 MARKET_CSV_LINES = "market_csv_lines"
+MARKET_EXPORT_FILES = "market_export_files"
 EXCHANGE_PROFILES = "exchange_profiles"
 
 
