@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinframe.operators import aggregates, candles, filters, layout, measures, ordering
 from coinframe.operators import joins
@@ -259,6 +260,28 @@ def market_report_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream.report()
 
 
+def _delivered_in_parts(spark: SparkSession, base_dir: str, label: str, parts: int = 3) -> ReportStream:
+    """A report stream that took the export files in several deliveries, stopped
+    and started anew between them. Each file is in one delivery."""
+    run = fresh_dir(spark, label)
+    delivery = F.pmod(F.xxhash64("file_name"), F.lit(parts))
+    for part in range(parts):
+        _lines(spark, base_dir).where(delivery == part).repartition("file_name").write.mode("append").parquet(f"{run}/landing")
+        stream = ReportStream(spark, f"{run}/landing", f"{run}/state", keep_history=True)
+        stream.run_available()
+    return stream
+
+
+def market_report_stream_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The baseline report as it stood after every batch of arriving export files."""
+    return _delivered_in_parts(spark, base_dir, "market_report_stream_history").history()
+
+
+def market_report_stream_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The export files that each batch of the streaming report took, and their rows."""
+    return _delivered_in_parts(spark, base_dir, "market_report_stream_progress").progress()
+
+
 def market_daily_candles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Opening, highest, lowest and closing price and volume per coin and day."""
     return candles.daily_candles(_records(spark, base_dir))

@@ -18,6 +18,7 @@ value)``; ``group_key`` is the coin or region, null for one-row analyses.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -69,8 +70,9 @@ _CELL_STATS = [
 _COUNTS = {name for name, expr, _ in _CELL_STATS if expr.startswith("count")}
 
 
-def report_cells(df: DataFrame) -> DataFrame:
-    """Per (crypto_type, region) statistics the analyses are built from.
+def report_cells(df: DataFrame, keys: Sequence[str] = CELL_KEYS) -> DataFrame:
+    """Per (crypto_type, region) statistics the analyses are built from, or per
+    any finer ``keys``.
 
     Columns: the two keys, ``n`` (rows), ``price_n``/``price_sum`` (non-null
     prices), ``anomalies``/``normal`` (true and false flags),
@@ -78,7 +80,7 @@ def report_cells(df: DataFrame) -> DataFrame:
     ``volume_n``/``volume_sum``/``volume_min``/``volume_max``.
     Expressions are Spark SQL text: one call into the JVM per column.
     """
-    return df.groupBy(*CELL_KEYS).agg(*[F.expr(f"{expr} AS {name}") for name, expr, _ in _CELL_STATS])
+    return df.groupBy(*keys).agg(*[F.expr(f"{expr} AS {name}") for name, expr, _ in _CELL_STATS])
 
 
 def _merged() -> list[Column]:

@@ -107,3 +107,49 @@ def test_continuous_query_picks_up_new_files(spark, sf_small, scratch):
         query.stop()
     expected = [tuple(r) for r in report.market_report(scan_export_lines(lines)).collect()]
     assert_rows_equal([tuple(r) for r in stream.report().collect()], expected)
+
+
+def test_history_and_progress_across_restarts_and_replays(spark, sf_medium, scratch):
+    lines = read_table(spark, sf_medium, MARKET_CSV_LINES)
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    # Made-up files: one holds only its header, one is empty but for a blank line.
+    odd = spark.createDataFrame([("header only.csv", 1, "record_id,region"), ("blank.csv", 2, "")], "file_name string, line_no long, line string")
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    deliveries = [lines.where(F.col("file_name").isin(names[:2])), odd, lines.where(F.col("file_name").isin(names[1:]))]
+    taken = [set(names[:2]), {"header only.csv", "blank.csv"}, set(names[2:])]
+    for delivery in deliveries:
+        land(delivery.coalesce(1), landing)
+        stream = ReportStream(spark, landing, state, keep_history=True)
+        stream.run_available()
+    # The last delivery comes again as a whole and brings nothing new.
+    land(deliveries[2].coalesce(1), landing)
+    stream.run_available()
+
+    def expected_reports(batches):
+        for number, batch in enumerate(batches):
+            so_far = set().union(*taken[: number + 1])
+            rows = report.market_report(scan_export_lines(lines.where(F.col("file_name").isin(list(so_far))))).collect()
+            yield from ((batch, len(so_far), *row) for row in rows)
+
+    history = [tuple(r) for r in stream.history().collect()]
+    batches = sorted({row[0] for row in history})
+    progress = {r.file_name: r for r in stream.progress().collect()}
+    assert [{name for name, r in progress.items() if r.batch_id == batch} for batch in batches] == taken
+    assert_rows_equal(history, list(expected_reports(batches)))
+    counts = {r.file_name: r["count"] for r in scan_export_lines(lines).groupBy("file_name").count().collect()}
+    assert {name: r.row_count for name, r in progress.items()} == {**counts, "header only.csv": 0, "blank.csv": 0}
+    for batch in batches:
+        rows = [r for r in progress.values() if r.batch_id == batch]
+        assert {(r.batch_files, r.batch_rows) for r in rows} == {(len(rows), sum(r.row_count for r in rows))}
+
+    # A batch that runs again, as after a failure, changes neither log.
+    stream.process_batch(deliveries[0], batches[0])
+    stream.compact()
+    stream.process_batch(deliveries[1], batches[1])
+    assert_rows_equal([tuple(r) for r in stream.history().collect()], history)
+    assert {r.file_name: r for r in stream.progress().collect()} == progress
+
+
+def test_logs_of_empty_state(spark, scratch):
+    stream = ReportStream(spark, f"{scratch}/landing", f"{scratch}/state")
+    assert stream.history().collect() == stream.progress().collect() == []
