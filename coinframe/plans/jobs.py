@@ -220,9 +220,10 @@ def csv_sink_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_export_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """The enriched 14-column table exported as headed CSV files, read back."""
     path = fresh_dir(spark, "csv_export_dataset") + "/market"
-    enriched = enrich(_records(spark, base_dir), _exchanges(spark, base_dir)).select(*EXPORT_COLUMNS)
     # Files are written, and read back, one task each: use every core.
-    csv_files.write_csv(layout.spread_small_input(enriched), path, single_file=False, header=True)
+    records = layout.spread_small_input(_records(spark, base_dir))
+    enriched = enrich(records, _exchanges(spark, base_dir)).select(*EXPORT_COLUMNS)
+    csv_files.write_csv(enriched, path, single_file=False, header=True)
     return csv_files.read_csv(spark, path, EXPORT_SCHEMA, header=True)
 
 

@@ -9,7 +9,8 @@ The options make a write-then-read round trip lossless:
 * null is written as an empty cell and the empty string as ``""``. On read,
   only an unquoted empty cell becomes null: the null marker is set to U+0000,
   which the reader returns for an unquoted empty cell, while ``""`` reads as
-  the empty string. A text value made of U+0000 alone would read back as null;
+  the empty string. A text made of U+0000 alone is written with one more, which
+  reading takes away again;
 * records may span lines (a value can hold a line break), so files are read
   whole; ``max_records_per_file`` keeps them small enough to parallelise.
 
@@ -20,6 +21,7 @@ as words, so they read back bit for bit.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Timestamps with all six fraction digits: lossless for any value.
@@ -60,7 +62,8 @@ def write_csv(
     range-partitioning pass. Without ``single_file`` every task writes its own
     part files and no order is kept.
     """
-    out = df.coalesce(1) if single_file else df
+    out = _texts_changed(df, "concat('\\0', {0})", least=1)
+    out = out.coalesce(1) if single_file else out
     if single_file and order_by:
         out = out.sortWithinPartitions(*order_by)
     writer = out.write.mode("overwrite").option("header", str(bool(header)).lower())
@@ -97,4 +100,18 @@ def read_csv(
     for key, value in _READ_OPTIONS.items():
         reader = reader.option(key, value)
     reader = reader.option("timestampFormat", timestamp_format).option("timestampNTZFormat", timestamp_format)
-    return reader.csv(path)
+    return _texts_changed(reader.csv(path), "substring({0}, 2)", least=2)
+
+
+def _texts_changed(df: DataFrame, change: str, least: int) -> DataFrame:
+    """``df`` with ``change`` applied to texts of ``least`` or more U+0000 and nothing else."""
+    columns = []
+    for field in df.schema.fields:
+        name = f"`{field.name.replace('`', '``')}`"
+        if isinstance(field.dataType, T.StringType):
+            # Hardly a text starts so, and the others are not read any further.
+            marks = f"startswith({name}, repeat('\\0', {least})) AND trim(BOTH '\\0' FROM {name}) = ''"
+            columns.append(F.expr(f"CASE WHEN {marks} THEN {change.format(name)} ELSE {name} END").alias(field.name))
+        else:
+            columns.append(F.col(name))
+    return df.select(*columns)

@@ -39,8 +39,12 @@ TEXTS = [
     "cr\rlf\n",
     "NaN",
     "  ",
+    "\x00",
+    "\x00\x00",
+    "\x00a",
+    " \x00",
 ]
-DOUBLES = [1.1, math.nan, -0.0, 1e-7, None, 123456789.123, math.inf, 0.1 + 0.2, 5e300, -1.5, 2.0, 3.0, 4.0, 5.0, 6.0]
+DOUBLES = [1.1, math.nan, -0.0, 1e-7, None, 123456789.123, math.inf, 0.1 + 0.2, 5e300, -1.5, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0, 10.0]
 
 
 def as_bits(row):
