@@ -53,6 +53,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def read_spellings(path: str) -> list[bytes]:
+    """The bytes of every id: its characters in the tokenizers library's
+    vocabulary, each read back through the byte table."""
+    characters = byte_characters()
+    byte_of = {character: byte for byte, character in enumerate(characters)}
+    vocabulary = {"".join(characters[byte] for byte in token): rank for token, rank in read_ranks(path).items()}
+    spellings = [b""] * (max(vocabulary.values()) + 1)
+    for token, rank in vocabulary.items():
+        spellings[rank] = bytes(byte_of[character] for character in token)
+    return spellings
+
+
 def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     """A tokenizer that merges by rank, without special tokens.
 
@@ -141,25 +153,35 @@ class Encoder:
         return ids, np.diff(upto)
 
 
-def encode(documents: DataFrame, path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(documents: DataFrame, path: str, text: str = "text", ids: str = "token_ids", ends: str | None = None) -> DataFrame:
     """Add the token ids of ``text`` as ``array<int>``.
 
-    Whole texts are encoded, however long. A null or empty text has an empty
-    list. All columns of the input stay; one already named as ``ids`` is replaced.
+    With ``ends``, a second list of that name says at which byte of the text
+    each token ends; the next one starts there. Whole texts are encoded, however
+    long. A null or empty text has empty lists. All columns of the input stay;
+    those already named as the new ones are replaced.
     """
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
         encoder = Encoder(path)
+        lengths = np.array([len(token) for token in read_spellings(path)], np.int64) if ends else None
         for block in text_arrays.blocks(batches, "text", BLOCK_BYTES):
             found, counts = encoder.encode(block.column("text").to_pylist())
-            ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [block.column("document"), pa.ListArray.from_arrays(pa.array(ends), pa.array(found))],
-                names=["document", "ids"],
-            )
-
-    return _beside(documents, text, "text", rows_of, ids, "array<int>")
+            cuts = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(found))
+            if ends:
+                upto = np.concatenate(([0], np.cumsum(lengths[found])))
+                places = (upto[1:] - np.repeat(upto[cuts[:-1]], counts)).astype(np.int32)
+                lists = pa.StructArray.from_arrays([lists, pa.ListArray.from_arrays(pa.array(cuts), pa.array(places))], names=["ids", "ends"])
+            yield pa.RecordBatch.from_arrays([block.column("document"), lists], names=["document", "ids"])
+
+    if not ends:
+        return _beside(documents, text, "text", rows_of, ids, "array<int>")
+    kept = [name for name in documents.columns if name not in (ids, ends)]
+    both = "token ids and ends"
+    found = _beside(documents, text, "text", rows_of, both, "struct<ids:array<int>,ends:array<int>>")
+    return found.select(*[F.col(f"`{name}`") for name in kept], F.col(f"`{both}`.ids").alias(ids), F.col(f"`{both}`.ends").alias(ends))
 
 
 def decode(documents: DataFrame, path: str, ids: str = "token_ids", data: str = "decoded") -> DataFrame:
@@ -171,10 +193,7 @@ def decode(documents: DataFrame, path: str, ids: str = "token_ids", data: str =
     """
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(path)
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
+        tokens = read_spellings(path)
         starts = np.concatenate(([0], np.cumsum([len(token) for token in tokens])))
         table = np.frombuffer(b"".join(tokens), np.uint8)
         for batch in batches:

@@ -3,6 +3,8 @@
 The ledger holds a document's measurements and one integer whose bit *n* is
 set when rule *n* failed. Policies are named sets of rules, so a new version,
 or the effect of leaving a rule out, needs the ledger only and never the texts.
+Filtering by a policy stores the ledger beside the documents in one pass, so
+that the bits decide and texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinframe.llm import text_arrays
+from coinframe.sources import workspace
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals", "n_digits")
 
 RULES: dict[str, str] = {
     "too_few_words": "n_words < 50",
@@ -25,13 +28,20 @@ RULES: dict[str, str] = {
     "repeated_lines": "n_dup_lines >= 3 AND 100 * n_dup_lines > 30 * n_lines",
     "odd_word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
     "mostly_capitals": "n_letters >= 20 AND 100 * n_capitals > 60 * n_letters",
+    "mostly_digits": "100 * n_digits > 40 * word_chars",
+    "hardly_letters": "word_chars >= 20 AND 100 * n_letters < 10 * word_chars",
 }
 """Condition under which each rule fails, in bit order. Append only: bits are stored."""
 
 POLICIES: dict[str, tuple[str, ...]] = {
     "base": ("too_few_words", "repeated_windows"),
-    "v1": tuple(RULES),
+    "v1": ("too_few_words", "repeated_windows", "many_symbols", "repeated_lines", "odd_word_length", "mostly_capitals"),
+    "v2": ("too_few_words", "repeated_windows", "many_symbols", "repeated_lines", "odd_word_length", "mostly_capitals", "mostly_digits"),
+    "latin": tuple(RULES),
 }
+"""Sets of rules by version. Published ones stay as they are."""
+
+LEDGER = "quality ledger"
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -44,7 +54,7 @@ def ledger(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     code points in them. ``n_symbols``: characters ``#*$%&|<>``. ``n_dup_lines``:
     lines with a word that equal an earlier line of the text, of ``n_lines``
     lines with a word. ``n_repeat_words``: words inside a three-word window that
-    the text holds twice or more. ``n_letters``, ``n_capitals``: ASCII letters.
+    the text holds twice or more. ``n_letters``, ``n_capitals``, ``n_digits``: those of ASCII.
 
     A null or empty text measures 0 throughout. Ids are passed on as they are,
     null and repeated ones included. Other columns are ignored.
@@ -52,11 +62,16 @@ def ledger(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     measured = documents.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).mapInArrow(
         _measure, f"doc {documents.schema[doc_id].dataType.simpleString()}, " + ", ".join(f"{m} long" for m in MEASURES)
     )
+    return measured.select(F.col("doc").alias(doc_id), *MEASURES, _failed_rules().alias("failed_rules"))
+
+
+def _failed_rules() -> Column:
+    """One bit per rule, from the measurements."""
     bits = [F.when(F.expr(fails), F.lit(1 << bit)).otherwise(0) for bit, fails in enumerate(RULES.values())]
     mask = bits[0]
     for bit in bits[1:]:
         mask = mask.bitwiseOR(bit)
-    return measured.select(F.col("doc").alias(doc_id), *MEASURES, mask.cast("long").alias("failed_rules"))
+    return mask.cast("long")
 
 
 def policy_mask(rules: Sequence[str]) -> int:
@@ -92,25 +107,28 @@ def ablation(rows: DataFrame, policy: str) -> DataFrame:
     return rows.agg(F.array(*sums).alias("rules")).select(F.explode("rules").alias("r")).select("r.*")
 
 
-def keep_good(documents: DataFrame, policy: str = "v1", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that pass a policy, columns unchanged.
+def judged(documents: DataFrame, folder: str, text: str = "text") -> DataFrame:
+    """The documents with their ledger in a struct column, ``LEDGER``, stored in
+    ``folder`` (replacing it) and read back.
 
-    Texts are judged where they are read, so no text is shuffled. Null and
-    empty texts have too few words and go; repeated rows are judged alike.
+    Texts are measured where they are read. Policies and ablations read the
+    ledger's columns only: ``stored.select(f"`{LEDGER}`.*")``.
     """
-    conditions = [f"NOT ({RULES[rule]})" for rule in POLICIES[policy]]
-    names = documents.columns
-    hidden = "measured text of the row"
-    measured = _measures_of(F.col(text)).alias(hidden)
-    judged = documents.select("*", measured)
-    test = " AND ".join(conditions)
-    for name in sorted(MEASURES, key=len, reverse=True):
-        test = _replace_word(test, name, f"`{hidden}`.{name}")
-    return judged.where(test).select(*[F.col(f"`{name}`") for name in names])
+    kept = [F.col(f"`{name}`") for name in documents.columns if name != LEDGER]
+    rows = documents.select(F.struct(*kept).alias("document"), _measures_of(F.col(f"`{text}`")).alias("measured"))
+    rows = rows.select("document", "measured.*").select("document", F.struct(*MEASURES, _failed_rules().alias("failed_rules")).alias(LEDGER))
+    return workspace.materialize(rows.select("document.*", LEDGER), folder)
 
 
-def _replace_word(text: str, word: str, by: str) -> str:
-    return " ".join(part.replace(word, by) if part.strip("()") == word else part for part in text.split(" "))
+def keep_good(documents: DataFrame, policy: str = "v1", text: str = "text", folder: str | None = None) -> DataFrame:
+    """The documents that pass a policy, columns unchanged.
+
+    The ledger is stored once, in ``folder`` or a new shared one, and its bits
+    decide. Null and empty texts have too few words and go; repeated rows are
+    judged alike.
+    """
+    stored = judged(documents, folder or workspace.fresh_dir(documents.sparkSession, "quality-ledger"), text)
+    return stored.where(passes(policy, f"`{LEDGER}`.failed_rules")).select(*[F.col(f"`{name}`") for name in documents.columns])
 
 
 def _measures_of(text: Column) -> Column:
@@ -175,6 +193,7 @@ def measures(texts: pa.Array) -> list[pa.Array]:
             np.bincount(line_rows, minlength=rows),
             text_arrays.row_sums(letters, offsets),
             text_arrays.row_sums(letters & (data < ord("a")), offsets),
+            text_arrays.row_sums((data >= ord("0")) & (data <= ord("9")), offsets),
         )
     ]
 

@@ -4,6 +4,8 @@ whole table and reduces its output to ids, counts and digests."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,14 @@ def quality_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each rule of each policy contributes, from a stored ledger."""
+    rows = quality_rules.ledger(read_table(spark, base_dir, "documents")).select("failed_rules")
+    rows = workspace.materialize(rows, workspace.fresh_dir(spark, "quality-ledger"))
+    policies = [quality_rules.ablation(rows, policy).select(F.lit(policy).alias("policy"), "*") for policy in quality_rules.POLICIES]
+    return reduce(DataFrame.unionByName, policies)
+
+
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that the source mix takes of every document."""
     documents = read_table(spark, base_dir, "documents").withColumn("size", mixing.n_words())

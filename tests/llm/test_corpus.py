@@ -35,6 +35,24 @@ def test_rule_measurements(spark):
         assert bool(row.failed_rules & 1) == (len(words) < 50)
 
 
+def test_lines_whose_difference_cancels_out_modulo_a_power_of_two(spark):
+    """Made-up lines in the Thue-Morse pattern, which polynomial hashes modulo 2**64 take for equal."""
+    ones = [bin(i).count("1") % 2 for i in range(2048)]
+    line, other = ("".join("ab"[one ^ swap] for one in ones) for swap in (0, 1))
+    row = quality_rules.ledger(spark.createDataFrame([(1, f"{line}\n{other}\n{line}")], "doc_id long, text string")).first()
+    assert (row.n_dup_lines, row.n_repeat_words) == (1, 0)
+
+
+def test_stored_ledger_keeps_all_columns(spark, scratch):
+    rows = [(i, text, "x") for i, text in enumerate(TEXTS)]
+    documents = spark.createDataFrame(rows, "failed_rules long, text string, n_words string")
+    stored = quality_rules.judged(documents, scratch)
+    assert stored.columns == [*documents.columns, quality_rules.LEDGER]
+    expected = {r.doc_id: tuple(r)[1:] for r in quality_rules.ledger(documents.withColumnRenamed("failed_rules", "doc_id")).collect()}
+    assert {r[0]: tuple(r[3]) for r in stored.collect()} == expected
+    assert quality_rules.keep_good(documents.limit(0)).collect() == []
+
+
 def test_policies_and_ablation(spark):
     rows = quality_rules.ledger(spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string"))
     documents = spark.createDataFrame([(i, t, i) for i, t in enumerate(TEXTS)], "doc_id long, text string, n_words long")
@@ -42,7 +60,7 @@ def test_policies_and_ablation(spark):
     assert kept.columns == documents.columns
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in rows.where(quality_rules.passes("v1")).collect()}
     failed = {r.rule: r.failed for r in quality_rules.ablation(rows, "v1").collect()}
-    assert failed["too_few_words"] == 9 and set(failed) == set(quality_rules.RULES)
+    assert failed["too_few_words"] == 9 and set(failed) == set(quality_rules.POLICIES["v1"])
 
 
 def test_targets_share_the_excess_by_weight(spark):
@@ -83,6 +101,11 @@ def test_encoding_equals_the_reference_tokenizer(spark):
         text = texts[row.ids] or ""
         assert row.token_ids == reference.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
+    spelled = byte_bpe.encode(spark.createDataFrame(list(enumerate(texts)), "ends long, text string"), path, ends="ends").collect()
+    spellings = byte_bpe.read_spellings(path)
+    for row in spelled:
+        starts = [0, *row.ends]
+        assert [(row.text or "").encode()[a:b] for a, b in zip(starts, row.ends)] == [spellings[i] for i in row.token_ids]
 
 
 def test_archives_return_every_payload(spark, scratch):
