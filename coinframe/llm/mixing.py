@@ -4,11 +4,17 @@ Each source gets a target number of words. Every document first gets the
 whole copies that are certain at its source's rate. The fraction that remains
 is its inclusion probability for one more copy: documents are ranked by the
 random odds ``u / (1 - u)`` divided by their inclusion odds, and the lowest
-are taken until the source's target is met.
+are taken until the source's target is met. A document that would overshoot is
+passed over and the ranking goes on below it. Last, the few documents at the
+border are chosen anew, so that their words come closest to what is missing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +23,8 @@ from coinframe.sources import workspace
 
 WEIGHTS = (5, 2, 1)
 BINS = 1 << 16
+BORDER = 8
+"""Documents on either side of a source's border that are chosen anew."""
 
 
 def n_words(text: str = "text") -> Column:
@@ -67,8 +75,9 @@ def draw(
 
     Columns: ``source``, ``source_size``, ``target``, ``whole`` (copies of every
     document), ``part`` (probability of one more), ``cut`` (the last document
-    taken in rank order) and ``filler`` (one further document, whose size comes
-    closest to what the others miss). :func:`copies` applies it.
+    taken in rank order), ``limit`` (the size up to which later ones are taken),
+    ``last`` (the last of those) and ``changed`` (the documents at the border for
+    which the opposite holds). :func:`copies` applies it.
     """
     spark = documents.sparkSession
     rows = workspace.materialize(
@@ -92,6 +101,20 @@ def draw(
         .withColumn("rank", rank("doc", "part", seed, F.col("preference")))
         .select("source", "doc", "size", "wanted", "rank", F.floor(F.col("rank") * BINS).alias("bin"))
     )
+    cuts = workspace.materialize(_cuts(ranked).select("source", "cut", (F.col("wanted") - F.col("cut.met")).alias("limit")), workspace.fresh_dir(spark, "mix-cuts"))
+    below = _of_source(ranked.drop("wanted"), cuts, "inner").where((_key() > _place("cut")) & (F.col("size") <= F.col("limit")))
+    below = below.withColumnRenamed("limit", "wanted")
+    # Where all that fits is taken, the second cut lies below every rank.
+    everything = F.struct(F.lit(2.0).alias("rank"), F.lit(None).cast("long").alias("doc"), F.sum("size").alias("met"))
+    fits = below.groupBy("source").agg(everything.alias("all"))
+    second = _of_source(fits, _cuts(below).select("source", F.col("cut").alias("last"))).select("source", F.coalesce("last", "all").alias("last"))
+    recipe = workspace.materialize(_of_source(_of_source(recipe, cuts), second), workspace.fresh_dir(spark, "mix-borders"))
+    return workspace.materialize(_of_source(recipe, _changed_at_border(ranked, recipe)), workspace.fresh_dir(spark, "mix-recipe"))
+
+
+def _cuts(ranked: DataFrame) -> DataFrame:
+    """Per source the last document, by rank, up to which no more words lie than
+    ``wanted``, and how many these are."""
     # A source meets its target in one bin of ranks; only that bin is sorted.
     earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (
@@ -108,18 +131,38 @@ def draw(
         .withColumn("met", F.col("before") + F.sum("size").over(upto))
     )
     start = F.struct((F.col("last_bin") / F.lit(float(BINS))).alias("rank"), F.lit(None).cast("long").alias("doc"), F.col("before").alias("met"))
-    cuts = last_bin.groupBy("source").agg(
-        F.greatest(F.max(F.when(F.col("met") <= F.col("wanted"), F.struct("rank", "doc", "met"))), F.max(start)).alias("cut")
-    )
-    cuts = workspace.materialize(cuts, workspace.fresh_dir(spark, "mix-cuts"))
-    missing = F.col("wanted") - F.col("cut.met")
-    fillers = (
-        _of_source(ranked, cuts, "inner").where(~_taken())
-        .withColumn("error", F.abs(missing - F.col("size"))).where(F.col("error") < missing)
-        .groupBy("source").agg(F.min(F.struct("error", "rank", "doc"))["doc"].alias("filler"))
+    taken = F.max(F.when(F.col("met") <= F.col("wanted"), F.struct("rank", "doc", "met")))
+    return last_bin.groupBy("source", "wanted").agg(F.greatest(taken, F.max(start)).alias("cut"))
+
+
+def _changed_at_border(ranked: DataFrame, recipe: DataFrame) -> DataFrame:
+    """Per source, the documents at the border to take or leave against the rule."""
+    rows = _of_source(ranked.where("doc IS NOT NULL AND size > 0").drop("wanted"), recipe, "inner")
+    rows = rows.withColumn("taken", _taken(F.col("size")))
+    nearest = F.when(F.col("taken"), -F.col("rank")).otherwise(F.col("rank"))
+    place = F.row_number().over(Window.partitionBy("source", "taken").orderBy(nearest, "doc"))
+    missing = F.col("limit") - F.coalesce("last.met", F.lit(0))
+    border = rows.withColumn("place", place).where(F.col("place") <= BORDER).select(
+        "source", missing.alias("missing"), F.struct("taken", "place", "doc", "size").alias("row")
     )
-    whole_recipe = _of_source(_of_source(recipe, cuts), fillers)
-    return workspace.materialize(whole_recipe, workspace.fresh_dir(spark, "mix-recipe"))
+    lists = border.groupBy("source", "missing").agg(F.array_sort(F.collect_list("row")).alias("rows"))
+    lists = lists.select("source", "missing", *(F.col(f"rows.{name}").alias(name) for name in ("taken", "doc", "size")))
+    return lists.mapInArrow(_best_changes, "source string, changed array<long>")
+
+
+def _best_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of all subsets of a source's border, the one whose change of the taken
+    words comes closest to what is missing; of equals, the smallest."""
+    for batch in batches:
+        changed = []
+        for row in batch.select(["missing", "taken", "doc", "size"]).to_pylist():
+            sums, numbers = np.zeros(1), np.zeros(1, np.int64)
+            for taken, size in zip(row["taken"], row["size"]):
+                sums = np.concatenate((sums, sums + (-size if taken else size)))
+                numbers = np.concatenate((numbers, numbers + 1))
+            best = int(np.lexsort((numbers, np.abs(sums - row["missing"])))[0])
+            changed.append([doc for place, doc in enumerate(row["doc"]) if best >> place & 1])
+        yield pa.RecordBatch.from_arrays([batch.column("source"), pa.array(changed, pa.list_(pa.int64()))], names=["source", "changed"])
 
 
 def rank(doc: str, part: str, seed: int, preference: Column) -> Column:
@@ -138,6 +181,7 @@ def copies(
     source: str = "source",
     seed: int = 7,
     preference: Column | None = None,
+    text: str = "text",
 ) -> DataFrame:
     """Copies that a drawn mix takes of each document: the input's columns in a
     struct ``document``, with ``source_size``, ``target`` and ``copies``.
@@ -148,15 +192,26 @@ def copies(
     """
     given = F.lit(1.0) if preference is None else preference.cast("double")
     rows = documents.select(
-        F.struct("*").alias("document"), F.col(doc_id).cast("long").alias("doc"), F.col(source).alias("source"), given.alias("preference")
+        F.struct("*").alias("document"), F.col(text).alias("text"), F.col(doc_id).cast("long").alias("doc"), F.col(source).alias("source"), given.alias("preference")
     )
     rows = _of_source(rows, drawn).withColumn("rank", rank("doc", "part", seed, F.col("preference")))
-    extra = F.coalesce((F.col("part") > 0) & (_taken() | F.col("doc").eqNullSafe(F.col("filler")) & F.col("filler").isNotNull()), F.lit(False))
+    changed = F.coalesce(F.array_contains("changed", F.col("doc")), F.lit(False))
+    extra = F.coalesce((F.col("part") > 0) & (_taken(n_words("text")) != changed), F.lit(False))
     return rows.select("document", "source_size", "target", (F.col("whole") + extra.cast("long")).alias("copies"))
 
 
-def _taken() -> Column:
-    return F.struct("rank", "doc") <= F.struct("cut.rank", "cut.doc")
+def _key() -> Column:
+    return F.struct("rank", "doc")
+
+
+def _place(cut: str) -> Column:
+    return F.struct(f"{cut}.rank", f"{cut}.doc")
+
+
+def _taken(size: Column) -> Column:
+    """Whether the rule takes a row. Only rows between both cuts need their size."""
+    between = F.col("last").isNotNull() & (_key() <= _place("last"))
+    return F.when(F.col("cut").isNull(), False).when(_key() <= _place("cut"), True).when(between, size <= F.col("limit")).otherwise(False)
 
 
 def _of_source(rows: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
@@ -174,7 +229,7 @@ def mix(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     drawn = draw(documents, doc_id, text, source, **options)
     chosen = {k: options[k] for k in ("seed", "preference") if k in options}
     return (
-        copies(documents, drawn, doc_id, source, **chosen)
+        copies(documents, drawn, doc_id, source, text=text, **chosen)
         .where("copies > 0")
         .select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
         .select("document.*")

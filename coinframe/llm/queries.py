@@ -40,11 +40,12 @@ def quality_rule_ablation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that the source mix takes of every document."""
-    documents = read_table(spark, base_dir, "documents").withColumn("size", mixing.n_words())
-    drawn = mixing.draw(documents)
-    return mixing.copies(documents.select("doc_id", "source", "size"), drawn).select(
-        "document.doc_id", "document.size", "source_size", "target", (F.col("copies") * F.col("document.size")).alias("taken")
-    )
+    documents = read_table(spark, base_dir, "documents")
+    # Longer texts have the better odds, up to four times those of the shortest.
+    preference = F.least(F.lit(4.0), 1 + F.coalesce(F.char_length("text"), F.lit(0)) / 1000)
+    drawn = mixing.draw(documents, preference=preference)
+    taken = mixing.copies(documents, drawn, preference=preference).withColumn("size", mixing.n_words("document.text"))
+    return taken.select("document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def known_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:

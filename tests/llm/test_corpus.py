@@ -88,6 +88,31 @@ def test_mix_meets_targets(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc_id: r.copies for r in taken if r.copies})
 
 
+def test_small_and_uneven_sources_meet_their_targets(spark):
+    """Sources of ten documents, and one in which a single document holds most words."""
+    draw = random.Random(2)
+    rows = [(i, "w " * draw.randint(200, 900), f"s{i % 12}") for i in range(120)]
+    rows += [(1000 + i, "w " * 30, "uneven") for i in range(400)] + [(2000, "w " * 9000, "uneven"), (None, "w w", "s1"), (None, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    preference = F.when(F.col("doc_id") % 2 == 0, 3.0).otherwise(1.0)
+    for seed in range(3):
+        drawn = mixing.draw(documents, seed=seed, preference=preference)
+        taken = mixing.copies(documents, drawn, seed=seed, preference=preference).select("document.*", "target", "copies").collect()
+        for source in {r.source for r in taken if r.source}:
+            own = [r for r in taken if r.source == source]
+            words = sum(r.copies * len((r.text or "").split()) for r in own)
+            assert abs(words - own[0].target) <= 0.01 * own[0].target, (source, words, own[0].target)
+
+
+def test_preferred_documents_are_drawn_more_often(spark):
+    documents = spark.range(4000).selectExpr("id AS doc_id", "'w w w' AS text", "'one' AS source")
+    preference = F.when(F.col("doc_id") % 2 == 0, 3.0).otherwise(1.0)
+    drawn = mixing.draw(documents, share=0.5, preference=preference)
+    taken = mixing.copies(documents, drawn, preference=preference).where("copies > 0").select("document.doc_id").collect()
+    even = sum(r.doc_id % 2 == 0 for r in taken)
+    assert len(taken) == 2000 and 1150 < even < 1400
+
+
 def test_encoding_equals_the_reference_tokenizer(spark):
     path = byte_bpe.ranks_file()
     reference = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
