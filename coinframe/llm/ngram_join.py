@@ -4,6 +4,8 @@ With all sets in one common order, two sets that are similar enough share one of
 their first n-grams, their *prefixes*. That holds under any order, so it is
 asked under several: pairs come from the prefixes of one order, go on only if
 the prefixes of every other order meet too, and are then verified on full sets.
+Prefixes made longer by some n-grams have as many in common, so those of the
+other orders are, and tell apart documents that share a good part of their text.
 Every order puts common n-grams last, so that widespread passages do not bring
 documents together; otherwise they differ.
 
@@ -31,6 +33,8 @@ COUNTERS = 1 << 16
 """N-grams are counted by this many hash values, whatever the input's size, to tell common ones."""
 MORE_ORDERS = 2
 """Orders beside the first."""
+IN_COMMON = 64
+"""N-grams that the prefixes of the other orders are longer, and have in common."""
 MOST_ROWS = 1_000_000
 """Ids and n-grams are sent to every task up to this many (8 MB), beyond it they are shuffled."""
 
@@ -104,8 +108,13 @@ def _verified(pairs: DataFrame, named: DataFrame, texts: DataFrame, length: int,
     spark = pairs.sparkSession
     pairs = workspace.materialize(pairs, workspace.fresh_dir(spark, "pairs-under-one-order"))
     meets = F.expr(f"100 * least(a_n_shingles, b_n_shingles) >= {percent} * greatest(a_n_shingles, b_n_shingles)")
+    # Linked sets share so many n-grams at least; the smallest have fewer than that.
+    least = F.expr(f"least({IN_COMMON}, ceil({percent} * greatest(a_n_shingles, b_n_shingles) / 100))")
     for order in range(MORE_ORDERS):
-        meets &= F.arrays_overlap(F.col("a_others")[order], F.col("b_others")[order])
+        ours, theirs = F.col("a_others")[order], F.col("b_others")[order]
+        # N-grams whose half hashes coincide count as one in the intersection.
+        coinciding = F.size(ours) - F.size(F.array_distinct(ours))
+        meets &= F.size(F.array_intersect(ours, theirs)) + coinciding >= least
     judged = _beside_pairs(pairs, named, ["n_shingles", "others"]).select("a", "b", meets.alias("meets"))
     judged = workspace.materialize(judged, workspace.fresh_dir(spark, "pairs-under-all-orders"))
     full = _beside_pairs(judged.where("meets").select("a", "b").distinct(), texts, ["text"])
@@ -158,8 +167,9 @@ def _ngram_counts(texts: DataFrame, length: int) -> np.ndarray:
     return counts
 
 
-def _in_order(shingles: np.ndarray, rows: np.ndarray, n_rows: int, percent: int, counts: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """The prefixes of all sets under one order, and their sizes.
+def _in_order(shingles: np.ndarray, rows: np.ndarray, n_rows: int, percent: int, counts: np.ndarray, number: int, in_common: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The prefixes of all sets under one order, and their sizes. Similar sets
+    have ``in_common`` n-grams of them in common, or all that they share.
 
     Orders differ in how they sort n-grams of about the same frequency.
     """
@@ -170,7 +180,7 @@ def _in_order(shingles: np.ndarray, rows: np.ndarray, n_rows: int, percent: int,
     order = np.argsort((rows.astype(np.uint64) << np.uint64(40)) | (frequency.astype(np.uint64) << np.uint64(34)) | (names >> np.uint64(30)))
     places = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     # A similar set shares all but so many of a set's n-grams.
-    lengths = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+    lengths = np.minimum(sizes, sizes - -(-percent * sizes // 100) + in_common)
     return shingles[order][places < lengths[rows]], lengths
 
 
@@ -201,7 +211,7 @@ def _prefixes(length: int, percent: int, counts: np.ndarray) -> Callable:
 def _other_orders(shingles: np.ndarray, rows: np.ndarray, n_rows: int, percent: int, counts: np.ndarray) -> pa.Array:
     """Each set's prefixes under the other orders. Half of a hash is enough to
     tell whether they can meet."""
-    orders = [_in_order(shingles, rows, n_rows, percent, counts, 1 + number) for number in range(MORE_ORDERS)]
+    orders = [_in_order(shingles, rows, n_rows, percent, counts, 1 + number, IN_COMMON) for number in range(MORE_ORDERS)]
     # Prefixes lie order by order; each document's are brought together.
     lists = pa.concat_arrays([_lists((names >> np.uint64(32)).astype(np.uint32).view(np.int32), sizes) for names, sizes in orders])
     together = lists.take(pa.array(np.arange(len(lists)).reshape(MORE_ORDERS, -1).T.ravel()))
