@@ -153,11 +153,29 @@ class Encoder:
         return ids, np.diff(upto)
 
 
-def encode(documents: DataFrame, path: str, text: str = "text", ids: str = "token_ids", ends: str | None = None) -> DataFrame:
+class Decoder:
+    """Bytes of ids, each read back through the byte table."""
+
+    def __init__(self, path: str):
+        tokens = read_spellings(path)
+        self.ends = np.cumsum([0, *map(len, tokens)])
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids joined, and where each id's end."""
+        lengths = self.ends[ids + 1] - self.ends[ids]
+        stops = np.cumsum(lengths)
+        return self.bytes[np.repeat(self.ends[ids] - (stops - lengths), lengths) + np.arange(stops[-1] if len(stops) else 0)], stops
+
+
+def encode(
+    documents: DataFrame, path: str, text: str = "text", ids: str = "token_ids", ends: str | None = None, confirm: bool = False
+) -> DataFrame:
     """Add the token ids of ``text`` as ``array<int>``.
 
     With ``ends``, a second list of that name says at which byte of the text
-    each token ends; the next one starts there. Whole texts are encoded, however
+    each token ends; the next one starts there. ``confirm`` decodes the ids again
+    and fails if they do not give back the texts. Whole texts are encoded, however
     long. A null or empty text has empty lists. All columns of the input stay;
     those already named as the new ones are replaced.
     """
@@ -165,13 +183,17 @@ def encode(documents: DataFrame, path: str, text: str = "text", ids: str = "toke
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
         encoder = Encoder(path)
-        lengths = np.array([len(token) for token in read_spellings(path)], np.int64) if ends else None
+        decoder = Decoder(path) if ends or confirm else None
         for block in text_arrays.blocks(batches, "text", BLOCK_BYTES):
             found, counts = encoder.encode(block.column("text").to_pylist())
             cuts = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(found))
+            if decoder:
+                spelled, stops = decoder.decode(found)
+                if confirm and not np.array_equal(spelled, text_arrays.flat(block.column("text"))[0]):
+                    raise ValueError("token ids do not decode to their texts")
             if ends:
-                upto = np.concatenate(([0], np.cumsum(lengths[found])))
+                upto = np.concatenate(([0], stops))
                 places = (upto[1:] - np.repeat(upto[cuts[:-1]], counts)).astype(np.int32)
                 lists = pa.StructArray.from_arrays([lists, pa.ListArray.from_arrays(pa.array(cuts), pa.array(places))], names=["ids", "ends"])
             yield pa.RecordBatch.from_arrays([block.column("document"), lists], names=["document", "ids"])
@@ -193,18 +215,13 @@ def decode(documents: DataFrame, path: str, ids: str = "token_ids", data: str =
     """
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = read_spellings(path)
-        starts = np.concatenate(([0], np.cumsum([len(token) for token in tokens])))
-        table = np.frombuffer(b"".join(tokens), np.uint8)
+        decoder = Decoder(path)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 block = batch.slice(start, 256)
                 lists = block.column("ids")
                 counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                found = lists.flatten().to_numpy(zero_copy_only=False)
-                lengths = starts[found + 1] - starts[found]
-                stops = np.cumsum(lengths)
-                body = table[np.repeat(starts[found] - (stops - lengths), lengths) + np.arange(stops[-1] if len(stops) else 0)]
+                body, stops = decoder.decode(lists.flatten().to_numpy(zero_copy_only=False))
                 sizes = np.diff(np.concatenate(([0], stops))[np.concatenate(([0], np.cumsum(counts)))])
                 yield pa.RecordBatch.from_arrays(
                     [block.column("document"), text_arrays.unflat(body, sizes, pa.binary())], names=["document", "data"]

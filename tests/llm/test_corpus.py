@@ -126,7 +126,7 @@ def test_encoding_equals_the_reference_tokenizer(spark):
         text = texts[row.ids] or ""
         assert row.token_ids == reference.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
-    spelled = byte_bpe.encode(spark.createDataFrame(list(enumerate(texts)), "ends long, text string"), path, ends="ends").collect()
+    spelled = byte_bpe.encode(spark.createDataFrame(list(enumerate(texts)), "ends long, text string"), path, ends="ends", confirm=True).collect()
     spellings = byte_bpe.read_spellings(path)
     for row in spelled:
         starts = [0, *row.ends]
