@@ -37,14 +37,8 @@ def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every text and the bytes at which they end.
-
-    The ids are decoded again; a text that they do not give back is an error."""
-    ranks = byte_bpe.ranks_file()
-    encoded = byte_bpe.encode(docs.select("doc_id", "source", "text"), ranks, ends="token_ends")
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    confirmed = F.when(same, F.col("token_ids")).otherwise(F.raise_error(F.lit("token ids do not decode to their text")))
-    return byte_bpe.decode(encoded, ranks).select("doc_id", "source", confirmed.alias("token_ids"), "token_ends")
+    """Token ids of every text, decoded again to confirm that they give it back."""
+    return byte_bpe.encode(docs.select("doc_id", "source", "text"), byte_bpe.ranks_file(), confirm=True).drop("text")
 
 
 STAGES = [
