@@ -21,6 +21,7 @@ from coinframe.plans import checklist, generate, report
 from coinframe.schema import EXPORT_COLUMNS, EXPORT_SCHEMA, RECORD_COLUMNS
 from coinframe.sources import csv_files, export_lines
 from coinframe.sources.export_files import read_export_lines, read_stored_lines, store_files
+from coinframe.sources.market_table import MarketTable, audit_load
 from coinframe.sources.tables import EXCHANGE_PROFILES, MARKET_CSV_LINES, MARKET_EXPORT_FILES, MARKET_RECORDS, read_table
 from coinframe.sources.workspace import fresh_dir, materialize
 from coinframe.streaming.report_stream import ReportStream
@@ -163,14 +164,18 @@ def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_lines.scan_export_lines(_lines(spark, base_dir))
 
 
+def _file_lines(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """Lines of the table of whole export files, which are first stored in ``folder``."""
+    if not store_files(read_table(spark, base_dir, MARKET_EXPORT_FILES), folder):
+        return _lines(spark, base_dir).limit(0)
+    return read_stored_lines(spark, folder)
+
+
 def csv_files_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed rows of export files that are read from storage.
 
     The table holds each file as one text; they are first stored as files."""
-    folder = fresh_dir(spark, "csv_files_scan")
-    if not store_files(read_table(spark, base_dir, MARKET_EXPORT_FILES), folder):
-        return export_lines.scan_export_lines(_lines(spark, base_dir).limit(0))
-    return export_lines.scan_export_lines(read_stored_lines(spark, folder), dedupe=False)
+    return export_lines.scan_export_lines(_file_lines(spark, base_dir, fresh_dir(spark, "csv_files_scan")), dedupe=False)
 
 
 def csv_infer_schema(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,6 +206,27 @@ def market_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_lines.load_market_table(_lines(spark, base_dir), fresh_dir(spark, "market_table_load")).valid
 
 
+def _sent_again(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines of the export files as first sent, and of the copies sent later."""
+    copies = F.col("file_name").endswith(" (1).csv")
+    return lines.where(~copies), lines.where(copies)
+
+
+def market_table_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The market table after a second delivery of export files is merged into it."""
+    run = fresh_dir(spark, "market_table_merge")
+    first, again = _sent_again(_lines(spark, base_dir))
+    table = MarketTable(spark, f"{run}/table")
+    table.merge({0: first})
+    table.merge({0: again, 1: _file_lines(spark, base_dir, f"{run}/files")})
+    return table.records()
+
+
+def market_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every export file's lines by what the load made of them, with its loaded volume."""
+    return audit_load(_lines(spark, base_dir), fresh_dir(spark, "market_load_audit"))
+
+
 def csv_sink_single(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rounded mean price per coin written as one headed CSV file, read back."""
     path = fresh_dir(spark, "csv_sink_single") + "/avg_price_by_crypto"
