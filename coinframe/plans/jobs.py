@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinframe.operators import aggregates, candles, filters, layout, measures, ordering
-from coinframe.operators import joins
+from coinframe.operators import clustered, joins, name_matching
 from coinframe.operators.joins import enrich
 from coinframe.plans import checklist, generate, report
 from coinframe.schema import EXPORT_COLUMNS, EXPORT_SCHEMA, RECORD_COLUMNS
-from coinframe.sources import csv_files, export_lines
+from coinframe.sources import csv_files, export_lines, type_evidence
 from coinframe.sources.export_files import read_export_lines, read_stored_lines, store_files
 from coinframe.sources.market_table import MarketTable, audit_load
 from coinframe.sources.tables import EXCHANGE_PROFILES, MARKET_CSV_LINES, MARKET_EXPORT_FILES, MARKET_RECORDS, read_table
@@ -118,6 +118,11 @@ def unknown_exchanges(spark: SparkSession, base_dir: str) -> DataFrame:
     return joins.unmatched_keys(_records(spark, base_dir), _exchanges(spark, base_dir), "exchange")
 
 
+def exchange_name_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The likely profile of each exchange name that the dimension lacks."""
+    return name_matching.suggest_exchanges(_records(spark, base_dir), _exchanges(spark, base_dir))
+
+
 def sort_desc(spark: SparkSession, base_dir: str) -> DataFrame:
     """All records by price, highest first, ties by record id."""
     return ordering.sort_desc(_records(spark, base_dir), "price_usd", ("record_id",))
@@ -128,6 +133,15 @@ def preview_top(spark: SparkSession, base_dir: str) -> DataFrame:
     return ordering.preview(_records(spark, base_dir), 20, "volume_usd", ("record_id",))
 
 
+def market_table_clustered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The files of the market table stored by traded volume; the 20 largest
+    trades, read from the first of them, are written beside it."""
+    path = fresh_dir(spark, "market_table_clustered")
+    files = clustered.store_by_volume(_records(spark, base_dir), path)
+    clustered.largest_trades(spark, path).write.parquet(f"{path}/largest_trades")
+    return files.drop("stored_as")
+
+
 def round_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price and volume of every record rounded to one decimal place."""
     return measures.round_measures(_records(spark, base_dir), ("price_usd", "volume_usd"), 1)
@@ -222,6 +236,18 @@ def market_table_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.records()
 
 
+def csv_type_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filled cells and type of every column of every export file.
+
+    Files sent again are added to the evidence of the others, and the columns'
+    types over all files are written beside it."""
+    run = fresh_dir(spark, "csv_type_evidence")
+    for lines in _sent_again(_lines(spark, base_dir)):
+        evidence = type_evidence.add_evidence(lines, f"{run}/evidence")
+    type_evidence.schema_from_evidence(evidence).write.parquet(f"{run}/schema")
+    return evidence
+
+
 def market_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every export file's lines by what the load made of them, with its loaded volume."""
     return audit_load(_lines(spark, base_dir), fresh_dir(spark, "market_load_audit"))

@@ -66,7 +66,7 @@ def _position_column(name: str) -> str:
     return f"`pos__{name}`"
 
 
-def _header_names(lines: DataFrame) -> DataFrame:
+def header_names(lines: DataFrame) -> DataFrame:
     """``(file_name, header)``: the column names of every file's readable
     header line. Copies of a header line are identical rows and collapse."""
     text = C.strip_line_marks("line")
@@ -82,7 +82,7 @@ def _header_names(lines: DataFrame) -> DataFrame:
 def _header_table(lines: DataFrame) -> DataFrame:
     """One row per file: its header's column names, their count, and per
     known column its 0-based cell position (-1 when the header lacks it)."""
-    return _header_names(lines).selectExpr(
+    return header_names(lines).selectExpr(
         "file_name",
         "header",
         "size(header) AS n_cols",
@@ -391,7 +391,7 @@ def infer_export_schema(
         *[F.expr(f"bool_and(kind IN {kinds_})").alias(name) for name, kinds_ in widening.items()],
     )
     positions = (
-        _header_names(lines)
+        header_names(lines)
         .selectExpr("file_name", "posexplode(header) AS (pos, column_name)")
         .groupBy("column_name")
         .agg(F.min_by(F.col("pos") + F.lit(1), F.col("file_name")).cast("int").alias("position"))
