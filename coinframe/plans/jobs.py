@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinframe.operators import aggregates, candles, filters, layout, measures, ordering
-from coinframe.operators import clustered, joins, name_matching
+from coinframe.operators import clustered, joins, name_matching, outliers, returns
 from coinframe.operators.joins import enrich
 from coinframe.plans import checklist, generate, report
 from coinframe.schema import EXPORT_COLUMNS, EXPORT_SCHEMA, RECORD_COLUMNS
@@ -340,6 +340,16 @@ def market_daily_candles(spark: SparkSession, base_dir: str) -> DataFrame:
     return candles.daily_candles(_records(spark, base_dir))
 
 
+def market_volume_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trades unusually large for their coin, beside the upstream anomaly flag."""
+    return outliers.volume_outliers(_records(spark, base_dir), fresh_dir(spark, "market_volume_outliers"))
+
+
+def coin_return_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the daily price returns of every two coins move together."""
+    return returns.return_correlation(_records(spark, base_dir))
+
+
 def exchange_volume_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exchanges by traded volume and market share, with their attributes."""
     return candles.volume_ranking(_records(spark, base_dir), _exchanges(spark, base_dir))
