@@ -2,26 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from coinframe.schema import EXCHANGE_ATTRIBUTES
 
-# A small side is broadcast to every executor only up to this many rows
-# (tens of MB for rows of a few hundred bytes); above it the join falls back
-# to a shuffled sort-merge join, where adaptive execution splits skewed keys.
+# A small side is broadcast to every executor only up to this many rows and
+# bytes; above either the join falls back to a shuffled sort-merge join, where
+# adaptive execution splits skewed keys.
 BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
-    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows.
+def broadcast_if_small(
+    dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows of at
+    most ``max_bytes`` bytes together.
 
-    The size is counted, not assumed, so a dimension that grows with the data
-    is never shipped whole to every executor. ``known_rows`` skips the count
-    for a table whose size is fixed by construction, such as a literal list.
+    The size is measured, not assumed, so a dimension that grows with the data,
+    in rows or in the length of its texts, is never shipped whole to every
+    executor. ``known_rows`` skips the measurement for a table whose size is
+    fixed by construction, such as a literal list.
     """
-    rows = known_rows if known_rows is not None else dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if rows <= max_rows else dim
+    if known_rows is not None:
+        return F.broadcast(dim) if known_rows <= max_rows else dim
+    # Only the rows' sizes reach the one task that adds them up.
+    sizes = dim.select(_row_bytes(dim).alias("bytes")).limit(max_rows + 1)
+    rows, total = sizes.agg(F.count("*"), F.sum("bytes")).head()
+    return F.broadcast(dim) if rows <= max_rows and (total or 0) <= max_bytes else dim
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: 8 per column, and its texts and nested values."""
+    total = F.lit(8 * len(df.columns)).cast("long")
+    for field in df.schema:
+        value = df[f"`{field.name}`"]
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            value = F.to_json(F.struct(value))
+        elif not isinstance(field.dataType, (BinaryType, StringType)):
+            continue
+        total += F.coalesce(F.octet_length(value), F.lit(0))
+    return total
 
 
 def enrich(

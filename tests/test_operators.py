@@ -183,6 +183,12 @@ def test_broadcast_only_after_size_check(spark):
         assert "BroadcastHashJoin" in plan_text(fact.join(joins.broadcast_if_small(dim, 100), "k"))
         assert "SortMergeJoin" in plan_text(fact.join(joins.broadcast_if_small(dim, 10), "k"))
         assert "BroadcastHashJoin" in plan_text(fact.join(joins.broadcast_if_small(dim, 100, known_rows=50), "k"))
+        # 50 rows of 1,000 characters, as text and within an array.
+        for long in (F.repeat(F.lit("x"), 1000), F.array(F.repeat(F.lit("x"), 1000), F.lit(None))):
+            wide = dim.withColumn("long", long)
+            assert "BroadcastHashJoin" in plan_text(fact.join(joins.broadcast_if_small(wide, 100, max_bytes=60_000), "k"))
+            assert "SortMergeJoin" in plan_text(fact.join(joins.broadcast_if_small(wide, 100, max_bytes=40_000), "k"))
+        assert "BroadcastHashJoin" in plan_text(fact.join(joins.broadcast_if_small(dim.where("k < 0"), 100), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
