@@ -4,11 +4,14 @@ With all sets in one common order, two sets that are similar enough share one of
 their first n-grams, their *prefixes*. That holds under any order, so it is
 asked under several: pairs come from the prefixes of one order, go on only if
 the prefixes of every other order meet too, and are then verified on full sets.
-Prefixes made longer by some n-grams have as many in common, so those of the
-other orders are, and tell apart documents that share a good part of their text.
 Every order puts common n-grams last, so that widespread passages do not bring
 documents together; otherwise they differ.
 
+Most pairs share a part of their text only. These are told apart first, by a
+*sketch* of each set: as many bits as n-grams or up to twice that, each n-gram
+flipping one. Bits that differ need an n-gram that one set lacks, so sets with
+too many of them can't be linked.
+
 Groups of similar documents are large at times. Documents are first compared
 with the smallest one that they meet, which connects most of a group, and all
 pairs are made only between what is still apart.
@@ -20,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinframe.llm import text_arrays
@@ -33,8 +36,6 @@ COUNTERS = 1 << 16
 """N-grams are counted by this many hash values, whatever the input's size, to tell common ones."""
 MORE_ORDERS = 2
 """Orders beside the first."""
-IN_COMMON = 64
-"""N-grams that the prefixes of the other orders are longer, and have in common."""
 MOST_ROWS = 1_000_000
 """Ids and n-grams are sent to every task up to this many (8 MB), beyond it they are shuffled."""
 
@@ -58,7 +59,7 @@ def similar_groups(
     save = lambda df, label: workspace.materialize(df, workspace.fresh_dir(spark, label))
     texts = documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"))
     counts = _ngram_counts(texts, shingle_words)
-    kinds = "doc long, n_shingles long, set_key long, set_check long, prefix array<long>, others array<array<int>>"
+    kinds = "doc long, n_shingles long, set_key long, set_check long, prefix array<long>, others array<array<int>>, sketch array<long>"
     named = save(texts.mapInArrow(_prefixes(shingle_words, percent, counts), kinds), "ngram-prefixes")
     # Equal sets are one node, named by their smallest document.
     same_set = ["n_shingles", "set_key", "set_check"]
@@ -70,9 +71,10 @@ def similar_groups(
     firsts = firsts.select("doc", "n_shingles", F.posexplode("prefix").alias("place", "ngram")).select(
         "ngram", F.col("doc").alias("node"), F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.col("place")).alias("after")
     )
-    met = firsts.groupBy("ngram").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    met = save(met.select("ngram", "first"), "shared-ngrams")
-    members = save(firsts.join(broadcast_if_small(met, MOST_ROWS), "ngram"), "documents-by-ngram")
+    # A window shuffles the n-grams once; counting them first and joining would do so twice.
+    alike = Window.partitionBy("ngram")
+    met = firsts.withColumns({"first": F.min("node").over(alike), "last": F.max("node").over(alike)}).where("first < last")
+    members = save(met.drop("last"), "documents-by-ngram")
 
     compared = spark.createDataFrame([], "a long, b long, linked boolean")
     found = spark.createDataFrame([], "id long, component long")
@@ -103,23 +105,39 @@ def similar_groups(
 
 
 def _verified(pairs: DataFrame, named: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs with whether they are ``linked``. Only those of similar sizes
+    """The pairs with whether they are ``linked``. Only those of similar sketches
     whose prefixes meet under every other order are compared in full."""
-    spark = pairs.sparkSession
-    pairs = workspace.materialize(pairs, workspace.fresh_dir(spark, "pairs-under-one-order"))
-    meets = F.expr(f"100 * least(a_n_shingles, b_n_shingles) >= {percent} * greatest(a_n_shingles, b_n_shingles)")
-    # Linked sets share so many n-grams at least; the smallest have fewer than that.
-    least = F.expr(f"least({IN_COMMON}, ceil({percent} * greatest(a_n_shingles, b_n_shingles) / 100))")
+    save = lambda df, label: workspace.materialize(df, workspace.fresh_dir(pairs.sparkSession, label))
+    pairs = save(pairs, "pairs-under-one-order")
+    judged = _beside_pairs(pairs, named, ["n_shingles", "sketch"]).select("a", "b", _may_be_linked(percent).alias("open"))
+    judged = save(judged, "pairs-by-sketch")
+    meets = F.lit(True)
     for order in range(MORE_ORDERS):
-        ours, theirs = F.col("a_others")[order], F.col("b_others")[order]
-        # N-grams whose half hashes coincide count as one in the intersection.
-        coinciding = F.size(ours) - F.size(F.array_distinct(ours))
-        meets &= F.size(F.array_intersect(ours, theirs)) + coinciding >= least
-    judged = _beside_pairs(pairs, named, ["n_shingles", "others"]).select("a", "b", meets.alias("meets"))
-    judged = workspace.materialize(judged, workspace.fresh_dir(spark, "pairs-under-all-orders"))
-    full = _beside_pairs(judged.where("meets").select("a", "b").distinct(), texts, ["text"])
+        meets &= F.arrays_overlap(F.col("a_others")[order], F.col("b_others")[order])
+    ordered = _beside_pairs(judged.where("open").select("a", "b").distinct(), named, ["others"]).select("a", "b", meets.alias("open"))
+    ordered = save(ordered, "pairs-under-all-orders")
+    full = _beside_pairs(ordered.where("open").select("a", "b").distinct(), texts, ["text"])
     compared = full.mapInArrow(_compared(length, percent), "a long, b long, linked boolean")
-    return compared.unionByName(judged.where("NOT meets").select("a", "b", F.lit(False).alias("linked")))
+    apart = judged.unionByName(ordered).where("NOT open")
+    return compared.unionByName(apart.select("a", "b", F.lit(False).alias("linked")))
+
+
+def _may_be_linked(percent: int) -> Column:
+    """Whether a pair's sizes and sketches allow a link."""
+    sizes = F.expr(f"100 * least(a_n_shingles, b_n_shingles) >= {percent} * greatest(a_n_shingles, b_n_shingles)")
+    words = F.least(F.size("a_sketch"), F.size("b_sketch"))
+
+    def folded(sketch: str) -> Column:
+        # Both halves of a sketch laid over each other are the sketch of half the length.
+        halves = F.zip_with(F.slice(sketch, 1, words), F.slice(sketch, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) == words, F.col(sketch)).when(F.size(sketch) == 2 * words, halves)
+
+    differing = F.aggregate(
+        F.zip_with(folded("a_sketch"), folded("b_sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
+    )
+    few = (100 + percent) * differing <= (100 - percent) * (F.col("a_n_shingles") + F.col("b_n_shingles"))
+    # Sketches of still other lengths are not compared.
+    return sizes & F.coalesce(few, F.lit(True))
 
 
 def _beside_pairs(pairs: DataFrame, documents: DataFrame, columns: list[str]) -> DataFrame:
@@ -167,9 +185,8 @@ def _ngram_counts(texts: DataFrame, length: int) -> np.ndarray:
     return counts
 
 
-def _in_order(shingles: np.ndarray, rows: np.ndarray, n_rows: int, percent: int, counts: np.ndarray, number: int, in_common: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """The prefixes of all sets under one order, and their sizes. Similar sets
-    have ``in_common`` n-grams of them in common, or all that they share.
+def _in_order(shingles: np.ndarray, rows: np.ndarray, n_rows: int, percent: int, counts: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The prefixes of all sets under one order, and their sizes.
 
     Orders differ in how they sort n-grams of about the same frequency.
     """
@@ -180,7 +197,7 @@ def _in_order(shingles: np.ndarray, rows: np.ndarray, n_rows: int, percent: int,
     order = np.argsort((rows.astype(np.uint64) << np.uint64(40)) | (frequency.astype(np.uint64) << np.uint64(34)) | (names >> np.uint64(30)))
     places = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     # A similar set shares all but so many of a set's n-grams.
-    lengths = np.minimum(sizes, sizes - -(-percent * sizes // 100) + in_common)
+    lengths = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
     return shingles[order][places < lengths[rows]], lengths
 
 
@@ -201,8 +218,9 @@ def _prefixes(length: int, percent: int, counts: np.ndarray) -> Callable:
                     block.column("doc"), pa.array(sizes), *(pa.array(name.view(np.int64)) for name in names),
                     _lists(*_in_order(shingles, rows, len(block), percent, counts, 0)),
                     _other_orders(shingles, rows, len(block), percent, counts),
+                    _sketches(shingles, sizes),
                 ],
-                names=["doc", "n_shingles", "set_key", "set_check", "prefix", "others"],
+                names=["doc", "n_shingles", "set_key", "set_check", "prefix", "others", "sketch"],
             )
 
     return rows_of
@@ -211,13 +229,22 @@ def _prefixes(length: int, percent: int, counts: np.ndarray) -> Callable:
 def _other_orders(shingles: np.ndarray, rows: np.ndarray, n_rows: int, percent: int, counts: np.ndarray) -> pa.Array:
     """Each set's prefixes under the other orders. Half of a hash is enough to
     tell whether they can meet."""
-    orders = [_in_order(shingles, rows, n_rows, percent, counts, 1 + number, IN_COMMON) for number in range(MORE_ORDERS)]
+    orders = [_in_order(shingles, rows, n_rows, percent, counts, 1 + number) for number in range(MORE_ORDERS)]
     # Prefixes lie order by order; each document's are brought together.
     lists = pa.concat_arrays([_lists((names >> np.uint64(32)).astype(np.uint32).view(np.int32), sizes) for names, sizes in orders])
     together = lists.take(pa.array(np.arange(len(lists)).reshape(MORE_ORDERS, -1).T.ravel()))
     return pa.ListArray.from_arrays(pa.array(np.arange(n_rows + 1, dtype=np.int32) * MORE_ORDERS), together)
 
 
+def _sketches(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Per set, the parity of its n-grams at each of a power of two of bits, in 64-bit words."""
+    words = 1 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    firsts = np.repeat(64 * (np.cumsum(words) - words), sizes)
+    bits = (shingles & (np.repeat(64 * words, sizes) - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(firsts + bits, minlength=64 * words.sum()) & 1
+    return _lists(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64), words)
+
+
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     cuts = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(cuts), pa.array(values.view(np.int64) if values.dtype == np.uint64 else values))

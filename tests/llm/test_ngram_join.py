@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +53,23 @@ def test_groups_of_near_copies(spark, size, percent):
 
 def test_no_rows(spark):
     assert ngram_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_sketches_tell_half_copies_apart_and_keep_links(spark):
+    draw = np.random.default_rng(5)
+    pairs = []
+    for size in (1, 40, 64, 65, 500, 520, 3000):
+        for kept, grown in ((1.0, 0), (0.95, 0), (0.93, 0.05), (1.0, 0.17), (0.6, 0.4), (0.0, 1.0)):
+            ours = draw.integers(0, 1 << 63, size, dtype=np.uint64)
+            theirs = np.concatenate((ours[: max(1, round(kept * size))], draw.integers(0, 1 << 63, round(grown * size), dtype=np.uint64)))
+            shared = len(np.intersect1d(ours, theirs))
+            pairs.append((ours, theirs, shared / (len(ours) + len(theirs) - shared)))
+    sides = []
+    for side in (0, 1):
+        sizes = np.array([len(pair[side]) for pair in pairs])
+        sides += [pa.array(sizes), ngram_join._sketches(np.concatenate([pair[side] for pair in pairs]), sizes)]
+    table = pa.table([pa.array([pair[2] for pair in pairs]), *sides], names=["similarity", "a_n_shingles", "a_sketch", "b_n_shingles", "b_sketch"])
+    found = spark.createDataFrame(table).select("similarity", "a_n_shingles", ngram_join._may_be_linked(85).alias("open")).collect()
+    assert len({len(words) for words in sides[1].to_pylist()}) > 3
+    assert all(row.open for row in found if row.similarity >= 0.85)
+    assert not any(row.open for row in found if row.similarity < 0.6 and row.a_n_shingles >= 40)
