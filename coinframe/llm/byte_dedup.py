@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from coinframe.llm import text_arrays
 from coinframe.llm.repeats import Windows, covered_symbols, recurring
 
-RANGE_BYTES = 4 << 20
-"""Bytes of passages sorted together; a range closes at the next change of name."""
+RANGE_BYTES = 1 << 18
+"""Bytes of passages sorted together; a range closes at the next change of name.
+Sorting takes up to 300 bytes of memory for each."""
 
 
 def remove_repeated_bytes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:

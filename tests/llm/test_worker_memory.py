@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from coinframe.llm import ngram_join, text_arrays
+from coinframe.llm import byte_dedup, ngram_join, text_arrays
 
 MOST_BYTES = 100 << 20
 
@@ -32,6 +32,12 @@ def peak_bytes(work) -> int:
         tracemalloc.stop()
 
 
+def test_sorting_passages(texts):
+    count = pa.array(np.arange(len(texts)))
+    passages = pa.RecordBatch.from_arrays([count, count, pa.array(np.ones(len(texts), np.int64)), texts.cast(pa.binary())], names=["name", "content", "copies", "symbols"])
+    assert peak_bytes(lambda: byte_dedup._sort_ranges(200)([passages])) < MOST_BYTES
+
+
 def test_ngram_prefixes(texts):
     documents = pa.RecordBatch.from_arrays([pa.array(np.arange(len(texts))), texts], names=["doc", "text"])
     counts = np.ones(ngram_join.COUNTERS, np.int64)
