@@ -32,7 +32,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 WHITE_SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 LATIN = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F"
 REMEMBERED_CHUNKS = 300_000
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+"""Text encoded at once. Its chunks take up to a hundred times its size."""
 
 
 def ranks_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:

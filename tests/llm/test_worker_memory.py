@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from coinframe.llm import byte_dedup, ngram_join, text_arrays
+from coinframe.llm import byte_bpe, byte_dedup, ngram_join, text_arrays
 
 MOST_BYTES = 100 << 20
 
@@ -42,3 +42,10 @@ def test_ngram_prefixes(texts):
     documents = pa.RecordBatch.from_arrays([pa.array(np.arange(len(texts))), texts], names=["doc", "text"])
     counts = np.ones(ngram_join.COUNTERS, np.int64)
     assert peak_bytes(lambda: ngram_join._prefixes(4, 85, counts)([documents])) < MOST_BYTES
+
+
+def test_token_ids(texts):
+    encoder = byte_bpe.Encoder(byte_bpe.ranks_file())
+    documents = pa.RecordBatch.from_arrays([texts], names=["text"])
+    blocks = lambda: text_arrays.blocks([documents], "text", byte_bpe.BLOCK_BYTES)
+    assert peak_bytes(lambda: (encoder.encode(block.column("text").to_pylist()) for block in blocks())) < MOST_BYTES // 4
