@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinframe.operators import filters, joins, layout, measures, ordering
-from coinframe.plans import checklist, jobs
+from coinframe.plans import checklist, generate, jobs
 from coinframe.schema import RECORD_SCHEMA
 from coinframe.sources.tables import read_table
 from tests.conftest import assert_rows_equal, duck, plan_text
@@ -117,6 +117,41 @@ def test_rebalance_even_under_skew(spark):
     assert spread.count() == 40_000
 
 
+def test_rebalance_moves_rows_packed(spark):
+    records = generate.synthetic_columns(generate.record_ids(spark, 40_000, 2))
+    spread, _ = layout.rebalance(records, 4)
+    assert len(spread.collect()) == 40_000
+    size, unit = re.search(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", plan_text(spread)).groups()
+    moved = float(size) * {"B": 1, "KiB": 2**10, "MiB": 2**20}[unit]
+    assert moved / 40_000 < 45  # single rows take over 100 bytes each
+
+
+def test_rebalance_keeps_values_of_all_types(spark):
+    values = spark.sql(
+        """SELECT * FROM VALUES
+        (1Y, 2S, 3, 4L, 1.5F, double('NaN'), 1.23BD, 'é', X'00FF', true, date'1500-01-01', timestamp'1900-01-01 00:00:01.000001', timestamp_ntz'2025-01-01 00:00:00.000001'),
+        (1Y, 2S, 3, 4L, 1.5F, double('NaN'), 1.23BD, 'é', X'00FF', true, date'1500-01-01', timestamp'1900-01-01 00:00:01.000001', timestamp_ntz'2025-01-01 00:00:00.000001'),
+        (null, null, null, null, null, -0.0D, null, '', X'', null, null, null, null)
+        AS t(a, b, c, d, e, f, g, h, i, j, k, l, `m.n`)"""
+    )
+    nested = values.select(F.create_map("h", "a").alias("m"), F.array("c").alias("n"))
+    twice_named = values.select("a", F.col("b").alias("a"))
+    for given in (values, values.limit(0), nested, twice_named):
+        spread, _ = layout.rebalance(given, 4)
+        assert spread.schema == given.schema
+        assert sorted(map(repr, spread.collect())) == sorted(map(repr, given.collect()))
+
+
+def test_rebalance_even_from_many_short_tasks(spark, monkeypatch):
+    spread, _ = layout.rebalance(spark.range(0, 200, 1, 40), 4)
+    sizes = [r[1] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == [50] * 4
+    monkeypatch.setattr(layout, "HELD_BYTES", 1)  # every batch is packed by itself
+    spread, _ = layout.rebalance(spark.range(0, 20_001, 1, 1), 4)
+    sizes = [r[1] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(sizes) == [5000, 5000, 5000, 5001]
+
+
 def test_cache_scope_fills_serves_and_releases(spark, sf_small):
     records = read_table(spark, sf_small, "market_records")
     with layout.cached(records) as table:
